@@ -39,7 +39,7 @@ def last_four(x: str | Column) -> Column:
 
 def money_text(x: str | Column) -> Column:
     """'PKR 45,000' style: thousands separated, no trailing fractional zeros."""
-    return F.concat(F.lit("PKR "), F.format_number(_c(x), "#,##0.##"))
+    return F.concat(F.lit("PKR "), F.call_function("format_number", _c(x), F.lit("#,##0.##")))
 
 
 def capitalised(x: str | Column) -> Column:
