@@ -109,3 +109,33 @@ def read_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tab
 def read_requests(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw request log with its declared schema."""
     return read_table(spark, location, name, fmt)
+
+
+COMPLETE_MARKER = "_VERSION_COMPLETE"
+
+
+def write_version(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> str:
+    """Write several tables as one version: all tables first, then a completion marker.
+
+    Readers use :func:`read_version`, which refuses a folder without the
+    marker, so a version that failed half way is never read.
+    """
+    base = folder.rstrip("/")
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+    spark.createDataFrame([(base,)], "version string").coalesce(1).write.mode("errorifexists").text(
+        f"{base}/{COMPLETE_MARKER}"
+    )
+    return base
+
+
+def read_version(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table of a completed version written by :func:`write_version`."""
+    base = folder.rstrip("/")
+    try:
+        spark.read.text(f"{base}/{COMPLETE_MARKER}").limit(1).collect()
+    except Exception as err:
+        raise FileNotFoundError(f"{base} is not a completed version") from err
+    if name in schemas.ALL_SCHEMAS:
+        return read_table(spark, base, name)
+    return spark.read.parquet(f"{base}/{name}.parquet")
