@@ -9,8 +9,9 @@ read back from that version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerodesk.operators import accounts, booking_actions, schedule
+from aerodesk.operators import accounts, admission, booking_actions, schedule
 from aerodesk.session import new_folder
 from aerodesk.sources.tables import read_requests, read_tables, read_version, write_version
 
@@ -81,3 +82,38 @@ def run_apply_booking_actions(spark: SparkSession, location: str) -> DataFrame:
     return _actions(spark, location, booking_actions.apply_booking_actions, "booking-actions",
                     ["request_id", "action", "verdict", "refund"])
 
+
+
+def run_admit_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Verdict, payment method and fare of every booking request; nothing is written."""
+    return admission.admit_bookings(read_tables(spark, location), read_requests(spark, location, "booking_requests")).verdicts
+
+
+def _book(spark: SparkSession, location: str) -> tuple[admission.Admission, admission.Posting]:
+    tables = read_tables(spark, location)
+    admitted = admission.admit_bookings(tables, read_requests(spark, location, "booking_requests"))
+    return admitted, admission.post_bookings(tables, admitted.decided)
+
+
+def run_post_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Post accepted requests as bookings and write all changed tables under one new folder."""
+    _, posting = _book(spark, location)
+    t = posting.tables
+    folder = new_folder(spark, "post-bookings")
+    write_version(spark, folder, {
+        "bookings": t.bookings, "flights": t.flights, "users": t.users,
+        "wallet_transactions": t.wallet_transactions, "new_bookings": posting.bookings,
+    })
+    return read_version(spark, folder, "new_bookings")
+
+
+def run_book_seats(spark: SparkSession, location: str) -> DataFrame:
+    """Decide, post and write one new version; verdicts carry the new booking id and reference."""
+    admitted, posting = _book(spark, location)
+    verdicts = admitted.verdicts.join(
+        posting.bookings.select("request_id", F.col("id").alias("booking_id"), "booking_ref"), "request_id", "left"
+    ).select("request_id", "verdict", "booking_id", "booking_ref")
+    t = posting.tables
+    return _commit(spark, "book-seats", verdicts, {
+        "bookings": t.bookings, "flights": t.flights, "users": t.users, "wallet_transactions": t.wallet_transactions,
+    })
