@@ -45,6 +45,7 @@ _UPDATED = [
 class ScheduleResult:
     verdicts: DataFrame
     tables: Tables
+    decided: DataFrame
 
 
 def _too_long(c: str, n: int) -> Column:
@@ -184,10 +185,10 @@ def _finish(tables: Tables, decided: DataFrame) -> ScheduleResult:
     created = ok.where(F.col("action") == "create").select(
         F.col("new_id").alias("id"), "flight_number", F.lit(DEFAULT_AIRLINE).alias("airline_name"),
         "origin_code", "destination_code", "departure_time", "arrival_time", "economy_price", "business_price",
-        _seats("economy_seats", schemas.DEFAULT_ECONOMY_SEATS).alias("economy_seats"),
-        _seats("business_seats", schemas.DEFAULT_BUSINESS_SEATS).alias("business_seats"),
-        _seats("economy_seats", schemas.DEFAULT_ECONOMY_SEATS).alias("economy_available"),
-        _seats("business_seats", schemas.DEFAULT_BUSINESS_SEATS).alias("business_available"),
+        seats_or_default("economy_seats", schemas.DEFAULT_ECONOMY_SEATS).alias("economy_seats"),
+        seats_or_default("business_seats", schemas.DEFAULT_BUSINESS_SEATS).alias("business_seats"),
+        seats_or_default("economy_seats", schemas.DEFAULT_ECONOMY_SEATS).alias("economy_available"),
+        seats_or_default("business_seats", schemas.DEFAULT_BUSINESS_SEATS).alias("business_available"),
         F.lit("scheduled").alias("status"), F.col("requested_at").alias("created_at"),
     )
     everything = flights.unionByName(created).join(deleted, "id", "left_anti").join(last_update, "id", "left")
@@ -211,10 +212,11 @@ def _finish(tables: Tables, decided: DataFrame) -> ScheduleResult:
         F.when((F.col("action") == "delete") & (F.col("verdict") == "accepted"), F.coalesce("_removed", F.lit(0)))
         .otherwise(F.lit(0)).cast("long").alias("bookings_removed"),
     )
-    return ScheduleResult(verdicts, tables.replace(flights=new_flights, bookings=new_bookings))
+    return ScheduleResult(verdicts, tables.replace(flights=new_flights, bookings=new_bookings), decided)
 
 
-def _seats(c: str, default: int) -> Column:
+def seats_or_default(c: str, default: int) -> Column:
+    """Seat count of a new flight: null or 0 becomes the default."""
     return F.when(F.col(c).isNull() | (F.col(c) == 0), F.lit(default)).otherwise(F.col(c)).cast("int")
 
 

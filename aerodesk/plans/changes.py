@@ -117,3 +117,12 @@ def run_book_seats(spark: SparkSession, location: str) -> DataFrame:
     return _commit(spark, "book-seats", verdicts, {
         "bookings": t.bookings, "flights": t.flights, "users": t.users, "wallet_transactions": t.wallet_transactions,
     })
+
+
+def run_apply_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Apply all five logs in one serial order and write the five tables as one version."""
+    from aerodesk.operators import request_log
+
+    logs = {name: read_requests(spark, location, name) for name in request_log.LOGS}
+    r = request_log.apply_request_log(read_tables(spark, location), logs)
+    return _commit(spark, "request-log", r.verdicts, r.tables.as_dict())
