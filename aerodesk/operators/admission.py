@@ -28,11 +28,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodesk.functions import text
+from aerodesk.functions.folds import ordered_fold
 from aerodesk.functions.sequence import running_sum, with_sequence
 from aerodesk.operators.seats import cabin_of
 from aerodesk.session import cut_lineage
@@ -96,32 +96,31 @@ def prepare(tables: Tables, requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- folds
 
 
-def _seat_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq")
-    capacity = {"business": int(pdf["_avail_b"].iloc[0]), "economy": int(pdf["_avail_e"].iloc[0])}
-    used = {"business": 0, "economy": 0}
-    taken: set[str] = set()
-    won = []
-    for seq, cabin, seat in zip(pdf["seq"], pdf["cabin"], pdf["seat_number"]):
-        if used[cabin] < capacity[cabin] and seat not in taken:
-            used[cabin] += 1
-            taken.add(seat)
-            won.append(seq)
-    return pd.DataFrame({"seq": pd.Series(won, dtype="int64")})
-
-
-def _wallet_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq")
-    balance = int(pdf["_balance_cents"].iloc[0])
-    ok = []
-    for fare, debit in zip(pdf["_fare_cents"], pdf["_debits"]):
-        if balance >= fare:
-            ok.append(True)
-            if debit:
-                balance -= int(fare)
-        else:
-            ok.append(False)
-    return pd.DataFrame({"seq": pdf["seq"].astype("int64").values, "_funds_ok": pd.Series(ok, dtype="bool")})
+def _seat_start(row) -> dict:
+    return {"cap": {"business": int(row.avail_b), "economy": int(row.avail_e)},
+            "used": {"business": 0, "economy": 0}, "taken": set()}
+
+
+def _seat_step(state: dict, row) -> tuple | None:
+    """Take the seat when the cabin still has room and the label is free."""
+    if state["used"][row.cabin] < state["cap"][row.cabin] and row.seat_number not in state["taken"]:
+        state["used"][row.cabin] += 1
+        state["taken"].add(row.seat_number)
+        return (int(row.seq),)
+    return None
+
+
+def _wallet_start(row) -> dict:
+    return {"balance": int(row.balance_cents)}
+
+
+def _wallet_step(state: dict, row) -> tuple | None:
+    """Debit while the balance covers the fare; report the requests it cannot cover."""
+    if state["balance"] >= row.fare_cents:
+        if row.debits:
+            state["balance"] -= int(row.fare_cents)
+        return None
+    return (int(row.seq),)
 
 
 def _seat_winners(prepared: DataFrame, short: DataFrame) -> DataFrame:
@@ -135,10 +134,11 @@ def _seat_winners(prepared: DataFrame, short: DataFrame) -> DataFrame:
     limit = F.greatest(F.col("_avail_e"), F.lit(0)) + F.greatest(F.col("_avail_b"), F.lit(0))
     in_order = Window.partitionBy("flight_id", "cabin").orderBy("seq")
     bounded = firsts.withColumn("_k", F.row_number().over(in_order)).where(F.col("_k") <= limit)
-    winners = bounded.select("flight_id", "cabin", "seat_number", "seq", "_avail_e", "_avail_b").groupBy(
-        "flight_id"
-    ).applyInPandas(_seat_fold, schema="seq long")
-    return winners
+    rows = bounded.select(
+        "flight_id", "cabin", "seat_number", "seq", F.col("_avail_e").alias("avail_e"),
+        F.col("_avail_b").alias("avail_b"),
+    )
+    return ordered_fold(rows, "flight_id", ["seq"], _seat_start, _seat_step, "seq long")
 
 
 def _seat_outcomes(prepared: DataFrame, winners: DataFrame) -> DataFrame:
@@ -171,17 +171,15 @@ def _funds(outcomes: DataFrame) -> DataFrame:
         ~F.col("_missing") & F.col("_flight_found") & ~F.col("_sold_out") & ~F.col("_seat_taken")
         & F.col("_user_found") & (F.col("method") == "wallet")
     ).select(
-        "seq", "user_id", _cents(F.col("fare")).alias("_fare_cents"), _cents(F.col("_balance")).alias("_balance_cents"),
-        (~F.col("_invalid")).alias("_debits"),
+        "seq", "user_id", _cents(F.col("fare")).alias("fare_cents"), _cents(F.col("_balance")).alias("balance_cents"),
+        (~F.col("_invalid")).alias("debits"),
     )
     demand = payers.groupBy("user_id").agg(
-        F.sum("_fare_cents").alias("_asked"), F.first("_balance_cents").alias("_bal")
+        F.sum("fare_cents").alias("_asked"), F.first("balance_cents").alias("_bal")
     )
     tight = demand.where(F.col("_asked") > F.col("_bal")).select("user_id")
-    folded = payers.join(tight, "user_id", "left_semi").groupBy("user_id").applyInPandas(
-        _wallet_fold, schema="seq long, _funds_ok boolean"
-    )
-    return folded.where(~F.col("_funds_ok")).select("seq")
+    return ordered_fold(payers.join(tight, "user_id", "left_semi"), "user_id", ["seq"], _wallet_start,
+                        _wallet_step, "seq long")
 
 
 @dataclass(frozen=True)

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodesk.functions import text
+from aerodesk.functions.folds import ordered_fold
 from aerodesk.functions.sequence import with_sequence
 from aerodesk.operators import accounts, schedule
 from aerodesk.operators.admission import METHODS, PAYMENT_PREFIX, assign_booking_refs
@@ -70,63 +71,45 @@ def _in_order(order: DataFrame, log: str, df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- folds
 
 
-def _flight_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one flight's events: kind 0 = booking request, kind 1 = accepted cancellation."""
-    pdf = pdf.sort_values(["gseq", "kind"])
-    counters = {"business": int(pdf["base_b"].iloc[0]), "economy": int(pdf["base_e"].iloc[0])}
-    held: dict[str, int] = {}
-    for label, n in zip(pdf["pre_label"], pdf["pre_count"]):
-        if isinstance(label, str):
-            held[label] = int(n)
-    won: set[int] = set()
-    out_seq, out_sold, out_taken, out_won = [], [], [], []
-    for row in pdf.itertuples(index=False):
-        if row.kind == 2:
-            continue
-        if row.kind == 0:
-            sold = counters[row.cabin] <= 0
-            taken = held.get(row.seat_number, 0) > 0
-            take = (not sold) and (not taken) and bool(row.candidate)
-            if take:
-                counters[row.cabin] -= 1
-                held[row.seat_number] = held.get(row.seat_number, 0) + 1
-                won.add(int(row.gseq))
-            out_seq.append(int(row.gseq))
-            out_sold.append(sold)
-            out_taken.append(taken)
-            out_won.append(take)
-        else:
-            target = row.target_gseq
-            if pd.isna(target) or int(target) in won:
-                counters[row.cabin] += 1
-                held[row.seat_number] = held.get(row.seat_number, 0) - 1
-    return pd.DataFrame({
-        "gseq": pd.Series(out_seq, dtype="int64"), "sold_out": pd.Series(out_sold, dtype="bool"),
-        "seat_taken": pd.Series(out_taken, dtype="bool"), "seat_won": pd.Series(out_won, dtype="bool"),
-    })
-
-
-def _wallet_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one traveler's wallet events: kind 0 = wallet booking, 1 = top-up or refund credit."""
-    pdf = pdf.sort_values("gseq")
-    balance = int(pdf["opening"].iloc[0])
-    seqs, oks, after = [], [], []
-    for row in pdf.itertuples(index=False):
-        if row.kind == 1:
-            balance += int(row.cents)
-            seqs.append(int(row.gseq))
-            oks.append(True)
-        else:
-            ok = balance >= int(row.cents)
-            if ok and row.debits:
-                balance -= int(row.cents)
-            seqs.append(int(row.gseq))
-            oks.append(ok)
-        after.append(balance)
-    return pd.DataFrame({
-        "gseq": pd.Series(seqs, dtype="int64"), "funds_ok": pd.Series(oks, dtype="bool"),
-        "balance_after_cents": pd.Series(after, dtype="int64"),
-    })
+def _flight_start(row) -> dict:
+    return {"counters": {"business": int(row.base_b), "economy": int(row.base_e)}, "held": {}, "won": set()}
+
+
+def _flight_step(state: dict, row) -> tuple | None:
+    """One flight event: kind 2 seeds a held label, 0 is a booking request, 1 an accepted cancellation."""
+    held = state["held"]
+    if row.kind == 2:
+        held[row.pre_label] = int(row.pre_count)
+        return None
+    if row.kind == 0:
+        sold = state["counters"][row.cabin] <= 0
+        taken = held.get(row.seat_number, 0) > 0
+        take = (not sold) and (not taken) and bool(row.candidate)
+        if take:
+            state["counters"][row.cabin] -= 1
+            held[row.seat_number] = held.get(row.seat_number, 0) + 1
+            state["won"].add(int(row.gseq))
+        return (int(row.gseq), sold, taken, take)
+    target = row.target_gseq
+    if pd.isna(target) or int(target) in state["won"]:
+        state["counters"][row.cabin] += 1
+        held[row.seat_number] = held.get(row.seat_number, 0) - 1
+    return None
+
+
+def _wallet_start(row) -> dict:
+    return {"balance": int(row.opening)}
+
+
+def _wallet_step(state: dict, row) -> tuple:
+    """One wallet event: kind 1 credits, kind 0 is a wallet booking that debits when covered."""
+    if row.kind == 1:
+        state["balance"] += int(row.cents)
+        return (int(row.gseq), True, state["balance"])
+    ok = state["balance"] >= int(row.cents)
+    if ok and row.debits:
+        state["balance"] -= int(row.cents)
+    return (int(row.gseq), ok, state["balance"])
 
 
 # ---------------------------------------------------------------- timelines
@@ -315,9 +298,8 @@ def _seat_round(reqs: DataFrame, short: DataFrame, cancels: DataFrame, initial:
     )
     bases = life.select("flight_id", "base_e", "base_b")
     with_base = events.join(bases, "flight_id")
-    return with_base.groupBy("flight_id").applyInPandas(
-        _flight_fold, schema="gseq long, sold_out boolean, seat_taken boolean, seat_won boolean"
-    )
+    return ordered_fold(with_base, "flight_id", ["gseq", "kind"], _flight_start, _flight_step,
+                        "gseq long, sold_out boolean, seat_taken boolean, seat_won boolean")
 
 
 def _registry(initial, reqs, seats, short, tables) -> DataFrame:
@@ -390,9 +372,8 @@ def _wallet_round(reqs, seats, topups, resolved, users_born) -> DataFrame:
     )
     events = passed.unionByName(credits).join(
         users_born.select("user_id", _cents(F.col("opening")).alias("opening")), "user_id")
-    folded = events.groupBy("user_id").applyInPandas(
-        _wallet_fold, schema="gseq long, funds_ok boolean, balance_after_cents long"
-    )
+    folded = ordered_fold(events, "user_id", ["gseq"], _wallet_start, _wallet_step,
+                          "gseq long, funds_ok boolean, balance_after_cents long")
     return folded.join(events.select("gseq", "kind", "user_id"), "gseq")
 
 

@@ -237,3 +237,15 @@ def test_write_tables_round_trip(spark, sf_small):
     for name, df in t.as_dict().items():
         other = back.as_dict()[name]
         assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, name
+
+
+def test_request_log_matches_serial_handling(spark, folder):
+    from aerodesk.operators import request_log
+
+    expected = serial_model.request_log(folder)
+    logs = {name: read_requests(spark, folder, name) for name in request_log.LOGS}
+    got = request_log.apply_request_log(read_tables(spark, folder), logs)
+    rows = {(r.log, r.request_id): r.verdict for r in got.verdicts.collect()}
+    assert rows == expected
+    ledger = got.tables.wallet_transactions
+    assert ledger.select("id").distinct().count() == ledger.count()
