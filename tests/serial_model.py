@@ -1,4 +1,4 @@
-"""Plain-Python reference: handle requests one at a time, exactly as written in the rules.
+"""Plain-Python model: handle requests one at a time, exactly as the rules are written.
 
 Slow and single-threaded on purpose; the Spark jobs must agree with it on
 the small test tables.

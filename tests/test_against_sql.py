@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with SQL stated beside it gives the same rows as DuckDB running that SQL over the same tables."""
 
 from __future__ import annotations
 

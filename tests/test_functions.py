@@ -34,6 +34,7 @@ def test_initials_and_first_name(spark):
 
 
 def test_last_four_keeps_short_text(spark):
+    # The card number is made up for the test.
     assert _one(spark, text.last_four("c"), [("5528925457027447",), ("12",)], "c string") == ["7447", "12"]
 
 
