@@ -219,12 +219,18 @@ FROM ({_JOINED_BOOKINGS_SQL}) j
 """
 
 
-def traveler_bookings(bookings: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
+def traveler_bookings(
+    bookings: DataFrame, flights: DataFrame, airports: DataFrame, user_ids: DataFrame | None = None
+) -> DataFrame:
     """Each traveler's own routed bookings, newest first within the traveler.
 
-    The per-traveler position comes from a skew-safe scan, so a travel desk
-    holding a large share of all bookings is spread over many tasks.
+    ``user_ids`` (a ``user_id`` column) limits the list to those travelers;
+    by default every traveler is listed. The per-traveler position comes
+    from a skew-safe scan, so a travel desk holding a large share of all
+    bookings is spread over many tasks.
     """
+    if user_ids is not None:
+        bookings = bookings.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
     rows = joined_bookings(bookings, flights, airports).where(F.col("user_id").isNotNull()).select(
         "user_id", "id", "booking_ref", "flight_number", "status", "booked_at", "origin_city", "destination_city"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from aerodesk.functions import timefmt
 from aerodesk.functions.sequence import with_sequence
 from aerodesk.sources import schemas
-from aerodesk.sources.tables import Tables
+from aerodesk.sources.tables import FORMAT_OPTIONS, Tables
 
 DEFAULT_SCHEDULE_DAY = dt.date(2026, 1, 1)
 DEFAULT_AIRLINE = "Halcyra Air"
@@ -82,6 +82,21 @@ WHERE flight_number IS NOT NULL AND origin_code IS NOT NULL AND destination_code
 """
 
 
+def absent_rows(target: DataFrame, rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Rows whose ``key`` is not in ``target``; among rows sharing a new key the first by ``order`` wins.
+
+    The existing keys are removed with an anti join and the winner per key
+    is a ``min`` over the order, combined inside each task before the
+    shuffle, so a key repeated many times costs one partial row per task.
+    Used for airports by code, flights by number and travelers by e-mail.
+    """
+    fresh = rows.join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    winners = fresh.groupBy(key).agg(F.min(F.struct(*order)).alias("_w")).select(
+        key, *[F.col(f"_w.{c}").alias(c) for c in order]
+    )
+    return fresh.join(winners, [key, *order], "left_semi").select(*rows.columns)
+
+
 def load_if_absent(flights: DataFrame, candidates: DataFrame) -> DataFrame:
     """The flights table plus candidate flights whose number is not yet taken.
 
@@ -91,13 +106,7 @@ def load_if_absent(flights: DataFrame, candidates: DataFrame) -> DataFrame:
     maximum in that order. Existing rows are kept unchanged, so running the
     load again on its own output adds nothing.
     """
-    fresh = candidates.join(flights.select("flight_number"), "flight_number", "left_anti")
-    winners = (
-        fresh.groupBy("flight_number")
-        .agg(F.min(F.struct("requested_at", "request_id")).alias("_w"))
-        .select("flight_number", F.col("_w.request_id").alias("request_id"))
-    )
-    chosen = fresh.join(winners, ["flight_number", "request_id"], "left_semi")
+    chosen = absent_rows(flights, candidates, "flight_number", ["requested_at", "request_id"])
     top = flights.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     numbered = with_sequence(chosen.crossJoin(top), ["requested_at", "request_id"], "_n", start=F.col("_top") + 1)
     inserted = numbered.select(
@@ -192,6 +201,7 @@ def write_tables(tables: Tables, folder: str, fmt: str = "parquet") -> None:
     (month, time, id), so a busy month is spread over several tasks instead
     of one, and files are sorted by time inside each month.
     """
+    options = FORMAT_OPTIONS.get(fmt, {})
     for name, df in tables.as_dict().items():
         target = f"{folder.rstrip('/')}/{name}"
         if name in MONTH_COLUMN:
@@ -201,9 +211,9 @@ def write_tables(tables: Tables, folder: str, fmt: str = "parquet") -> None:
                 "month", MONTH_COLUMN[name], "id"
             ).write.mode(
                 "errorifexists"
-            ).partitionBy("month").format(fmt).save(target)
+            ).options(**options).partitionBy("month").format(fmt).save(target)
         else:
-            df.write.mode("errorifexists").format(fmt).save(target)
+            df.write.mode("errorifexists").options(**options).format(fmt).save(target)
 
 
 def _with_month(declared: T.StructType) -> T.StructType:
@@ -214,7 +224,7 @@ def read_written(spark: SparkSession, folder: str, fmt: str = "parquet") -> Tabl
     """Read a folder made by :func:`write_tables` back into the declared schemas."""
     frames = {}
     for name, declared in schemas.STATE_SCHEMAS.items():
-        reader = spark.read.format(fmt)
+        reader = spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
         if name in MONTH_COLUMN:
             reader = reader.schema(_with_month(declared))
         else:

@@ -16,6 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from aerodesk.sources import schemas
 
 
+# CSV options for both directions: a header row, microsecond timestamps, an
+# explicit null marker (so an empty string stays an empty string) and no
+# trimming of padded text, so a table written and read back as CSV keeps
+# every value.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "dateFormat": "yyyy-MM-dd",
+}
+# JSON keeps microseconds with the same timestamp pattern.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd"}
+FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS, "parquet": {}}
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry its declared columns and types."""
 
@@ -53,9 +70,9 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return check_schema(spark.read.parquet(path), name, declared)
     if fmt == "csv":
-        return spark.read.schema(declared).option("header", True).option("mode", "FAILFAST").csv(path)
+        return spark.read.schema(declared).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
     if fmt == "json":
-        return spark.read.schema(declared).option("mode", "FAILFAST").json(path)
+        return spark.read.schema(declared).options(**JSON_OPTIONS).option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported format {fmt}")
 
 

@@ -249,3 +249,24 @@ def test_request_log_matches_serial_handling(spark, folder):
     assert rows == expected
     ledger = got.tables.wallet_transactions
     assert ledger.select("id").distinct().count() == ledger.count()
+
+
+def test_absent_rows_keeps_existing_keys_and_first_new_row(spark):
+    target = spark.createDataFrame([("AAA", "x")], "code string, city string")
+    rows = spark.createDataFrame(
+        [("AAA", "y", 1), ("BBB", "b2", 2), ("BBB", "b1", 1), ("CCC", "c", 5)], "code string, city string, n int"
+    )
+    got = sorted(tuple(r) for r in loading.absent_rows(target, rows, "code", ["n"]).collect())
+    assert got == [("BBB", "b1", 1), ("CCC", "c", 5)]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_formats_read_with_declared_schema(spark, sf_small, fmt):
+    from aerodesk.sources.tables import FORMAT_OPTIONS, read_table
+
+    folder = new_folder(spark, f"{fmt}-test")
+    original = read_table(spark, sf_small, "bookings")
+    original.write.format(fmt).options(**FORMAT_OPTIONS[fmt]).save(f"{folder}/bookings.{fmt}")
+    back = read_table(spark, folder, "bookings", fmt)
+    assert back.schema == original.schema
+    assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
