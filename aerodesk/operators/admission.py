@@ -196,8 +196,8 @@ def admit_bookings(tables: Tables, requests: DataFrame, max_rounds: int = MAX_RO
         winners = cut_lineage(_seat_winners(prepared, short))
         outcomes = _seat_outcomes(prepared, winners)
         fresh = cut_lineage(_funds(outcomes))
-        diff = fresh.join(short, "seq", "left_anti").limit(1).count() + short.join(
-            fresh, "seq", "left_anti"
+        diff = fresh.join(short, "seq", "left_anti").unionByName(
+            short.join(fresh, "seq", "left_anti")
         ).limit(1).count()
         short = fresh
         if diff == 0:

@@ -191,27 +191,23 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: in
         "request_id", "gseq", "requested_at", "action", "booking_id"))
     initial = cut_lineage(_initial_bookings(tables, life, users_born))
 
+    # Start from the likely answer: every request has funds, and cancellations
+    # resolve against the bookings that exist before the log.
     short = cut_lineage(bookings_req.where(F.lit(False)).select("gseq"))
-    cancels = cut_lineage(actions.where(F.lit(False)).select("gseq", "booking_id", F.lit(None).cast("long").alias("target_gseq"),
-                                                             F.lit("").alias("cabin"), F.lit("").alias("seat_number")))
+    seeded = _resolve_actions(actions, initial, users_born)
+    cancels = cut_lineage(seeded.where(F.col("cancel_ok")).select(
+        "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
     for _ in range(max_rounds):
         seats = cut_lineage(_seat_round(bookings_req, short, cancels, initial, life))
         registry = _registry(initial, bookings_req, seats, short, tables)
         resolved = cut_lineage(_resolve_actions(actions, registry, users_born))
         wallet = cut_lineage(_wallet_round(bookings_req, seats, topups, resolved, users_born))
-        fresh_short = wallet.where(~F.col("funds_ok") & (F.col("kind") == 0)).select("gseq")
-        fresh_cancels = resolved.where(F.col("cancel_ok")).select(
-            "gseq", "booking_id", "target_gseq", "cabin", "seat_number")
-        fresh_short = cut_lineage(fresh_short)
-        fresh_cancels = cut_lineage(fresh_cancels)
-        moved = (
-            fresh_short.join(short, "gseq", "left_anti").limit(1).count()
-            + short.join(fresh_short, "gseq", "left_anti").limit(1).count()
-            + fresh_cancels.join(cancels, ["gseq", "booking_id"], "left_anti").limit(1).count()
-            + cancels.join(fresh_cancels, ["gseq", "booking_id"], "left_anti").limit(1).count()
-        )
+        fresh_short = cut_lineage(wallet.where(~F.col("funds_ok") & (F.col("kind") == 0)).select("gseq"))
+        fresh_cancels = cut_lineage(resolved.where(F.col("cancel_ok")).select(
+            "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
+        settled = _same(fresh_short, short, ["gseq"]) and _same(fresh_cancels, cancels, ["gseq", "booking_id"])
         short, cancels = fresh_short, fresh_cancels
-        if moved == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"request log did not settle within {max_rounds} rounds")
@@ -219,6 +215,13 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: in
                    seats, short, registry, resolved, wallet)
 
 
+def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> bool:
+    """True when two key sets are equal, checked in one job."""
+    left = a.select(*keys).join(b.select(*keys), keys, "left_anti")
+    right = b.select(*keys).join(a.select(*keys), keys, "left_anti")
+    return left.unionByName(right).limit(1).count() == 0
+
+
 def _topups(raw: DataFrame, order: DataFrame, users_born: DataFrame) -> DataFrame:
     reqs = _in_order(order, "topup_requests", raw)
     readable, positive, over, value = accounts.readable_amount(F.col("amount"))
