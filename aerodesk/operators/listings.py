@@ -95,14 +95,14 @@ FROM flights f JOIN airports o ON f.origin_code = o.code JOIN airports d ON f.de
 """
 
 
-def search_flights(
+def search_matches(
     flights: DataFrame,
     airports: DataFrame,
     origin: str | None = None,
     destination: str | None = None,
     date=None,
 ) -> DataFrame:
-    """Searchable flights matching the given filters exactly, earliest first.
+    """Searchable flights matching the given filters exactly, unnumbered.
 
     An empty or missing filter matches everything. The date filter is
     written as a range on ``departure_time`` so it reaches the Parquet scan.
@@ -118,7 +118,18 @@ def search_flights(
         picked = picked.where(
             (F.col("departure_time") >= start) & (F.col("departure_time") < start + F.expr("INTERVAL 1 DAY"))
         )
-    found = routed_flights(picked, airports).select(*BOARD_COLUMNS, "origin_city", "destination_city")
+    return routed_flights(picked, airports).select(*BOARD_COLUMNS, "origin_city", "destination_city")
+
+
+def search_flights(
+    flights: DataFrame,
+    airports: DataFrame,
+    origin: str | None = None,
+    destination: str | None = None,
+    date=None,
+) -> DataFrame:
+    """Searchable flights matching the given filters, numbered earliest first."""
+    found = search_matches(flights, airports, origin, destination, date)
     return with_sequence(found, ["departure_time", "id"], "position")
 
 
