@@ -172,3 +172,37 @@ def audit_counts(violations: DataFrame, seats: DataFrame, wallets: DataFrame, le
         F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("violations")) for c in AUDIT_CHECKS
     ]))
     return wide.select(stacked.alias("c")).select("c.check_name", "c.violations")
+
+
+def _constraint_sql() -> str:
+    """DuckDB SQL listing the same violations, spelled out from the declarations."""
+    parts = []
+    for table, pk in schemas.PRIMARY_KEYS.items():
+        key = f"CAST({pk} AS VARCHAR)"
+        for c in schemas.NOT_NULL[table]:
+            parts.append(f"SELECT '{table}', {key}, '{c}', 'not_null', 'error' FROM {table} WHERE {c} IS NULL")
+        for c, n in schemas.MAX_LENGTHS[table].items():
+            parts.append(f"SELECT '{table}', {key}, '{c}', 'too_long', 'error' FROM {table} WHERE length({c}) > {n}")
+        for c in [pk] + schemas.UNIQUE_COLUMNS.get(table, []):
+            parts.append(
+                f"SELECT '{table}', CAST({c} AS VARCHAR), '{c}', 'duplicate', 'error' FROM {table} "
+                f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+            )
+        for (t, c), (target, tc) in schemas.FOREIGN_KEYS.items():
+            if t == table:
+                parts.append(
+                    f"SELECT '{table}', {key}, '{c}', 'missing_reference', 'error' FROM {table} "
+                    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {tc} FROM {target} WHERE {tc} IS NOT NULL)"
+                )
+        for (t, c), values in schemas.DOMAINS.items():
+            if t == table:
+                listed = ", ".join(f"'{v}'" for v in values)
+                parts.append(
+                    f"SELECT '{table}', {key}, '{c}', 'off_domain', 'warning' FROM {table} "
+                    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({listed})"
+                )
+    body = "\nUNION\n".join(parts)
+    return f"SELECT * FROM (\n{body}\n) v(table_name, key, column_name, rule, severity)"
+
+
+CHECK_CONSTRAINTS_SQL = _constraint_sql()

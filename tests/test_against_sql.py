@@ -41,6 +41,7 @@ CASES = {
     "receipts": (maintenance.run_receipts, documents.RECEIPTS_SQL),
     "timetable": (maintenance.run_timetable, documents.TIMETABLE_SQL),
     "screen_checkouts": (maintenance.run_screen_checkouts, quality.SCREEN_CHECKOUTS_SQL),
+    "check_constraints": (maintenance.run_check_constraints, quality.CHECK_CONSTRAINTS_SQL),
     "expand_schedule": (maintenance.run_expand_schedule, loading.EXPAND_SCHEDULE_SQL),
     "opening_balances": (maintenance.run_opening_balances, loading.OPENING_BALANCES_SQL),
     "dedupe_requests": (maintenance.run_dedupe_requests, loading.DEDUPE_REQUESTS_SQL),
