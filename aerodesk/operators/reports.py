@@ -245,3 +245,35 @@ def approx_fare_quantiles(bookings: DataFrame, flights: DataFrame, accuracy: int
         .select("origin_code", "destination_code", "bookings",
                 F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def route_revenue_monthly(flights: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Confirmed bookings, cancellations and paid revenue per directed route and booking month.
+
+    Bookings are first aggregated per (flight, month) so the join with
+    flights meets one row per booked flight and month; a null airport code
+    is its own route and a null booking time its own month.
+    """
+    month = F.date_format("booked_at", "yyyy-MM")
+    per_flight = bookings.groupBy("flight_id", month.alias("month")).agg(
+        F.count_if(_confirmed()).alias("_b"),
+        F.count_if(F.col("status") == "cancelled").alias("_c"),
+        F.sum(F.when(_confirmed() & _paid(), F.col("amount"))).alias("_r"),
+    )
+    routes = flights.select(F.col("id").alias("flight_id"), "origin_code", "destination_code")
+    return per_flight.join(routes, "flight_id").groupBy("origin_code", "destination_code", "month").agg(
+        F.sum("_b").cast("long").alias("bookings"),
+        F.sum("_c").cast("long").alias("cancelled"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    )
+
+
+ROUTE_REVENUE_MONTHLY_SQL = """
+SELECT f.origin_code, f.destination_code, strftime(b.booked_at, '%Y-%m') AS month,
+       count(*) FILTER (WHERE b.status = 'confirmed') AS bookings,
+       count(*) FILTER (WHERE b.status = 'cancelled') AS cancelled,
+       CAST(coalesce(sum(b.amount) FILTER (WHERE b.status = 'confirmed' AND b.payment_status = 'paid'), 0)
+            AS DECIMAL(20,2)) AS revenue
+FROM bookings b JOIN flights f ON b.flight_id = f.id
+GROUP BY 1, 2, 3
+"""

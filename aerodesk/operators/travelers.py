@@ -255,3 +255,41 @@ SELECT u.id AS user_id, u.wallet_balance, CAST(coalesce(s.ledger_sum, 0) AS DECI
        (u.wallet_balance - coalesce(s.ledger_sum, 0) = 0 AND u.wallet_balance >= 0) AS balance_ok
 FROM users u LEFT JOIN s ON s.user_id = u.id
 """
+
+
+def wallet_monthly_statement(ledger: DataFrame) -> DataFrame:
+    """Per traveler and ledger month: top-ups, payments, refunds, net change and closing balance.
+
+    Months are summed inside each task before the shuffle; the closing
+    balance is a running sum over the traveler's months (one row per month,
+    so the window holds at most the calendar's months per traveler). A null
+    creation time forms its own month, placed last.
+    """
+    month = F.date_format("created_at", "yyyy-MM")
+    dec = "decimal(22,2)"
+    per_month = ledger.where(F.col("user_id").isNotNull()).groupBy("user_id", month.alias("month")).agg(
+        F.coalesce(F.sum(F.when(F.col("type") == "topup", F.col("amount"))), F.lit(0)).cast(dec).alias("topups"),
+        F.coalesce(F.sum(F.when(F.col("type") == "payment", F.col("amount"))), F.lit(0)).cast(dec).alias("payments"),
+        F.coalesce(F.sum(F.when(F.col("type") == "refund", F.col("amount"))), F.lit(0)).cast(dec).alias("refunds"),
+        F.sum(_signed_amount()).cast(dec).alias("net"),
+    )
+    upto = Window.partitionBy("user_id").orderBy(F.col("month").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_month.withColumn("closing", F.sum("net").over(upto).cast(dec))
+
+
+WALLET_MONTHLY_STATEMENT_SQL = """
+WITH m AS (
+  SELECT user_id, strftime(created_at, '%Y-%m') AS month,
+         CAST(coalesce(sum(amount) FILTER (WHERE type = 'topup'), 0) AS DECIMAL(22,2)) AS topups,
+         CAST(coalesce(sum(amount) FILTER (WHERE type = 'payment'), 0) AS DECIMAL(22,2)) AS payments,
+         CAST(coalesce(sum(amount) FILTER (WHERE type = 'refund'), 0) AS DECIMAL(22,2)) AS refunds,
+         CAST(sum(CASE WHEN type = 'payment' THEN -amount ELSE amount END) AS DECIMAL(22,2)) AS net
+  FROM wallet_transactions WHERE user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT user_id, month, topups, payments, refunds, net,
+       CAST(sum(net) OVER (PARTITION BY user_id ORDER BY month ASC NULLS LAST
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS closing
+FROM m
+"""

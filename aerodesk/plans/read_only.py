@@ -139,3 +139,11 @@ def run_seat_availability(spark: SparkSession, location: str) -> DataFrame:
 
 def run_reconcile_seats(spark: SparkSession, location: str) -> DataFrame:
     return seats.reconcile_seats(*_t(spark, location, "flights", "bookings"))
+
+
+def run_route_revenue_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return reports.route_revenue_monthly(*_t(spark, location, "flights", "bookings"))
+
+
+def run_wallet_monthly_statement(spark: SparkSession, location: str) -> DataFrame:
+    return travelers.wallet_monthly_statement(*_t(spark, location, "wallet_transactions"))

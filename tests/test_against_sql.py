@@ -29,6 +29,8 @@ CASES = {
     "occupancy": (read_only.run_occupancy, reports.OCCUPANCY_SQL),
     "network_summary": (read_only.run_network_summary, reports.NETWORK_SUMMARY_SQL),
     "route_preview": (read_only.run_route_preview, reports.ROUTE_PREVIEW_SQL),
+    "route_revenue_monthly": (read_only.run_route_revenue_monthly, reports.ROUTE_REVENUE_MONTHLY_SQL),
+    "wallet_monthly_statement": (read_only.run_wallet_monthly_statement, travelers.WALLET_MONTHLY_STATEMENT_SQL),
     "traveler_summary": (read_only.run_traveler_summary, travelers.TRAVELER_SUMMARY_SQL),
     "next_trip": (read_only.run_next_trip, travelers.NEXT_TRIP_SQL),
     "wallet_history": (read_only.run_wallet_history, travelers.WALLET_HISTORY_SQL),
