@@ -57,6 +57,11 @@ def _trend_bounds(as_of: dt.datetime, start: dt.date | None) -> tuple[dt.date, d
     return (start or dt.date(end.year, 7, 1)), end
 
 
+def trend_days(as_of: dt.datetime = DEFAULT_TREND_AS_OF, start: dt.date | None = None) -> tuple[dt.date, dt.date]:
+    """First and last day of the daily trend: 1 July of the reporting year (or ``start``) to ``as_of``."""
+    return _trend_bounds(as_of, start)
+
+
 def daily_trend(bookings: DataFrame, as_of: dt.datetime = DEFAULT_TREND_AS_OF, start: dt.date | None = None) -> DataFrame:
     """Confirmed bookings and paid revenue per booking day, gaps filled with zero.
 

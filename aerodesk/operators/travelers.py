@@ -128,16 +128,26 @@ def traveler_overview(
     ledger: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """My-trips figures for every traveler: counts, spend, next trip, balance, ledger size."""
-    counts = _trip_counts(bookings, flights, airports, as_of)
-    nxt = next_trip(bookings, flights, airports, as_of).select(
-        "user_id", F.col("booking_ref").alias("next_booking_ref"), F.col("departure_time").alias("next_departure")
+    """My-trips figures for every traveler: counts, spend, next trip, balance, ledger size.
+
+    Counts, spend and the next trip come from one grouped pass over the
+    routed bookings; the next trip is a ``min`` over the qualifying rows.
+    """
+    ts = F.lit(as_of).cast("timestamp_ntz")
+    upcoming = _confirmed() & (F.col("departure_time") > ts)
+    per_user = joined_bookings(bookings, flights, airports).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled"),
+        F.count_if(upcoming).alias("upcoming"),
+        F.sum(F.when(_confirmed(), F.col("amount"))).alias("spent"),
+        F.min(F.when(upcoming, F.struct(
+            F.col("departure_time"), (-F.col("id")).alias("neg_id"), F.col("booking_ref"),
+        ))).alias("next"),
     )
     rows = ledger.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("ledger_rows"))
     return (
         users.select(F.col("id").alias("user_id"), F.col("wallet_balance").alias("balance"))
-        .join(counts, "user_id", "left")
-        .join(nxt, "user_id", "left")
+        .join(per_user, "user_id", "left")
         .join(rows, "user_id", "left")
         .select(
             "user_id",
@@ -145,12 +155,37 @@ def traveler_overview(
             F.coalesce("cancelled", F.lit(0)).cast("long").alias("cancelled"),
             F.coalesce("upcoming", F.lit(0)).cast("long").alias("upcoming"),
             F.coalesce("spent", F.lit(0)).cast(MONEY_SUM).alias("spent"),
-            "next_booking_ref", "next_departure", "balance",
+            F.col("next.booking_ref").alias("next_booking_ref"),
+            F.col("next.departure_time").alias("next_departure"),
+            "balance",
             F.coalesce("ledger_rows", F.lit(0)).cast("long").alias("ledger_rows"),
         )
     )
 
 
+TRAVELER_OVERVIEW_SQL = f"""
+WITH j AS ({_ROUTED_SQL}),
+c AS (
+  SELECT user_id, count(*) AS total, count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+         count(*) FILTER (WHERE status = 'confirmed' AND departure_time > TIMESTAMP '2026-03-01 00:00:00') AS upcoming,
+         sum(amount) FILTER (WHERE status = 'confirmed') AS spent
+  FROM j GROUP BY user_id
+),
+n AS (
+  SELECT user_id, booking_ref, departure_time,
+         row_number() OVER (PARTITION BY user_id ORDER BY departure_time, id DESC) AS rn
+  FROM j WHERE status = 'confirmed' AND departure_time > TIMESTAMP '2026-03-01 00:00:00'
+),
+l AS (SELECT user_id, count(*) AS ledger_rows FROM wallet_transactions WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT u.id AS user_id, coalesce(c.total, 0) AS total, coalesce(c.cancelled, 0) AS cancelled,
+       coalesce(c.upcoming, 0) AS upcoming, CAST(coalesce(c.spent, 0) AS DECIMAL(20,2)) AS spent,
+       n.booking_ref AS next_booking_ref, n.departure_time AS next_departure, u.wallet_balance AS balance,
+       coalesce(l.ledger_rows, 0) AS ledger_rows
+FROM users u LEFT JOIN c ON c.user_id = u.id LEFT JOIN n ON n.user_id = u.id AND n.rn = 1
+LEFT JOIN l ON l.user_id = u.id
+"""
+
+
 # ---------------------------------------------------------------- wallet
 
 

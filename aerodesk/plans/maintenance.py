@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodesk.operators import documents, quality, reports, seats, travelers
-from aerodesk.session import new_folder
+from aerodesk.session import cut_lineage, new_folder
 from aerodesk.sources import loading
 from aerodesk.sources.tables import read_requests, read_table, read_tables
 
@@ -139,9 +139,27 @@ def run_dedupe_requests(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 
+def booking_cube(bookings: DataFrame) -> DataFrame:
+    """Bookings summed by (flight, booking day, class, status, payment status).
+
+    One scan of the bookings feeds every dashboard panel; the cube has one
+    row per combination actually booked, far fewer rows than bookings.
+    """
+    return bookings.groupBy(
+        "flight_id", F.to_date("booked_at").alias("day"), "class", "status", "payment_status"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+
+
 def admin_dashboard(flights: DataFrame, users: DataFrame, bookings: DataFrame) -> DataFrame:
-    """All dashboard panels as (panel, label, metric, value) rows from one set of tables."""
+    """All dashboard panels as (panel, label, metric, value) rows from one set of tables.
+
+    Bookings are read once into :func:`booking_cube`, which is materialised
+    and shared by the overview, trend, route and class panels.
+    """
     value = "decimal(20,2)"
+    cube = cut_lineage(booking_cube(bookings))
+    confirmed = cube.where(F.col("status") == "confirmed")
+    paid = F.col("payment_status") == "paid"
 
     def rows(df: DataFrame, panel: str, label, metrics: list[str]) -> DataFrame:
         stacked = F.explode(F.array(*[
@@ -151,14 +169,39 @@ def admin_dashboard(flights: DataFrame, users: DataFrame, bookings: DataFrame) -
             "panel", "label", "m.metric", "m.value"
         )
 
+    headline = (
+        flights.agg(F.count(F.lit(1)).alias("flights"))
+        .crossJoin(users.agg(F.count(F.lit(1)).alias("users")))
+        .crossJoin(confirmed.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("bookings"),
+            F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0)).alias("revenue"),
+        ))
+    )
+    first, last = reports.trend_days()
+    calendar = bookings.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day")
+    ) if first <= last else bookings.sparkSession.createDataFrame([], "day date")
+    per_day = confirmed.groupBy("day").agg(F.sum("n").alias("b"), F.sum(F.when(paid, F.col("amount"))).alias("r"))
+    trend = calendar.join(per_day, "day", "left").select(
+        F.date_format("day", "yyyy-MM-dd").alias("day"), F.coalesce("b", F.lit(0)).alias("bookings"),
+        F.coalesce("r", F.lit(0)).alias("revenue"),
+    )
+    route_of = flights.select(F.col("id").alias("flight_id"), "origin_code", "destination_code")
+    routes = (
+        confirmed.groupBy("flight_id").agg(F.sum("n").alias("n")).join(route_of, "flight_id")
+        .groupBy("origin_code", "destination_code").agg(F.sum("n").alias("bookings"))
+        .orderBy(F.col("bookings").desc(), F.col("origin_code").asc_nulls_last(),
+                 F.col("destination_code").asc_nulls_last())
+        .limit(6)
+    )
+    classes = confirmed.groupBy("class").agg(F.sum("n").alias("bookings"))
     panels = [
-        rows(reports.overview(flights, users, bookings), "overview", F.lit(""),
-             ["flights", "users", "bookings", "revenue"]),
-        rows(reports.daily_trend(bookings), "trend", F.col("day"), ["bookings", "revenue"]),
-        rows(reports.top_routes(flights, bookings), "routes",
+        rows(headline, "overview", F.lit(""), ["flights", "users", "bookings", "revenue"]),
+        rows(trend, "trend", F.col("day"), ["bookings", "revenue"]),
+        rows(routes, "routes",
              F.concat(F.coalesce("origin_code", F.lit("")), F.lit("-"), F.coalesce("destination_code", F.lit(""))),
              ["bookings"]),
-        rows(reports.class_split(bookings), "classes", F.col("class"), ["bookings"]),
+        rows(classes, "classes", F.col("class"), ["bookings"]),
         rows(reports.occupancy(flights), "occupancy", F.col("flight_number"),
              ["total_seats", "booked_seats", "remaining"]),
     ]

@@ -33,6 +33,7 @@ CASES = {
     "wallet_monthly_statement": (read_only.run_wallet_monthly_statement, travelers.WALLET_MONTHLY_STATEMENT_SQL),
     "traveler_summary": (read_only.run_traveler_summary, travelers.TRAVELER_SUMMARY_SQL),
     "next_trip": (read_only.run_next_trip, travelers.NEXT_TRIP_SQL),
+    "traveler_overview": (read_only.run_traveler_overview, travelers.TRAVELER_OVERVIEW_SQL),
     "wallet_history": (read_only.run_wallet_history, travelers.WALLET_HISTORY_SQL),
     "running_balance": (read_only.run_running_balance, travelers.RUNNING_BALANCE_SQL),
     "reconcile_wallets": (read_only.run_reconcile_wallets, travelers.RECONCILE_WALLETS_SQL),

@@ -270,3 +270,20 @@ def test_text_formats_read_with_declared_schema(spark, sf_small, fmt):
     back = read_table(spark, folder, "bookings", fmt)
     assert back.schema == original.schema
     assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
+
+
+def test_dashboard_panels_equal_the_single_reports(spark, sf_small):
+    from aerodesk.plans.maintenance import admin_dashboard
+
+    t = read_tables(spark, sf_small)
+    board = {(r.panel, r.label, r.metric): r.value for r in admin_dashboard(t.flights, t.users, t.bookings).collect()}
+    head = reports.overview(t.flights, t.users, t.bookings).first()
+    assert board[("overview", "", "revenue")] == head.revenue and board[("overview", "", "bookings")] == head.bookings
+    for r in reports.daily_trend(t.bookings).collect():
+        assert board[("trend", r.day, "bookings")] == r.bookings and board[("trend", r.day, "revenue")] == r.revenue
+    for r in reports.top_routes(t.flights, t.bookings).collect():
+        label = f"{r.origin_code or ''}-{r.destination_code or ''}"
+        assert board[("routes", label, "bookings")] == r.bookings
+    for r in reports.class_split(t.bookings).collect():
+        assert board[("classes", r["class"], "bookings")] == r.bookings
+    assert sum(1 for k in board if k[0] == "occupancy") == 3 * reports.occupancy(t.flights).count()
