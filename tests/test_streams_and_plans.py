@@ -87,3 +87,33 @@ def test_top_routes_aggregates_before_the_join(spark, sf_small):
     plan = _plan(reports.top_routes(read_table(spark, sf_small, "flights"), read_table(spark, sf_small, "bookings")))
     assert "TakeOrderedAndProject" in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_request_stream_rerun_applies_nothing_twice(spark, sf_small):
+    from aerodesk.streaming.request_stream import RequestStateStore, start_request_stream
+
+    folder = new_folder(spark, "request-stream-test")
+    store = RequestStateStore(spark, f"{folder}/state", sf_small)
+    start_request_stream(spark, sf_small, store, f"{folder}/checkpoint").awaitTermination()
+    versions = store.completed()
+    verdicts = {(r.log, r.request_id): r.verdict for r in store.verdicts().collect()}
+    start_request_stream(spark, sf_small, store, f"{folder}/checkpoint").awaitTermination()
+    assert store.completed() == versions
+    assert {(r.log, r.request_id): r.verdict for r in store.verdicts().collect()} == verdicts
+    distinct = sum(read_requests(spark, sf_small, n).select("request_id").distinct().count()
+                   for n in ["topup_requests", "booking_actions", "booking_requests"])
+    assert len(verdicts) == distinct
+    tables = store.tables()
+    assert tables.bookings.select("id").distinct().count() == tables.bookings.count()
+
+
+def test_schema_mismatch_fails_the_read(spark, sf_small):
+    import pytest
+
+    from aerodesk.sources.tables import SchemaMismatch
+
+    folder = new_folder(spark, "mismatch-test")
+    users = read_table(spark, sf_small, "users")
+    users.withColumn("wallet_balance", F.col("wallet_balance").cast("double")).write.parquet(f"{folder}/users.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "users")
