@@ -66,9 +66,14 @@ def annotate(tables: Tables) -> dict[str, DataFrame]:
 
 def check_constraints(tables: Tables) -> DataFrame:
     """One row per distinct (table, key, column, rule) violation, errors and warnings."""
+    return violations_of(annotate(tables))
+
+
+def violations_of(annotated: dict[str, DataFrame]) -> DataFrame:
+    """The violation list of tables already annotated by :func:`annotate`."""
     parts = [
         df.select(F.lit(name).alias("table_name"), F.explode("_problems").alias("p"))
-        for name, df in annotate(tables).items()
+        for name, df in annotated.items()
     ]
     union = parts[0]
     for p in parts[1:]:
@@ -81,8 +86,13 @@ def check_constraints(tables: Tables) -> DataFrame:
 
 def error_row_counts(tables: Tables) -> DataFrame:
     """Rows read and rows with at least one error, per table."""
+    return error_counts_of(annotate(tables))
+
+
+def error_counts_of(annotated: dict[str, DataFrame]) -> DataFrame:
+    """Per-table row and error-row counts of tables already annotated by :func:`annotate`."""
     parts = []
-    for name, df in annotate(tables).items():
+    for name, df in annotated.items():
         has_error = F.exists("_problems", lambda p: p["severity"] == "error")
         parts.append(df.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),

@@ -65,15 +65,18 @@ def run_load_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the tables with their declared schemas, copy them unchanged, list violations.
 
     A stored column of another type or a missing column fails the read.
-    The copies and the violation list go to one new folder, and the counts
-    are taken from the copies.
+    The copies and the violation list go to one new folder; the copies are
+    annotated once, and both the violation list and the counts come from
+    that annotation.
     """
     tables = read_tables(spark, location)
     folder = new_folder(spark, "load-tables")
     for name, df in tables.as_dict().items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    quality.check_constraints(tables).write.mode("errorifexists").parquet(f"{folder}/violations")
-    return quality.error_row_counts(read_tables(spark, folder))
+    copies = read_tables(spark, folder)
+    annotated = {name: cut_lineage(df) for name, df in quality.annotate(copies).items()}
+    quality.violations_of(annotated).write.mode("errorifexists").parquet(f"{folder}/violations")
+    return quality.error_counts_of(annotated)
 
 
 def run_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
