@@ -3,10 +3,9 @@
 Top-ups, booking requests and booking actions arrive as files. One stream
 unions the three logs into envelopes (log, request_id, requested_at and the
 request as JSON). Each micro-batch is applied to the latest completed state
-version in fixed phases, which is one valid serial order:
-
-1. top-ups, 2. cancellations, 3. booking requests (admission and posting),
-4. mark-paid requests.
+version by the all-log engine, in exact (requested_at, request_id, log)
+order within the batch; a request that arrives in a later batch is applied
+when it arrives.
 
 The batch writes a new version folder named after its batch id with the
 five tables, its verdicts and per-day booking deltas, and marks it
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerodesk.operators import accounts, admission, booking_actions
+from aerodesk.operators import request_log
 from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
 from aerodesk.sources.tables import COMPLETE_MARKER, Tables, read_tables, read_version, write_version
@@ -126,69 +125,54 @@ class RequestStateStore:
         write_version(self.spark, self._attempt(batch_id), frames)
 
 
-def _booking_delta(rows: DataFrame, sign: int, count: bool, revenue) -> DataFrame:
-    return rows.select(
-        F.to_date("booked_at").alias("day"),
-        (F.lit(sign if count else 0)).cast("long").alias("bookings"),
-        (F.lit(sign) * revenue).cast("decimal(20,2)").alias("revenue"),
+def _day_deltas(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+    """Change in confirmed bookings and paid revenue per booking day, over the touched bookings."""
+
+    def figures(df: DataFrame, suffix: str) -> DataFrame:
+        confirmed = F.col("status") == "confirmed"
+        return df.join(touched, "id", "left_semi").select(
+            "id", F.col("booked_at").alias(f"at{suffix}"),
+            F.when(confirmed, 1).otherwise(0).alias(f"c{suffix}"),
+            F.when(confirmed & (F.col("payment_status") == "paid"), F.col("amount")).otherwise(0).alias(f"r{suffix}"),
+        )
+
+    joined = figures(after, "1").join(figures(before, "0"), "id", "full")
+    return (
+        joined.select(
+            F.to_date(F.coalesce("at1", "at0")).alias("day"),
+            (F.coalesce("c1", F.lit(0)) - F.coalesce("c0", F.lit(0))).alias("b"),
+            (F.coalesce("r1", F.lit(0)) - F.coalesce("r0", F.lit(0))).alias("r"),
+        )
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.sum("b").cast("long").alias("bookings"), F.sum("r").cast("decimal(20,2)").alias("revenue"))
     )
 
 
 def apply_batch(state: Tables, batch: DataFrame) -> tuple[Tables, DataFrame, DataFrame]:
-    """Apply one batch of envelopes in fixed phases; return new state, verdicts and day deltas."""
-    topups = _unpack(batch, "topup_requests")
-    actions = _unpack(batch, "booking_actions")
-    requests = _unpack(batch, "booking_requests")
-    verdicts = []
-    deltas = []
-
-    t = accounts.top_up_wallets(state.users, state.wallet_transactions, topups)
-    state = _settle(state.replace(users=t.users, wallet_transactions=t.ledger))
-    verdicts.append(t.verdicts.select(F.lit("topup_requests").alias("log"), "request_id", "verdict"))
-
-    before = state.bookings
-    c = booking_actions.cancel_bookings(state, actions)
-    cancelled = c.verdicts.where(F.col("verdict") == "accepted").select(F.col("booking_id").alias("id"))
-    was = before.join(cancelled, "id", "left_semi")
-    deltas.append(_booking_delta(was, -1, True, F.when(F.col("payment_status") == "paid", F.col("amount"))))
-    state = _settle(c.tables)
-    verdicts.append(c.verdicts.select(F.lit("booking_actions").alias("log"), "request_id", "verdict"))
-
-    admitted = admission.admit_bookings(state, requests)
-    posted = admission.post_bookings(state, admitted.decided)
-    deltas.append(_booking_delta(posted.bookings, 1, True,
-                                 F.when(F.col("payment_status") == "paid", F.col("amount"))))
-    state = _settle(posted.tables)
-    verdicts.append(admitted.verdicts.select(F.lit("booking_requests").alias("log"), "request_id", "verdict"))
-
-    before = state.bookings
-    m = booking_actions.mark_paid(state, actions)
-    paid = m.verdicts.where(F.col("verdict") == "accepted").select(F.col("booking_id").alias("id")).distinct()
-    newly = before.join(paid, "id", "left_semi").where(
-        (F.col("status") == "confirmed") & (F.col("payment_status") != "paid")
-    )
-    deltas.append(_booking_delta(newly, 1, False, F.col("amount")))
-    state = _settle(m.tables)
-    verdicts.append(m.verdicts.select(F.lit("booking_actions").alias("log"), "request_id", "verdict"))
-    other = actions.where(~F.coalesce(F.col("action").isin("cancel", "mark_paid"), F.lit(False)))
-    verdicts.append(other.select(F.lit("booking_actions").alias("log"), "request_id",
-                                 F.lit("unknown_action").alias("verdict")).distinct())
-
-    all_verdicts = verdicts[0]
-    for v in verdicts[1:]:
-        all_verdicts = all_verdicts.unionByName(v)
-    all_deltas = deltas[0]
-    for d in deltas[1:]:
-        all_deltas = all_deltas.unionByName(d)
-    day_deltas = all_deltas.where(F.col("day").isNotNull()).groupBy("day").agg(
-        F.sum("bookings").cast("long").alias("bookings"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-    )
-    return state, all_verdicts, day_deltas
+    """Apply one batch of envelopes in exact request order; return new state, verdicts and day deltas.
+
+    The batch goes through the all-log engine with no schedule or sign-up
+    requests, so within a batch every request sees the effects of all
+    earlier ones; a request arriving in a later batch is applied then.
+    """
+    spark = batch.sparkSession
+    logs = {name: _unpack(batch, name) for name in STREAMED_LOGS}
+    logs["schedule_requests"] = spark.createDataFrame([], schemas.SCHEDULE_REQUESTS)
+    logs["signup_requests"] = spark.createDataFrame([], schemas.SIGNUP_REQUESTS)
+    result = request_log.apply_request_log(state, logs)
+    new_state = _settle(result.tables)
+    top = state.bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    created = new_state.bookings.crossJoin(top).where(F.col("id") > F.col("_top")).select("id")
+    acted = logs["booking_actions"].select(F.col("booking_id").alias("id")).where(F.col("id").isNotNull())
+    touched = created.unionByName(acted).distinct()
+    deltas = _day_deltas(state.bookings, new_state.bookings, touched)
+    verdicts = result.verdicts.where(F.col("log").isin(STREAMED_LOGS))
+    return new_state, verdicts, deltas
 
 
 def _settle(tables: Tables) -> Tables:
-    """Materialise a phase's tables so the next phase starts from short lineage."""
+    """Materialise the batch's tables so the version is written from short lineage."""
     return Tables(**{name: cut_lineage(df) for name, df in tables.as_dict().items()})
 
 

@@ -169,8 +169,11 @@ def topups(folder: str) -> dict[int, tuple[str, object, object]]:
     return out
 
 
-def request_log(folder: str) -> dict[tuple[str, int], str]:
-    """Verdict per (log, request_id) when all five logs are handled in one serial order."""
+ALL_LOGS = ["booking_actions", "booking_requests", "schedule_requests", "signup_requests", "topup_requests"]
+
+
+def request_log(folder: str, logs: list[str] | None = None) -> dict[tuple[str, int], str]:
+    """Verdict per (log, request_id) when the logs (all five by default) are handled in one serial order."""
     import re
 
     number = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
@@ -201,7 +204,7 @@ def request_log(folder: str) -> dict[tuple[str, int], str]:
     next_user = max(users) + 1
     next_booking = max(bookings) + 1
     events = []
-    for log in ["booking_actions", "booking_requests", "schedule_requests", "signup_requests", "topup_requests"]:
+    for log in logs or ALL_LOGS:
         for r in _ordered(_load(folder, log)):
             events.append((r["requested_at"], int(r["request_id"]), log, r))
     events.sort(key=lambda e: (e[0], e[1], e[2]))

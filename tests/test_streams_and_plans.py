@@ -117,3 +117,32 @@ def test_schema_mismatch_fails_the_read(spark, sf_small):
     users.withColumn("wallet_balance", F.col("wallet_balance").cast("double")).write.parquet(f"{folder}/users.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, folder, "users")
+
+
+def test_request_stream_single_batch_is_serial(spark, sf_small):
+    import serial_model
+    from aerodesk.streaming.request_stream import STREAMED_LOGS, RequestStateStore, start_request_stream
+
+    folder = new_folder(spark, "request-stream-serial")
+    store = RequestStateStore(spark, f"{folder}/state", sf_small)
+    start_request_stream(spark, sf_small, store, f"{folder}/checkpoint").awaitTermination()
+    assert len(store.completed()) == 1
+    got = {(r.log, r.request_id): r.verdict for r in store.verdicts().collect()}
+    assert got == serial_model.request_log(sf_small, STREAMED_LOGS)
+
+    def daily(bookings):
+        confirmed = F.col("status") == "confirmed"
+        return {
+            r.day: (r.b, r.r)
+            for r in bookings.where(F.col("booked_at").isNotNull()).groupBy(F.to_date("booked_at").alias("day")).agg(
+                F.count_if(confirmed).alias("b"),
+                F.coalesce(F.sum(F.when(confirmed & (F.col("payment_status") == "paid"), F.col("amount"))),
+                           F.lit(0)).alias("r"),
+            ).collect()
+        }
+
+    before, after = daily(read_table(spark, sf_small, "bookings")), daily(store.tables().bookings)
+    for r in store.deltas().collect():
+        b0, r0 = before.get(r.day, (0, 0))
+        b1, r1 = after.get(r.day, (0, 0))
+        assert (r.bookings, r.revenue) == (b1 - b0, r1 - r0)
