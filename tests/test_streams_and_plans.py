@@ -21,9 +21,10 @@ def test_daily_stream_restarts_without_loss_or_double_counting(spark, sf_small):
     folder = new_folder(spark, "stream-test")
     arrivals, out, checkpoint = f"{folder}/arrivals", f"{folder}/out", f"{folder}/checkpoint"
     spark.createDataFrame([], "day date, bookings long, revenue decimal(20,2)").write.parquet(f"{out}/batch=-1")
-    # Late rows: the second arrival holds the older half of the bookings.
-    newer = bookings.where(F.col("id") % 2 == 0)
-    older = bookings.where(F.col("id") % 2 == 1)
+    # Late rows: the second arrival holds the bookings made before the median booking time.
+    middle = bookings.agg(F.percentile_approx("booked_at", 0.5)).first()[0]
+    older = bookings.where(F.col("booked_at") < F.lit(middle))
+    newer = bookings.where(~(F.col("booked_at") < F.lit(middle)) | F.col("booked_at").isNull())
     newer.write.parquet(arrivals)
     first = _daily(spark, arrivals, out, checkpoint)
     older.write.mode("append").parquet(arrivals)
