@@ -12,7 +12,10 @@ import os
 import pandas as pd
 
 
-def _load(folder: str, name: str) -> pd.DataFrame:
+def _load(folder, name: str) -> pd.DataFrame:
+    """A table from a folder of Parquet files, or from a dict of pandas frames."""
+    if isinstance(folder, dict):
+        return folder[name]
     return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
 
