@@ -102,3 +102,70 @@ def test_admission_equals_serial_handling(spark, requests, balances, capacity, e
             assert got == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _log_frames(bookings_req, actions, topups, signups, edits, capacity):
+    frames = _frames(bookings_req, ("100.00", "0.00"), capacity, [(1, "1A")])
+    n = len
+    frames["airports"] = pd.DataFrame({"code": ["AAA", "BBB"], "city": ["A", "B"], "name": ["A", "B"],
+                                       "country": ["X", "X"]})
+    frames["wallet_transactions"] = pd.DataFrame({
+        "id": pd.Series([], dtype="int64"), "user_id": pd.Series([], dtype="int64"), "type": [], "amount": [],
+        "balance_after": [], "description": [], "card_last4": [], "created_at": [],
+    })
+    frames["booking_actions"] = pd.DataFrame({
+        "request_id": pd.Series(range(1, n(actions) + 1), dtype="int64"),
+        "requested_at": [START + dt.timedelta(minutes=m) for *_, m in actions],
+        "action": [a for a, _, _ in actions], "booking_id": pd.Series([b for _, b, _ in actions], dtype="int64"),
+    })
+    frames["topup_requests"] = pd.DataFrame({
+        "request_id": pd.Series(range(1, n(topups) + 1), dtype="int64"),
+        "requested_at": [START + dt.timedelta(minutes=m) for *_, m in topups],
+        "user_id": pd.Series([u for u, _, _ in topups], dtype="int64"), "amount": [a for _, a, _ in topups],
+        "card_last4": [None] * n(topups),
+    })
+    frames["signup_requests"] = pd.DataFrame({
+        "request_id": pd.Series(range(1, n(signups) + 1), dtype="int64"),
+        "requested_at": [START + dt.timedelta(minutes=m) for *_, m in signups],
+        "name": ["N"] * n(signups), "email": [e for e, _ in signups], "phone": [None] * n(signups),
+    })
+    frames["schedule_requests"] = pd.DataFrame({
+        "request_id": pd.Series(range(1, n(edits) + 1), dtype="int64"),
+        "requested_at": [START + dt.timedelta(minutes=m) for *_, m in edits],
+        "action": [a for a, *_ in edits], "flight_id": pd.Series([f for _, f, *_ in edits], dtype="int64"),
+        "flight_number": [num for _, _, num, _ in edits], "origin_code": ["AAA"] * n(edits),
+        "destination_code": ["BBB"] * n(edits), "departure_time": [START] * n(edits),
+        "arrival_time": [START] * n(edits), "economy_price": [decimal.Decimal("120.00")] * n(edits),
+        "business_price": [decimal.Decimal("300.00")] * n(edits),
+        "economy_seats": pd.Series([2] * n(edits), dtype="int32"),
+        "business_seats": pd.Series([0] * n(edits), dtype="int32"), "status": [None] * n(edits),
+    })
+    return frames
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    bookings_req=st.lists(request, min_size=1, max_size=10),
+    actions=st.lists(st.tuples(st.sampled_from(["cancel", "mark_paid", "refund"]), st.integers(1, 6),
+                               st.integers(0, 40)), max_size=6),
+    topups=st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["150", "abc", "1000001", "99.995"]),
+                              st.integers(0, 40)), max_size=4),
+    signups=st.lists(st.tuples(st.sampled_from(["c@x.test", "a@x.test", "C@x.test"]), st.integers(0, 40)),
+                     max_size=3),
+    edits=st.lists(st.tuples(st.sampled_from(["create", "update", "delete"]), st.integers(1, 4),
+                             st.sampled_from(["HX-1", "HX-2", "HX-3"]), st.integers(0, 40)), max_size=5),
+    capacity=st.tuples(st.integers(0, 2), st.integers(0, 1), st.integers(0, 2), st.integers(0, 1)),
+)
+def test_request_log_equals_serial_handling(spark, bookings_req, actions, topups, signups, edits, capacity):
+    from aerodesk.operators import request_log
+
+    frames = _log_frames(bookings_req, actions, topups, signups, edits, capacity)
+    expected = serial_model.request_log(frames)
+
+    def df(name, schema):
+        return spark.createDataFrame(frames[name].astype(object).where(frames[name].notna(), None), schema)
+
+    tables = Tables(**{name: df(name, schema) for name, schema in schemas.STATE_SCHEMAS.items()})
+    logs = {name: df(name, schemas.REQUEST_SCHEMAS[name]) for name in request_log.LOGS}
+    got = {(r.log, r.request_id): r.verdict for r in request_log.apply_request_log(tables, logs).verdicts.collect()}
+    assert got == expected
