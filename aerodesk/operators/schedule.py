@@ -89,7 +89,16 @@ def apply_schedule(tables: Tables, requests: DataFrame, max_rounds: int = MAX_RO
     reqs = with_sequence(dedupe(requests), ["requested_at", "request_id"], "seq")
     reqs = cut_lineage(_static_checks(reqs, tables.airports))
     top = flights.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).first()["_top"]
-    origins = flights.select("id", F.lit(0).cast("long").alias("seq"), "flight_number", F.lit(False).alias("_delete"))
+    # Only flights the log targets by id, or whose number it asks for, can change a verdict;
+    # every round works on those alone rather than on the whole schedule.
+    targeted = reqs.select(F.col("flight_id").alias("id")).where(F.col("id").isNotNull())
+    asked = reqs.select("flight_number").where(F.col("flight_number").isNotNull())
+    relevant = flights.join(targeted, "id", "left_semi").unionByName(
+        flights.join(asked, "flight_number", "left_semi")
+    ).select("id", "flight_number").distinct()
+    origins = cut_lineage(
+        relevant.select("id", F.lit(0).cast("long").alias("seq"), "flight_number", F.lit(False).alias("_delete"))
+    )
 
     action = F.col("action")
     accepted = reqs.select(
