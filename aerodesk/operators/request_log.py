@@ -189,7 +189,17 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: in
     bookings_req = _booking_requests(logs["booking_requests"], order, life, fares, users_born)
     actions = cut_lineage(_in_order(order, "booking_actions", logs["booking_actions"]).select(
         "request_id", "gseq", "requested_at", "action", "booking_id"))
-    initial = cut_lineage(_initial_bookings(tables, life, users_born))
+    # Only existing bookings named by an action, and seat labels held on flights the
+    # booking requests or those bookings use, can change a verdict; both are
+    # computed once so the rounds never rescan the bookings table.
+    named = actions.select(F.col("booking_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    initial = cut_lineage(_initial_bookings(tables, life, users_born).join(named, "id", "left_semi"))
+    busy = bookings_req.select("flight_id").unionByName(initial.select("flight_id")).where(
+        F.col("flight_id").isNotNull()).distinct()
+    pre_held = cut_lineage(
+        tables.bookings.where(F.col("status") == "confirmed").join(busy, "flight_id", "left_semi")
+        .groupBy("flight_id", "seat_number").agg(F.count(F.lit(1)).alias("pre_count"))
+    )
 
     # Start from the likely answer: every request has funds, and cancellations
     # resolve against the bookings that exist before the log.
@@ -198,7 +208,7 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: in
     cancels = cut_lineage(seeded.where(F.col("cancel_ok")).select(
         "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
     for _ in range(max_rounds):
-        seats = cut_lineage(_seat_round(bookings_req, short, cancels, initial, life))
+        seats = cut_lineage(_seat_round(bookings_req, short, cancels, initial, pre_held, life))
         registry = _registry(initial, bookings_req, seats, short, tables)
         resolved = cut_lineage(_resolve_actions(actions, registry, users_born))
         wallet = cut_lineage(_wallet_round(bookings_req, seats, topups, resolved, users_born))
@@ -273,7 +283,9 @@ def _initial_bookings(tables: Tables, life: DataFrame, users_born: DataFrame) ->
     )
 
 
-def _seat_round(reqs: DataFrame, short: DataFrame, cancels: DataFrame, initial: DataFrame, life: DataFrame) -> DataFrame:
+def _seat_round(
+    reqs: DataFrame, short: DataFrame, cancels: DataFrame, initial: DataFrame, pre_held: DataFrame, life: DataFrame
+) -> DataFrame:
     candidate = (~F.col("_missing") & F.col("_flight_ok") & F.col("_user_ok") & ~F.col("_invalid")).alias("candidate")
     short_flag = short.withColumn("_short", F.lit(True))
     asks = reqs.where(~F.col("_missing") & F.col("_flight_ok")).join(short_flag, "gseq", "left").select(
@@ -289,9 +301,7 @@ def _seat_round(reqs: DataFrame, short: DataFrame, cancels: DataFrame, initial:
         F.coalesce("flight_id", "_new_flight").alias("flight_id"), "gseq", F.lit(1).alias("kind"), "cabin",
         "seat_number", F.lit(False).alias("candidate"), "target_gseq",
     ).where(F.col("flight_id").isNotNull())
-    held = initial.where(F.col("status") == "confirmed").groupBy("flight_id", "seat_number").agg(
-        F.count(F.lit(1)).alias("pre_count"))
-    pre = held.select("flight_id", F.lit(0).cast("long").alias("gseq"), F.lit(2).alias("kind"),
+    pre = pre_held.select("flight_id", F.lit(0).cast("long").alias("gseq"), F.lit(2).alias("kind"),
                       F.lit("economy").alias("cabin"), F.col("seat_number").alias("pre_label"), "pre_count")
     events = asks.unionByName(freed).withColumn("pre_label", F.lit(None).cast("string")).withColumn(
         "pre_count", F.lit(0).cast("long")
@@ -306,7 +316,7 @@ def _seat_round(reqs: DataFrame, short: DataFrame, cancels: DataFrame, initial:
 
 
 def _registry(initial, reqs, seats, short, tables) -> DataFrame:
-    """All bookings that exist at some point: the initial ones and this round's accepted requests."""
+    """Bookings actions can name: the existing ones named by an action and this round's accepted requests."""
     won = reqs.join(seats.where("seat_won"), "gseq").join(short, "gseq", "left_anti")
     top = tables.bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     numbered = with_sequence(won.select("gseq", "flight_id", "user_id", "cabin", "seat_number", "method", "fare",
