@@ -59,8 +59,10 @@ def prepare(tables: Tables, requests: DataFrame) -> DataFrame:
     users = tables.users.select(
         F.col("id").alias("user_id"), F.col("wallet_balance").alias("_balance"), F.lit(True).alias("_user_found"),
     )
+    asked = reqs.select("flight_id").where(F.col("flight_id").isNotNull()).distinct()
     taken = (
-        tables.bookings.where(F.col("status") == "confirmed").select("flight_id", "seat_number").distinct()
+        tables.bookings.where(F.col("status") == "confirmed").join(asked, "flight_id", "left_semi")
+        .select("flight_id", "seat_number").distinct()
         .withColumn("_pre_taken", F.lit(True))
     )
     cabin = cabin_of("class")
