@@ -179,9 +179,13 @@ def _funds(outcomes: DataFrame) -> DataFrame:
     demand = payers.groupBy("user_id").agg(
         F.sum("fare_cents").alias("_asked"), F.first("balance_cents").alias("_bal")
     )
-    tight = demand.where(F.col("_asked") > F.col("_bal")).select("user_id")
-    return ordered_fold(payers.join(tight, "user_id", "left_semi"), "user_id", ["seq"], _wallet_start,
-                        _wallet_step, "seq long")
+    tight = payers.join(demand.where(F.col("_asked") > F.col("_bal")).select("user_id"), "user_id", "left_semi")
+    # Balances only fall during admission, so a fare above the opening balance is never
+    # covered; such requests are short without entering the fold and never debit.
+    hopeless = tight.where(F.col("fare_cents") > F.col("balance_cents")).select("seq")
+    folded = ordered_fold(tight.where(F.col("fare_cents") <= F.col("balance_cents")), "user_id", ["seq"],
+                          _wallet_start, _wallet_step, "seq long")
+    return hopeless.unionByName(folded)
 
 
 @dataclass(frozen=True)
