@@ -172,3 +172,43 @@ SELECT k.flight_id, k.cabin, k.seats, k.stored_available, coalesce(c.confirmed,
        coalesce(c.double_sold, 0)::BIGINT AS double_sold, coalesce(c.off_map, 0)::BIGINT AS off_map
 FROM k LEFT JOIN c ON c.flight_id = k.flight_id AND c.cabin = k.cabin
 """
+
+
+def flight_load_factor(flights: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per flight and cabin: seats, confirmed bookings and the share of seats sold.
+
+    Counts come from bookings (combined per flight and cabin inside each
+    task before the shuffle), not from the stored counters; the share is
+    null for a cabin without seats.
+    """
+    counts = (
+        bookings.where((F.col("status") == "confirmed") & F.col("flight_id").isNotNull())
+        .groupBy("flight_id", cabin_of().alias("cabin")).agg(F.count(F.lit(1)).alias("confirmed"))
+    )
+    cabins = flights.select(
+        F.col("id").alias("flight_id"),
+        F.explode(F.array(
+            F.struct(F.lit("economy").alias("cabin"), F.col("economy_seats").alias("seats")),
+            F.struct(F.lit("business").alias("cabin"), F.col("business_seats").alias("seats")),
+        )).alias("c"),
+    ).select("flight_id", "c.cabin", "c.seats")
+    confirmed = F.coalesce(F.col("confirmed"), F.lit(0)).cast("long")
+    return cabins.join(counts, ["flight_id", "cabin"], "left").select(
+        "flight_id", "cabin", "seats", confirmed.alias("confirmed"),
+        F.when(F.col("seats") > 0, confirmed / F.col("seats")).alias("load_factor"),
+    )
+
+
+FLIGHT_LOAD_FACTOR_SQL = """
+WITH c AS (
+  SELECT flight_id, CASE WHEN class = 'business' THEN 'business' ELSE 'economy' END AS cabin, count(*) AS n
+  FROM bookings WHERE status = 'confirmed' AND flight_id IS NOT NULL GROUP BY ALL
+),
+k AS (
+  SELECT id AS flight_id, 'economy' AS cabin, economy_seats AS seats FROM flights
+  UNION ALL SELECT id, 'business', business_seats FROM flights
+)
+SELECT k.flight_id, k.cabin, k.seats, coalesce(c.n, 0) AS confirmed,
+       CASE WHEN k.seats > 0 THEN coalesce(c.n, 0) / k.seats END AS load_factor
+FROM k LEFT JOIN c ON c.flight_id = k.flight_id AND c.cabin = k.cabin
+"""

@@ -147,3 +147,7 @@ def run_route_revenue_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def run_wallet_monthly_statement(spark: SparkSession, location: str) -> DataFrame:
     return travelers.wallet_monthly_statement(*_t(spark, location, "wallet_transactions"))
+
+
+def run_flight_load_factor(spark: SparkSession, location: str) -> DataFrame:
+    return seats.flight_load_factor(*_t(spark, location, "flights", "bookings"))

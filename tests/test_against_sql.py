@@ -40,6 +40,7 @@ CASES = {
     "seat_map": (read_only.run_seat_map, seats.SEAT_MAP_SQL),
     "seat_availability": (read_only.run_seat_availability, seats.SEAT_AVAILABILITY_SQL),
     "reconcile_seats": (read_only.run_reconcile_seats, seats.RECONCILE_SEATS_SQL),
+    "flight_load_factor": (read_only.run_flight_load_factor, seats.FLIGHT_LOAD_FACTOR_SQL),
     "boarding_passes": (maintenance.run_boarding_passes, documents.BOARDING_PASSES_SQL),
     "receipts": (maintenance.run_receipts, documents.RECEIPTS_SQL),
     "timetable": (maintenance.run_timetable, documents.TIMETABLE_SQL),
