@@ -49,6 +49,9 @@ class TextEncoder:
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        return [ids for at in range(0, len(texts), 256) for ids in self._encode_some(texts[at : at + 256])]
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
         new = set(filterfalse(self._kept.__contains__, chain.from_iterable(split)))
         if not all(map(_is_regular, new)):  # some text has other white space next to a space
