@@ -15,8 +15,8 @@ import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from aerodesk.llm.spans import digest_spans
 from aerodesk.llm.text import map_rows, texts
 
 Span = tuple[int, int, str]
@@ -125,17 +125,6 @@ def find_secrets(documents: DataFrame, allow: tuple[str, ...] = ALLOWED) -> Data
     return map_rows(texts(documents), make, "doc_id long, spans array<struct<start: long, end: long, kind: string>>")
 
 
-def digest_spans(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
-    """Count the spans of each base kind and write spans as text, kind:start:end joined by commas.
-
-    ``base_sha256`` is the SHA-256 of that text for the base kinds alone.
-    """
-    write = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
-    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts, F.sha2(write(of(base)).cast("binary"), 256).alias("base_sha256"), write(F.col("spans")).alias("spans"))
-
-
 def run_secret_spans(spark: SparkSession, location: str) -> DataFrame:
     """Secrets found in every document, as counts and spans."""
     return digest_spans(find_secrets(spark.read.parquet(f"{location}/documents.parquet")), KINDS[:3])
