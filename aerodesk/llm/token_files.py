@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerodesk.functions.sequence import running_sum
 from aerodesk.llm.text import texts
 from aerodesk.llm.tokens import encoder
-from aerodesk.session import new_folder
+from aerodesk.session import cut_lineage, new_folder
 
 END_ID = 2
 _ORDER = ["doc_id", "text_hash"]
@@ -75,7 +75,7 @@ def token_index(files: DataFrame) -> DataFrame:
             columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(ends).astype(np.int64)), pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_tokens", "ids_crc32"])
 
-    sizes = files.mapInArrow(run, "doc_id long, text_hash long, n_tokens long, ids_crc32 long")
+    sizes = cut_lineage(files.mapInArrow(run, "doc_id long, text_hash long, n_tokens long, ids_crc32 long"))
     summed = running_sum(sizes.withColumn("corpus", F.lit(0)), ["corpus"], _ORDER, "n_tokens", "upto")
     return summed.select("doc_id", (F.col("upto") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import string
+from array import array
+from collections.abc import Iterable
 from functools import cache
 from itertools import chain, filterfalse
 
@@ -10,6 +13,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _KEPT_PIECES = 1 << 20
+_MARKS = string.punctuation
+# Byte-level vocabularies write each byte as a letter: printable Latin-1 as itself, the others from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -31,21 +38,32 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # a text cannot smuggle in control tokens
         self._kept: dict[str, bytes] = {}
-        (self._newline,) = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        self._kept_marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _new_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of each piece with a space before it; one-line pieces are encoded as lines of one text."""
-        lines = [p for p in pieces if "\n" not in p and _is_regular(p)]
-        others = [p for p in pieces if "\n" in p or not _is_regular(p)]
-        found = dict(zip(others, self._ids([" " + p for p in others])))
-        for at in range(0, len(lines), 1000):
-            some = lines[at : at + 1000]
-            (ids,) = self._ids([" " + "\n ".join(some)])
-            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self._newline)
-            found.update((p, ids[a:b]) for p, a, b in zip(some, [0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)]))
+    def _marks(self, marks: str) -> bytes:
+        if len(marks) > 3:
+            return self._ids([marks])[0]
+        if marks not in self._kept_marks:
+            (self._kept_marks[marks],) = self._ids([marks])
+        return self._kept_marks[marks]
+
+    def _new_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Ids of each piece with a space before it."""
+        found, others, merge = {}, [], self._tokenizer.model.tokenize
+        for piece in pieces:
+            word = piece.rstrip(_MARKS)
+            if word.isalpha():  # letters, then marks: the vocabulary's merges apply to each on its own
+                marks = piece[len(word) :]
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = array("I", [t.id for t in merge(_BYTE_LETTERS[32] + word)]).tobytes()
+                found[piece] = ids + self._marks(marks) if marks else ids
+            else:
+                others.append(piece)
+        found.update(zip(others, self._ids([" " + p for p in others])))
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -57,13 +75,14 @@ class TextEncoder:
         if not all(map(_is_regular, new)):  # some text has other white space next to a space
             split = [p if all(map(_is_regular, p)) else _WORD_GAP.split(t) for p, t in zip(split, texts)]
             new = set(filterfalse(self._kept.__contains__, chain.from_iterable(split)))
-        found = self._new_pieces(list(new))
-        room = _KEPT_PIECES - len(self._kept)
-        if room >= len(found):
-            self._kept.update((p, i) for p, i in found.items() if len(p) < 64 and _is_regular(p))
-        new, kept = found.get, self._kept.get
+        kept, before = self._kept, len(self._kept)
+        kept.update(self._new_pieces(new))
         firsts = self._ids([p[0] for p in split])
-        return [f + b"".join([kept(x) or new(x) for x in p[1:]]) for f, p in zip(firsts, split)]
+        ids = [first + b"".join(map(kept.__getitem__, p[1:])) for first, p in zip(firsts, split)]
+        for piece in new:
+            if before > _KEPT_PIECES or len(piece) > 64 or not _is_regular(piece):
+                del kept[piece]
+        return ids
 
 
 @cache
