@@ -208,28 +208,16 @@ FROM r WHERE rn = 1 ORDER BY departure_time, flight_id LIMIT 6
 """
 
 
-def approx_daily_travelers(bookings: DataFrame, small_day: int = 200) -> DataFrame:
+def approx_daily_travelers(bookings: DataFrame) -> DataFrame:
     """Distinct travelers with confirmed bookings per booking day, estimated.
 
-    Each day gets a HyperLogLog estimate at 1% relative standard error,
-    which shuffles one sketch per task and day. Days whose estimate is below
-    ``small_day`` are then counted exactly: only their (day, traveler) pairs
-    are shuffled, deduplicated inside each task first, and their number is
-    bounded by ``small_day`` times the number of such days.
+    Each task sends one sketch per day. A sketch keeps up to 2^14 hashed
+    travelers, so smaller days are exact; beyond, the standard error is
+    below 1%.
     """
-    rows = bookings.where(_confirmed() & F.col("user_id").isNotNull() & F.col("booked_at").isNotNull()).select(
-        F.to_date("booked_at").alias("day"), "user_id"
-    )
-    estimate = rows.groupBy("day").agg(F.approx_count_distinct("user_id", 0.01).alias("estimate"))
-    small = estimate.where(F.col("estimate") < small_day).select("day")
-    exact = (
-        rows.join(small, "day", "left_semi")
-        .distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimate.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("travelers")
-    )
+    rows = bookings.where(_confirmed() & F.col("user_id").isNotNull() & F.col("booked_at").isNotNull())
+    sketches = rows.groupBy(F.to_date("booked_at").alias("day")).agg(F.theta_sketch_agg("user_id", 14).alias("travelers"))
+    return sketches.select("day", F.theta_sketch_estimate("travelers").cast("double").alias("travelers"))
 
 
 def approx_fare_quantiles(bookings: DataFrame, flights: DataFrame, accuracy: int = 10000) -> DataFrame:
