@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from aerodesk.functions import text
 from aerodesk.functions.sequence import running_sum, with_sequence
 from aerodesk.sources import schemas
-from aerodesk.sources.loading import dedupe
+from aerodesk.sources.loading import dedupe, without_card_data
 
 TOPUP_LIMIT = 1_000_000
 TOPUP_DESCRIPTION = "Wallet top-up"
 # Largest balance a decimal(12,2) wallet can hold.
 MAX_BALANCE = "9999999999.99"
-_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NUMBER = r"^\s*([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$"
 
 
 def _order() -> Column:
@@ -114,15 +114,26 @@ def readable_amount(raw: Column) -> tuple[Column, Column, Column, Column]:
 
     A readable amount is an optionally signed decimal number with optional
     exponent and surrounding white space; commas, other digits and words
-    are not. ``value`` is the exact decimal when it fits 38 digits; the
-    double reading only decides the limit for numbers too large for that.
+    are not. Sign, limit and rounding are decided on the typed digits, so
+    any number of them is exact. ``value`` is rounded half up to cents, and
+    null where it is over the limit.
     """
+    part = lambda i: F.regexp_extract(raw, _NUMBER, i)
+    typed = F.concat(part(2), part(3))
+    digits = F.regexp_replace(typed, "^0+", "")
+    far = F.when(part(4).startswith("-"), -(1 << 30)).otherwise(1 << 30)  # an exponent too long for an integer
+    exponent = F.when(part(4) == "", 0).otherwise(F.coalesce(part(4).try_cast("int"), far)).cast("long")
+    # the number is 0.digits times ten to the power of ``point``
+    point = F.length(part(2)) + exponent - (F.length(typed) - F.length(digits))
+    limit_point = len(str(TOPUP_LIMIT))
     readable = F.coalesce(raw.rlike(_NUMBER), F.lit(False))
-    exact = F.trim(raw).try_cast("decimal(38,18)")
-    approx = F.trim(raw).try_cast("double")
-    positive = F.coalesce(exact > 0, approx > 0, F.lit(False))
-    over = F.coalesce(exact > TOPUP_LIMIT, approx > TOPUP_LIMIT, F.lit(True))
-    return readable, positive, over, exact
+    positive = readable & (digits != "") & (part(1) != "-")
+    over = (point > limit_point) | ((point == limit_point) & (F.regexp_replace(digits, "0+$", "") != "1"))
+    kept = F.greatest(F.least(point, F.lit(limit_point)) + 2, F.lit(0)).cast("int")  # digits down to cents
+    cents = F.concat(F.lit("0"), F.rpad(F.substring(digits, F.lit(1), kept), kept, "0")).cast("long")
+    half = (point >= -2) & (F.substring(digits, kept + 1, F.lit(1)) >= "5")
+    value = (cents + half.cast("long")).cast("decimal(12,0)") * F.lit("0.01").cast("decimal(3,2)")
+    return readable, F.coalesce(positive, F.lit(False)), F.coalesce(over, F.lit(False)), F.when(~over, value)
 
 
 def top_up_wallets(users: DataFrame, ledger: DataFrame, topups: DataFrame) -> TopupResult:
@@ -132,7 +143,7 @@ def top_up_wallets(users: DataFrame, ledger: DataFrame, topups: DataFrame) -> To
     balance after each top-up is the opening balance plus a skew-safe
     running sum of the traveler's accepted amounts in request order.
     """
-    reqs = dedupe(topups)
+    reqs = dedupe(without_card_data(topups))
     readable, positive, over, value = readable_amount(F.col("amount"))
     known = users.select(F.col("id").alias("user_id"), F.col("wallet_balance").alias("_opening"))
     checked = reqs.join(known, "user_id", "left")

@@ -37,10 +37,9 @@ from aerodesk.functions.sequence import running_sum, with_sequence
 from aerodesk.operators.seats import cabin_of
 from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
-from aerodesk.sources.loading import dedupe
+from aerodesk.sources.loading import dedupe, without_card_data
 from aerodesk.sources.tables import Tables
 
-MAX_ROUNDS = 100
 METHODS = ["card", "wallet", "cash"]
 PAYMENT_PREFIX = "Flight "
 
@@ -51,7 +50,7 @@ def _cents(c: Column) -> Column:
 
 def prepare(tables: Tables, requests: DataFrame) -> DataFrame:
     """Requests in handling order with everything that does not depend on other requests."""
-    reqs = with_sequence(dedupe(requests), ["requested_at", "request_id"], "seq")
+    reqs = with_sequence(dedupe(without_card_data(requests)), ["requested_at", "request_id"], "seq")
     flights = tables.flights.select(
         F.col("id").alias("flight_id"), "flight_number", "economy_price", "business_price",
         "economy_available", "business_available", F.lit(True).alias("_flight_found"),
@@ -194,11 +193,11 @@ class Admission:
     decided: DataFrame
 
 
-def admit_bookings(tables: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS) -> Admission:
+def admit_bookings(tables: Tables, requests: DataFrame) -> Admission:
     """Verdict, normalised payment method and fare for every booking request."""
     prepared = prepare(tables, requests)
     short = cut_lineage(prepared.where(F.lit(False)).select("seq"))
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the first request that was still open
         winners = cut_lineage(_seat_winners(prepared, short))
         outcomes = _seat_outcomes(prepared, winners)
         fresh = cut_lineage(_funds(outcomes))
@@ -208,8 +207,6 @@ def admit_bookings(tables: Tables, requests: DataFrame, max_rounds: int = MAX_RO
         short = fresh
         if diff == 0:
             break
-    else:
-        raise RuntimeError(f"booking requests did not settle within {max_rounds} rounds")
     lacking = short.withColumn("_short", F.lit(True))
     decided = outcomes.join(lacking, "seq", "left")
     verdict = (
@@ -233,21 +230,26 @@ def admit_bookings(tables: Tables, requests: DataFrame, max_rounds: int = MAX_RO
 # ---------------------------------------------------------------- posting
 
 
-def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame, max_rounds: int = 64) -> DataFrame:
+def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Consecutive ids after the largest booking id, and references derived from them.
 
     ``new_rows`` holds ``request_id`` and ``requested_at``; ids follow
     (requested_at, request_id). A derived reference that already belongs to
     a booking moves to the next value (mod 2^30) until it is free of
-    existing references and of the other new ones.
+    existing references and of the other new ones. References have a fixed
+    length, so there are ``REF_SPACE`` of them; the job fails at the start
+    if they cannot suffice.
     """
     top = bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     numbered = with_sequence(new_rows.crossJoin(top), ["requested_at", "request_id"], "id", start=F.col("_top") + 1)
-    current = cut_lineage(numbered.select("request_id", "id", text.ref_value("id").alias("_v")))
+    current = cut_lineage(numbered.select("request_id", "id", text.ref_value("id").alias("_v"), F.lit(True).alias("_moved")))
     existing = bookings.select(F.col("booking_ref").alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    for _ in range(max_rounds):
+    used = bookings.agg(F.count("booking_ref")).first()[0]
+    if used + current.count() > text.REF_SPACE:
+        raise ValueError(f"{used} bookings leave too few of the {text.REF_SPACE} booking references for the new ones")
+    while True:
         refs = current.withColumn("_ref", text.ref_text("_v"))
-        clash_old = refs.join(existing, "_ref", "left_semi").select("id")
+        clash_old = refs.where("_moved").join(existing, "_ref", "left_semi").select("id")
         rivals = refs.groupBy("_ref").agg(F.min("id").alias("_keeper"))
         clash_new = refs.join(rivals, "_ref").where(F.col("id") != F.col("_keeper")).select("id")
         clashes = clash_old.unionByName(clash_new).distinct().withColumn("_bump", F.lit(1))
@@ -257,9 +259,9 @@ def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame, max_rounds: in
             current.join(clashes, "id", "left").select(
                 "request_id", "id",
                 F.pmod(F.col("_v") + F.coalesce(F.col("_bump"), F.lit(0)), F.lit(text.REF_SPACE)).alias("_v"),
+                F.col("_bump").isNotNull().alias("_moved"),
             )
         )
-    raise RuntimeError("booking references did not settle")
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aerodesk.functions.sequence import running_sum, with_sequence
 from aerodesk.operators.seats import cabin_of
+from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
 from aerodesk.sources.loading import dedupe
 from aerodesk.sources.tables import Tables
@@ -46,35 +47,34 @@ def apply_booking_actions(tables: Tables, actions: DataFrame) -> ActionResult:
     """
     reqs = dedupe(actions).select("request_id", "requested_at", "action", "booking_id")
     bookings = tables.bookings
-    known = bookings.select(
-        F.col("id").alias("booking_id"), F.col("status").alias("_status"),
-        F.col("payment_status").alias("_paid_status"), "payment_method", "amount", "user_id", "flight_id",
-        "class", "booking_ref",
-    )
     per_booking = reqs.where(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(
         F.min(F.when(F.col("action") == "cancel", _order())).alias("_first_cancel"),
         F.min(F.when(F.col("action") == "mark_paid", _order())).alias("_first_paid"),
     )
-    facts = known.join(per_booking, "booking_id", "left")
-    cancels_now = (F.col("_status") == "confirmed") & F.col("_first_cancel").isNotNull()
+    # Only bookings that the log names can change; they are looked up once.
+    named = bookings.select(
+        F.col("id").alias("booking_id"), F.col("status").alias("_status"),
+        F.col("payment_status").alias("_paid_status"), "payment_method", "amount", "user_id", "flight_id",
+        "class", "booking_ref", F.lit(True).alias("_found"),
+    ).join(per_booking, "booking_id")
+    cancels_now = ~F.col("_status").eqNullSafe("cancelled") & F.col("_first_cancel").isNotNull()
     paid_at_cancel = (F.col("_paid_status") == "paid") | (
         F.col("_first_paid").isNotNull() & (F.col("_first_paid") < F.col("_first_cancel"))
     )
     users = tables.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_known"))
-    facts = facts.join(users, "user_id", "left").withColumn("_cancelled_here", cancels_now).withColumn(
+    facts = cut_lineage(named.join(users, "user_id", "left").withColumn("_cancelled_here", cancels_now).withColumn(
         "_refund",
         F.when(
             cancels_now & (F.col("payment_method") == "wallet") & paid_at_cancel & F.col("_user_known").isNotNull(),
             F.col("amount").cast(schemas.MONEY_WALLET),
         ),
-    )
+    ))
 
     checked = reqs.join(facts, "booking_id", "left")
-    found = F.col("_status").isNotNull()
     is_first_cancel = F.col("_cancelled_here") & (F.col("_first_cancel") == _order())
     verdict = (
         F.when(~F.col("action").isin("cancel", "mark_paid"), "unknown_action")
-        .when(~found, "booking_not_found")
+        .when(F.col("_found").isNull(), "booking_not_found")
         .when(F.col("action") == "mark_paid", "accepted")
         .when(is_first_cancel, "accepted")
         .otherwise("already_cancelled")
@@ -87,7 +87,7 @@ def apply_booking_actions(tables: Tables, actions: DataFrame) -> ActionResult:
     refunds = decided.where(F.col("refund").isNotNull()).select(
         "request_id", "requested_at", "user_id", "refund", "booking_ref"
     )
-    ledger, users_after, balances = _credit_refunds(tables, refunds)
+    ledger, users_after = _credit_refunds(tables, refunds)
 
     # Final state of every booking touched.
     final = facts.select(
@@ -120,7 +120,7 @@ def apply_booking_actions(tables: Tables, actions: DataFrame) -> ActionResult:
             for c in flights.columns
         ]
     )
-    verdicts = decided.join(balances, "request_id", "left").select(
+    verdicts = decided.select(
         "request_id", "booking_id", "action", "verdict",
         F.coalesce(F.col("refund"), F.lit(0)).cast(schemas.MONEY_WALLET).alias("refund"),
         F.when(F.col("verdict") != "booking_not_found",
@@ -133,7 +133,7 @@ def apply_booking_actions(tables: Tables, actions: DataFrame) -> ActionResult:
     return ActionResult(verdicts, new_tables)
 
 
-def _credit_refunds(tables: Tables, refunds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _credit_refunds(tables: Tables, refunds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append refund ledger rows in request order and credit the wallets."""
     opening = tables.users.select(F.col("id").alias("user_id"), F.col("wallet_balance").alias("_opening"))
     summed = running_sum(refunds.join(opening, "user_id"), ["user_id"], ["requested_at", "request_id"],
@@ -155,10 +155,7 @@ def _credit_refunds(tables: Tables, refunds: DataFrame) -> tuple[DataFrame, Data
             for c in users.columns
         ]
     )
-    balances = rows.join(numbered.select(F.col("_id").alias("id"), "request_id"), "id").select(
-        "request_id", F.col("balance_after").alias("refund_balance_after")
-    )
-    return tables.wallet_transactions.unionByName(rows), new_users, balances
+    return tables.wallet_transactions.unionByName(rows), new_users
 
 
 def cancel_bookings(tables: Tables, actions: DataFrame) -> ActionResult:
@@ -167,8 +164,17 @@ def cancel_bookings(tables: Tables, actions: DataFrame) -> ActionResult:
 
 
 def mark_paid(tables: Tables, actions: DataFrame) -> ActionResult:
-    """Only the mark-paid rows of the action log."""
-    return apply_booking_actions(tables, actions.where(F.col("action") == "mark_paid"))
+    """Only the mark-paid rows of the action log; they never touch seats or wallets."""
+    reqs = dedupe(actions.where(F.col("action") == "mark_paid")).select("request_id", "action", "booking_id")
+    marked = reqs.select(F.col("booking_id").alias("id")).distinct()
+    known = cut_lineage(tables.bookings.select("id").join(marked, "id")).withColumn("_paid", F.lit("paid"))
+    verdicts = reqs.join(known.withColumnRenamed("id", "booking_id"), "booking_id", "left").select(
+        "request_id", "booking_id", "action",
+        F.when(F.col("_paid").isNull(), "booking_not_found").otherwise("accepted").alias("verdict"),
+        F.lit(0).cast(schemas.MONEY_WALLET).alias("refund"), F.col("_paid").alias("payment_status"),
+    )
+    bookings = tables.bookings.join(known, "id", "left").withColumn("payment_status", F.coalesce("_paid", "payment_status"))
+    return ActionResult(verdicts, tables.replace(bookings=bookings.select(*tables.bookings.columns)))
 
 
 CANCEL_BOOKINGS_SQL = """
@@ -176,9 +182,9 @@ WITH r AS (SELECT DISTINCT request_id, requested_at, action, booking_id FROM boo
 f AS (SELECT booking_id, min((requested_at, request_id)) AS first FROM r WHERE booking_id IS NOT NULL GROUP BY booking_id)
 SELECT r.request_id, r.booking_id,
        CASE WHEN b.id IS NULL THEN 'booking_not_found'
-            WHEN b.status = 'confirmed' AND f.first = (r.requested_at, r.request_id) THEN 'accepted'
+            WHEN b.status IS DISTINCT FROM 'cancelled' AND f.first = (r.requested_at, r.request_id) THEN 'accepted'
             ELSE 'already_cancelled' END AS verdict,
-       CAST(CASE WHEN b.id IS NOT NULL AND b.status = 'confirmed' AND f.first = (r.requested_at, r.request_id)
+       CAST(CASE WHEN b.id IS NOT NULL AND b.status IS DISTINCT FROM 'cancelled' AND f.first = (r.requested_at, r.request_id)
                   AND b.payment_method = 'wallet' AND b.payment_status = 'paid'
                   AND EXISTS (SELECT 1 FROM users u WHERE u.id = b.user_id)
                  THEN b.amount ELSE 0 END AS DECIMAL(12,2)) AS refund
@@ -205,9 +211,9 @@ SELECT r.request_id, r.action,
        CASE WHEN r.action NOT IN ('cancel', 'mark_paid') THEN 'unknown_action'
             WHEN b.id IS NULL THEN 'booking_not_found'
             WHEN r.action = 'mark_paid' THEN 'accepted'
-            WHEN b.status = 'confirmed' AND f.first_cancel = (r.requested_at, r.request_id) THEN 'accepted'
+            WHEN b.status IS DISTINCT FROM 'cancelled' AND f.first_cancel = (r.requested_at, r.request_id) THEN 'accepted'
             ELSE 'already_cancelled' END AS verdict,
-       CAST(CASE WHEN r.action = 'cancel' AND b.id IS NOT NULL AND b.status = 'confirmed'
+       CAST(CASE WHEN r.action = 'cancel' AND b.id IS NOT NULL AND b.status IS DISTINCT FROM 'cancelled'
                   AND f.first_cancel = (r.requested_at, r.request_id) AND b.payment_method = 'wallet'
                   AND (b.payment_status = 'paid' OR f.first_paid < f.first_cancel)
                   AND EXISTS (SELECT 1 FROM users u WHERE u.id = b.user_id)

@@ -40,11 +40,10 @@ from aerodesk.operators.booking_actions import REFUND_PREFIX
 from aerodesk.operators.seats import cabin_of
 from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
-from aerodesk.sources.loading import dedupe
+from aerodesk.sources.loading import dedupe, without_card_data
 from aerodesk.sources.tables import Tables
 
 LOGS = ["booking_actions", "booking_requests", "schedule_requests", "signup_requests", "topup_requests"]
-MAX_ROUNDS = 100
 
 
 @dataclass(frozen=True)
@@ -162,7 +161,7 @@ def _fare_at(requests: DataFrame, fares: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the job
 
 
-def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: int = MAX_ROUNDS) -> LogResult:
+def apply_request_log(tables: Tables, logs: dict[str, DataFrame]) -> LogResult:
     """Apply all five logs in one serial order; one verdict per (log, request_id)."""
     order = cut_lineage(global_order(logs))
 
@@ -207,7 +206,7 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: in
     seeded = _resolve_actions(actions, initial, users_born)
     cancels = cut_lineage(seeded.where(F.col("cancel_ok")).select(
         "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
-    for _ in range(max_rounds):
+    while True:
         seats = cut_lineage(_seat_round(bookings_req, short, cancels, initial, pre_held, life))
         registry = _registry(initial, bookings_req, seats, short, tables)
         resolved = cut_lineage(_resolve_actions(actions, registry, users_born))
@@ -219,8 +218,6 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], max_rounds: in
         short, cancels = fresh_short, fresh_cancels
         if settled:
             break
-    else:
-        raise RuntimeError(f"request log did not settle within {max_rounds} rounds")
     return _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, bookings_req, actions,
                    seats, short, registry, resolved, wallet)
 
@@ -233,7 +230,7 @@ def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> bool:
 
 
 def _topups(raw: DataFrame, order: DataFrame, users_born: DataFrame) -> DataFrame:
-    reqs = _in_order(order, "topup_requests", raw)
+    reqs = _in_order(order, "topup_requests", without_card_data(raw))
     readable, positive, over, value = accounts.readable_amount(F.col("amount"))
     born = users_born.select("user_id", "user_born")
     checked = reqs.join(born, "user_id", "left")
@@ -248,7 +245,7 @@ def _topups(raw: DataFrame, order: DataFrame, users_born: DataFrame) -> DataFram
 
 
 def _booking_requests(raw, order, life, fares, users_born) -> DataFrame:
-    reqs = _in_order(order, "booking_requests", raw)
+    reqs = _in_order(order, "booking_requests", without_card_data(raw))
     cabin = cabin_of("class")
     at = _fare_at(reqs, fares)
     born = users_born.select("user_id", "user_born")
@@ -346,7 +343,7 @@ def _resolve_actions(actions: DataFrame, registry: DataFrame, users_born: DataFr
     first_mark = paid_marks.groupBy("booking_id").agg(F.min("_mark").alias("_first_mark"))
     out = joined.join(firsts, "booking_id", "left").join(first_mark, "booking_id", "left").join(
         users_born.select("user_id", "user_born"), "user_id", "left")
-    cancel_ok = (F.col("action") == "cancel") & F.col("_exists") & (F.col("status") == "confirmed") & (
+    cancel_ok = (F.col("action") == "cancel") & F.col("_exists") & (F.col("status") != "cancelled") & (
         F.col("_first_cancel") == F.col("gseq"))
     paid_then = (F.col("payment_status") == "paid") | (F.col("_first_mark").isNotNull() & (F.col("_first_mark") < F.col("gseq")))
     refund = F.when(
@@ -371,6 +368,10 @@ def _cents(c: Column) -> Column:
     return (c * 100).cast("long")
 
 
+def _money(cents: Column) -> Column:
+    return (cents.cast("decimal(14,0)") * F.lit("0.01").cast("decimal(3,2)")).cast(schemas.MONEY_WALLET)
+
+
 def _wallet_round(reqs, seats, topups, resolved, users_born) -> DataFrame:
     passed = reqs.join(seats.where(~F.col("sold_out") & ~F.col("seat_taken")), "gseq").where(
         F.col("_user_ok") & (F.col("method") == "wallet")
@@ -466,7 +467,7 @@ def _final_tables(tables, sched, signup, topups, decided, registry, resolved, wa
 
 
 def _final_wallets(tables, signup, topups, numbered, resolved, wallet, refs, registry):
-    after = wallet.select("gseq", (F.col("balance_after_cents") / 100).cast(schemas.MONEY_WALLET).alias("balance_after"))
+    after = wallet.select("gseq", _money(F.col("balance_after_cents")).alias("balance_after"))
     top_rows = topups.where(F.col("verdict") == "accepted").join(after, "gseq").select(
         "gseq", "user_id", F.lit("topup").alias("type"), F.col("credit").alias("amount"), "balance_after",
         F.lit(accounts.TOPUP_DESCRIPTION).alias("description"),
@@ -493,7 +494,7 @@ def _final_wallets(tables, signup, topups, numbered, resolved, wallet, refs, reg
         *schemas.WALLET_TRANSACTIONS.fieldNames())
     last = wallet.groupBy("user_id").agg(F.max_by(F.col("balance_after_cents"), F.col("gseq")).alias("_c"))
     users = signup.users.join(last.withColumnRenamed("user_id", "id"), "id", "left").select(*[
-        F.when(F.col("_c").isNotNull(), (F.col("_c") / 100).cast(schemas.MONEY_WALLET)).otherwise(F.col(c)).alias(c)
+        F.when(F.col("_c").isNotNull(), _money(F.col("_c"))).otherwise(F.col(c)).alias(c)
         if c == "wallet_balance" else F.col(c)
         for c in schemas.USERS.fieldNames()
     ])

@@ -33,8 +33,6 @@ from aerodesk.sources import schemas
 from aerodesk.sources.loading import DEFAULT_AIRLINE, dedupe
 from aerodesk.sources.tables import Tables
 
-MAX_ROUNDS = 200
-
 _UPDATED = [
     "flight_number", "origin_code", "destination_code", "departure_time", "arrival_time",
     "economy_price", "business_price", "status",
@@ -83,7 +81,7 @@ def _static_checks(reqs: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def apply_schedule(tables: Tables, requests: DataFrame, max_rounds: int = MAX_ROUNDS) -> ScheduleResult:
+def apply_schedule(tables: Tables, requests: DataFrame) -> ScheduleResult:
     """Apply schedule requests as if one at a time in (requested_at, request_id) order."""
     flights = tables.flights
     reqs = with_sequence(dedupe(requests), ["requested_at", "request_id"], "seq")
@@ -110,7 +108,7 @@ def apply_schedule(tables: Tables, requests: DataFrame, max_rounds: int = MAX_RO
         ).alias("ok"),
     )
     accepted = cut_lineage(accepted)
-    for _ in range(max_rounds):
+    while True:
         decided = _decide(reqs, accepted, origins, top)
         decided = cut_lineage(decided)
         fresh = decided.select("request_id", (F.col("verdict") == "accepted").alias("ok"))
@@ -120,8 +118,6 @@ def apply_schedule(tables: Tables, requests: DataFrame, max_rounds: int = MAX_RO
         accepted = fresh
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"schedule requests did not settle within {max_rounds} rounds")
     return _finish(tables, decided)
 
 

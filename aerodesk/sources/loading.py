@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerodesk.functions import timefmt
+from aerodesk.functions import text, timefmt
 from aerodesk.functions.sequence import with_sequence
 from aerodesk.sources import schemas
 from aerodesk.sources.tables import FORMAT_OPTIONS, Tables
@@ -26,6 +26,16 @@ OPENING_DESCRIPTION = "Welcome bonus — starting wallet balance"
 REQUEST_LOGS = ["booking_requests", "topup_requests", "booking_actions", "schedule_requests", "signup_requests"]
 
 
+def without_card_data(requests: DataFrame) -> DataFrame:
+    """Requests without the card form's fields, and with at most four digits of a typed card number.
+
+    Jobs keep intermediate rows on disk; full card numbers and security
+    codes must not reach it.
+    """
+    last = F.when(~text.blank("card_last4"), text.last_four("card_last4"))
+    return requests.drop("card_name", "card_number", "card_expiry", "card_cvv").withColumn("card_last4", last)
+
+
 def dedupe(requests: DataFrame) -> DataFrame:
     """One row per request id; redelivered copies are identical, so any copy serves."""
     return requests.dropDuplicates(["request_id"])
