@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerodesk.operators import accounts, admission, booking_actions, schedule
+from aerodesk.operators import accounts, admission, booking_actions, request_log, schedule
 from aerodesk.session import new_folder
-from aerodesk.sources.tables import read_requests, read_tables, read_version, write_version
+from aerodesk.sources.tables import read_handled, read_requests, read_tables, read_version, write_version
 
 
 def _commit(spark: SparkSession, label: str, verdicts: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -119,10 +119,23 @@ def run_book_seats(spark: SparkSession, location: str) -> DataFrame:
     })
 
 
-def run_apply_request_log(spark: SparkSession, location: str) -> DataFrame:
-    """Apply all five logs in one serial order and write the five tables as one version."""
-    from aerodesk.operators import request_log
+def apply_pending_requests(spark: SparkSession, state: str, logs: str) -> str:
+    """Apply the requests in folder ``logs`` that the tables in folder ``state`` do not contain yet.
+
+    Writes the five tables and the list of handled requests as one version
+    and returns its folder, which serves as ``state`` of the next run. A
+    request is applied once, however often its log is given.
+    """
+    handled = read_handled(spark, state)
+    pending = {
+        name: read_requests(spark, logs, name).join(handled.where(F.col("log") == name), "request_id", "left_anti")
+        for name in request_log.LOGS
+    }
+    r = request_log.apply_request_log(read_tables(spark, state), pending)
+    folder = new_folder(spark, "request-log")
+    return write_version(spark, folder, {**r.tables.as_dict(), "handled": handled.unionByName(r.verdicts)})
 
-    logs = {name: read_requests(spark, location, name) for name in request_log.LOGS}
-    r = request_log.apply_request_log(read_tables(spark, location), logs)
-    return _commit(spark, "request-log", r.verdicts, r.tables.as_dict())
+
+def run_apply_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Apply all five logs in one serial order; the verdict of every request handled so far."""
+    return read_version(spark, apply_pending_requests(spark, location, location), "handled")

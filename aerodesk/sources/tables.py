@@ -128,6 +128,17 @@ def read_requests(spark: SparkSession, location: str, name: str, fmt: str = "par
     return read_table(spark, location, name, fmt)
 
 
+def read_handled(spark: SparkSession, location: str) -> DataFrame:
+    """(log, request_id, verdict) of every request that the tables in ``location`` already contain.
+
+    Empty for tables that no request log was applied to.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_path(location, "handled", "parquet"))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(path.toString())
+    return spark.createDataFrame([], "log string, request_id long, verdict string")
+
+
 COMPLETE_MARKER = "_VERSION_COMPLETE"
 
 

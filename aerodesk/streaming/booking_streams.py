@@ -25,16 +25,22 @@ from aerodesk.sources.schemas import MONEY_SUM
 ROUTE_LIMIT = 6
 
 
+def table_path(folder: str, table_file: str) -> str:
+    """A pattern for one table, whether it is a single file or a folder of part files.
+
+    A file source refuses the path of a single file but lists what a pattern
+    matches.
+    """
+    return f"{folder.rstrip('/')}/{table_file[:-1]}[{table_file[-1]}]"
+
+
 def booking_stream(spark: SparkSession, folder: str, table_file: str | None = "bookings.parquet") -> DataFrame:
-    """Booking rows arriving as files in ``folder``, read with the declared schema.
+    """Booking rows arriving in ``folder``, read with the declared schema.
 
-    ``table_file`` limits the source to files with that name, so a folder
-    holding several tables can be watched for one of them.
+    ``table_file`` names one table of a folder that holds several; None
+    reads every file of the folder.
     """
-    reader = spark.readStream.schema(schemas.BOOKINGS)
-    if table_file:
-        reader = reader.option("pathGlobFilter", table_file)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schemas.BOOKINGS).parquet(table_path(folder, table_file) if table_file else folder)
 
 
 def _confirmed() -> F.Column:

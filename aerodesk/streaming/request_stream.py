@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from aerodesk.operators import request_log
 from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
+from aerodesk.sources.loading import without_card_data
 from aerodesk.sources.tables import COMPLETE_MARKER, Tables, read_tables, read_version, write_version
+from aerodesk.streaming.booking_streams import table_path
 
 STREAMED_LOGS = ["topup_requests", "booking_actions", "booking_requests"]
 DELTA_SCHEMA = "day date, bookings long, revenue decimal(20,2)"
@@ -37,9 +39,9 @@ def request_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """The three logs in ``folder`` as one stream of (log, request_id, requested_at, body)."""
     parts = []
     for log in STREAMED_LOGS:
-        stream = spark.readStream.schema(schemas.REQUEST_SCHEMAS[log]).option(
-            "pathGlobFilter", f"{log}.parquet"
-        ).parquet(folder)
+        stream = spark.readStream.schema(schemas.REQUEST_SCHEMAS[log]).parquet(table_path(folder, f"{log}.parquet"))
+        if "card_last4" in stream.columns:
+            stream = without_card_data(stream)
         body = F.to_json(F.struct(*[c for c in stream.columns]))
         parts.append(stream.select(F.lit(log).alias("log"), "request_id", "requested_at", body.alias("body")))
     out = parts[0]
