@@ -26,6 +26,20 @@ def _problem(key: Column, column: str, rule: str, severity: str) -> Column:
     )
 
 
+def _row_checks(name: str) -> list[Column]:
+    """The problems that a row of the table shows on its own; null for each rule it keeps."""
+    key = F.col(schemas.PRIMARY_KEYS[name]).cast("string")
+    checks = [F.when(F.col(c).isNull(), _problem(key, c, "not_null", "error")) for c in schemas.NOT_NULL[name]]
+    for c, limit in schemas.MAX_LENGTHS[name].items():
+        checks.append(F.when(F.length(c) > limit, _problem(key, c, "too_long", "error")))
+    for (t, c), values in schemas.DOMAINS.items():
+        if t == name:
+            checks.append(
+                F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), _problem(key, c, "off_domain", "warning"))
+            )
+    return checks
+
+
 def annotate(tables: Tables) -> dict[str, DataFrame]:
     """Each state table with a ``_problems`` array listing the rules its row breaks."""
     frames = tables.as_dict()
@@ -33,16 +47,7 @@ def annotate(tables: Tables) -> dict[str, DataFrame]:
     for name, df in frames.items():
         pk = schemas.PRIMARY_KEYS[name]
         key = F.col(pk).cast("string")
-        checks: list[Column] = []
-        for c in schemas.NOT_NULL[name]:
-            checks.append(F.when(F.col(c).isNull(), _problem(key, c, "not_null", "error")))
-        for c, limit in schemas.MAX_LENGTHS[name].items():
-            checks.append(F.when(F.length(c) > limit, _problem(key, c, "too_long", "error")))
-        for (t, c), values in schemas.DOMAINS.items():
-            if t == name:
-                checks.append(
-                    F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), _problem(key, c, "off_domain", "warning"))
-                )
+        checks = _row_checks(name)
         annotated = df
         for c in [pk] + schemas.UNIQUE_COLUMNS.get(name, []):
             dups = (
@@ -64,9 +69,41 @@ def annotate(tables: Tables) -> dict[str, DataFrame]:
     return out
 
 
+def _listed(parts: list[DataFrame]) -> DataFrame:
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.select(
+        "table_name", F.col("p.key").alias("key"), F.col("p.column_name").alias("column_name"),
+        F.col("p.rule").alias("rule"), F.col("p.severity").alias("severity"),
+    ).distinct()
+
+
 def check_constraints(tables: Tables) -> DataFrame:
-    """One row per distinct (table, key, column, rule) violation, errors and warnings."""
-    return violations_of(annotate(tables))
+    """One row per distinct (table, key, column, rule) violation, errors and warnings.
+
+    Rules on single rows take one scan without a join. Uniqueness and
+    references read only the checked column; the rows behind a missing
+    reference are looked up for the missing values alone, so a value with a
+    large share of all rows is never moved row by row.
+    """
+    frames = tables.as_dict()
+    parts = []
+    for name, df in frames.items():
+        pk = schemas.PRIMARY_KEYS[name]
+        table = F.lit(name).alias("table_name")
+        checks = F.array(*[check.cast(_PROBLEM) for check in _row_checks(name)])
+        parts.append(df.select(table, F.explode(F.filter(checks, lambda p: p.isNotNull())).alias("p")))
+        for c in [pk] + schemas.UNIQUE_COLUMNS.get(name, []):
+            repeated = df.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
+            parts.append(repeated.select(table, _problem(F.col(c), c, "duplicate", "error").cast(_PROBLEM).alias("p")))
+        for (t, c), (target, target_col) in schemas.FOREIGN_KEYS.items():
+            if t == name:
+                known = frames[target].select(F.col(target_col).alias(c))
+                missing = df.select(c).where(F.col(c).isNotNull()).distinct().join(known, c, "left_anti")
+                lost = _problem(F.col(pk).cast("string"), c, "missing_reference", "error").cast(_PROBLEM)
+                parts.append(df.select(pk, c).join(missing, c).select(table, lost.alias("p")))
+    return _listed(parts)
 
 
 def violations_of(annotated: dict[str, DataFrame]) -> DataFrame:
@@ -75,13 +112,7 @@ def violations_of(annotated: dict[str, DataFrame]) -> DataFrame:
         df.select(F.lit(name).alias("table_name"), F.explode("_problems").alias("p"))
         for name, df in annotated.items()
     ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.select(
-        "table_name", F.col("p.key").alias("key"), F.col("p.column_name").alias("column_name"),
-        F.col("p.rule").alias("rule"), F.col("p.severity").alias("severity"),
-    ).distinct()
+    return _listed(parts)
 
 
 def error_row_counts(tables: Tables) -> DataFrame:
