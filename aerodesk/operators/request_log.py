@@ -15,7 +15,8 @@ name them. These are solved as a fixed point, like booking admission:
   cancellations in order, keeping the cabin counters and how many confirmed
   bookings hold each seat label;
 * a per-traveler fold walks top-ups, refunds and the wallet bookings that
-  got a seat, keeping the balance;
+  got a seat, keeping the balance; travelers whose balance covers all they
+  ask for need no fold;
 * joins then number the accepted bookings, resolve every action against the
   bookings that exist at its moment, and work out refunds.
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from aerodesk.functions import text
 from aerodesk.functions.folds import ordered_fold
-from aerodesk.functions.sequence import with_sequence
+from aerodesk.functions.sequence import running_sum, with_sequence
 from aerodesk.operators import accounts, schedule
 from aerodesk.operators.admission import METHODS, PAYMENT_PREFIX, assign_booking_refs
 from aerodesk.operators.booking_actions import REFUND_PREFIX
@@ -144,7 +145,7 @@ def _flight_timeline(tables: Tables, sched: DataFrame) -> tuple[DataFrame, DataF
 
 def _fare_at(requests: DataFrame, fares: DataFrame) -> DataFrame:
     """Each booking request's cabin fares as they stand at its moment (an as-of lookup)."""
-    marks = requests.select("flight_id", "gseq", F.lit(None).cast(schemas.MONEY_FARE).alias("economy_price"),
+    marks = requests.where(F.col("flight_id").isNotNull()).select("flight_id", "gseq", F.lit(None).cast(schemas.MONEY_FARE).alias("economy_price"),
                             F.lit(None).cast(schemas.MONEY_FARE).alias("business_price"),
                             F.lit(None).cast("string").alias("flight_number"), F.lit(1).alias("_q"))
     changes = fares.where(F.col("flight_id").isNotNull()).withColumn("_q", F.lit(0))
@@ -210,14 +211,16 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame]) -> LogResult:
         seats = cut_lineage(_seat_round(bookings_req, short, cancels, initial, pre_held, life))
         registry = _registry(initial, bookings_req, seats, short, tables)
         resolved = cut_lineage(_resolve_actions(actions, registry, users_born))
-        wallet = cut_lineage(_wallet_round(bookings_req, seats, topups, resolved, users_born))
-        fresh_short = cut_lineage(wallet.where(~F.col("funds_ok") & (F.col("kind") == 0)).select("gseq"))
+        events = cut_lineage(_wallet_events(bookings_req, seats, topups, resolved, users_born))
+        contested = cut_lineage(_contested_wallets(events))
+        fresh_short = cut_lineage(contested.where(~F.col("funds_ok") & (F.col("kind") == 0)).select("gseq"))
         fresh_cancels = cut_lineage(resolved.where(F.col("cancel_ok")).select(
             "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
         settled = _same(fresh_short, short, ["gseq"]) and _same(fresh_cancels, cancels, ["gseq", "booking_id"])
         short, cancels = fresh_short, fresh_cancels
         if settled:
             break
+    wallet = cut_lineage(_all_wallets(events, contested))
     return _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, bookings_req, actions,
                    seats, short, registry, resolved, wallet)
 
@@ -372,7 +375,7 @@ def _money(cents: Column) -> Column:
     return (cents.cast("decimal(14,0)") * F.lit("0.01").cast("decimal(3,2)")).cast(schemas.MONEY_WALLET)
 
 
-def _wallet_round(reqs, seats, topups, resolved, users_born) -> DataFrame:
+def _wallet_events(reqs, seats, topups, resolved, users_born) -> DataFrame:
     passed = reqs.join(seats.where(~F.col("sold_out") & ~F.col("seat_taken")), "gseq").where(
         F.col("_user_ok") & (F.col("method") == "wallet")
     ).select("user_id", "gseq", F.lit(0).alias("kind"), _cents(F.col("fare")).alias("cents"),
@@ -384,11 +387,31 @@ def _wallet_round(reqs, seats, topups, resolved, users_born) -> DataFrame:
             "user_id", "gseq", F.lit(1).alias("kind"), _cents(F.col("refund")).alias("cents"),
             F.lit(False).alias("debits"))
     )
-    events = passed.unionByName(credits).join(
+    return passed.unionByName(credits).join(
         users_born.select("user_id", _cents(F.col("opening")).alias("opening")), "user_id")
-    folded = ordered_fold(events, "user_id", ["gseq"], _wallet_start, _wallet_step,
+
+
+def _contested_wallets(events: DataFrame) -> DataFrame:
+    """Outcome of every event of travelers whose opening balance may not cover all they ask for.
+
+    Only these depend on the order of events one by one.
+    """
+    asked = events.groupBy("user_id").agg(
+        F.sum(F.when(F.col("kind") == 0, F.col("cents"))).alias("_asked"), F.first("opening").alias("_opening"))
+    tight = events.join(asked.where(F.col("_asked") > F.col("_opening")).select("user_id"), "user_id", "left_semi")
+    folded = ordered_fold(tight, "user_id", ["gseq"], _wallet_start, _wallet_step,
                           "gseq long, funds_ok boolean, balance_after_cents long")
-    return folded.join(events.select("gseq", "kind", "user_id"), "gseq")
+    return folded.join(tight.select("gseq", "kind", "user_id"), "gseq")
+
+
+def _all_wallets(events: DataFrame, contested: DataFrame) -> DataFrame:
+    """``contested`` and the events of all other travelers, whose balances are plain running sums."""
+    covered = events.join(contested.select("user_id").distinct(), "user_id", "left_anti")
+    change = F.when(F.col("kind") == 1, F.col("cents")).when(F.col("debits"), -F.col("cents")).otherwise(F.lit(0))
+    summed = running_sum(covered, ["user_id"], ["gseq"], change, "_moved")
+    return contested.unionByName(summed.select(
+        "gseq", F.lit(True).alias("funds_ok"), (F.col("opening") + F.col("_moved")).alias("balance_after_cents"),
+        "kind", "user_id"))
 
 
 def _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, reqs, actions, seats, short,
