@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from aerodesk.llm.labelled import clear_labels, fold
+from aerodesk.llm.logistic import fit_logistic
 from aerodesk.session import cut_lineage
 
 SAMPLE_PER_LABEL = 20_000
@@ -58,23 +59,14 @@ def features(text: pd.Series) -> pd.Series:
 
 
 def _learn(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Weights that minimise the logistic loss on better - worse, by Newton's method."""
+    """Weights that minimise the logistic loss on the differences of better and worse documents."""
     rng = np.random.default_rng(0)
     n = PAIRS_PER_DOCUMENT * max(len(better), len(worse))
     first = np.resize(rng.permutation(len(better)), n)
     second = rng.permutation(np.resize(np.arange(len(worse)), n))
     spread = np.vstack([better, worse]).std(0) + 1e-9
     x = (better[first] - worse[second]) / spread
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        slope = x.T @ p / n - penalty * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x / n + penalty * np.eye(len(w))
-        step = np.linalg.solve(bend, slope)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w / spread
+    return fit_logistic(x, np.ones(n), np.full(n, 1 / n), penalty) / spread
 
 
 @dataclass(frozen=True)

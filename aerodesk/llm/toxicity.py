@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodesk.llm.labelled import clear_labels, fold
+from aerodesk.llm.logistic import fit_logistic
 from aerodesk.llm.text import map_rows, plain_words, shingle_hashes, texts, word_hashes
 from aerodesk.session import cut_lineage
 
@@ -123,20 +124,6 @@ def _telling_terms(examples: DataFrame) -> list[str]:
     return [r.word for r in told.orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect()]
 
 
-def _fit_chances(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression of the label on (toxic votes, clean votes), by Newton's method."""
-    x = np.c_[np.ones(len(votes)), votes]
-    w = np.zeros(3)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weights * (labels - p)) - 0.1 * w
-        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
-        w += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
-
-
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted, evidence) for every row of ``documents``.
 
@@ -205,7 +192,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         label, n = np.array([r.label for r in seen]), np.array([r["count"] for r in seen], float)
         for y in (0, 1):  # the sample holds the labels in other shares than the corpus
             n[label == y] *= held.get(y, 0) / max(n[label == y].sum(), 1)
-        chances = _fit_chances(np.array([[r.toxic, r.clean] for r in seen]), label, n * len(seen) / n.sum())
+        votes_for = np.array([[1.0, r.toxic, r.clean] for r in seen])
+        chances = fit_logistic(votes_for, label, n * len(seen) / n.sum(), penalty=0.1)
     score = 1 / (1 + F.exp(-(F.lit(float(chances[0])) + F.col("toxic") * float(chances[1]) + F.col("clean") * float(chances[2]))))
     held_out = F.coalesce(fold(_FOLDS) == _HELD_OUT, F.lit(False))
     return votes.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "evidence")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
-from conftest import prose, table  # tests/llm
+from corpora import prose, table
 
 from aerodesk.llm import decontamination, simhash
 from aerodesk.llm.components import connected_components

@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
-from conftest import prose, table
+from corpora import prose, table
 
 from aerodesk.llm import quality, rules, toxicity
 
