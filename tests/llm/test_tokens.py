@@ -75,6 +75,7 @@ def test_packed_documents_hold_every_id_once(spark, odd, odd_rows, empty, vocabu
 def test_placement_keeps_the_sum_of_squares_smallest():
     rng = random.Random(4)
     packer = SequencePacker(16)
+    total, full = 0, []
     for _ in range(500):
         n = rng.randint(1, 15)
         counts = packer._counts.copy()
@@ -85,5 +86,7 @@ def test_placement_keeps_the_sum_of_squares_smallest():
             after[level + n] += level + n < 16
             sums[level] = int((after[1:16] ** 2).sum())
         assert sums[packer._level(n)] == min(sums.values())
-        list(packer.add(1, bytes(4 * n)))
-    assert packer._n_open < 40
+        full += packer.add(1, bytes(4 * n))
+        total += n
+    full += packer.close()
+    assert len({row[4] for row in full}) == -(-total // 16)  # no sequence but the last is short
