@@ -1,20 +1,24 @@
 """Toxicity scores from the nearest labelled examples.
 
 Examples and documents are compared by the exact cosine of TF-IDF vectors
-over the terms that tell the two labels apart: whole words, and the first
-letters of words, which catch inflected and compound forms. The examples lie in an
-inverted index cut into blocks; the largest weight of each term in each
-block bounds what any of its examples can reach, so a search skips every
-block that cannot hold a nearer neighbour and still finds the nearest ones.
-Their votes count by similarity, and a logistic fit turns votes into
-chances.
+over all words. Terms that tell the two labels apart, which are whole words
+or the first letters of words (these catch inflected and compound forms),
+count once more with a higher weight. The examples lie in an inverted index
+cut into blocks; the largest weight of each frequent term in each block
+bounds what any of its examples can reach, so a search skips every block
+that cannot hold a nearer neighbour and still finds the nearest ones. Their
+votes count by squared similarity, and a logistic fit turns votes into chances.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,8 @@ MAX_TERMS = 4096
 NEIGHBOURS = 15
 _FOLDS, _HELD_OUT = 5, 0
 _BLOCK = 64
+_FREQUENT = 256  # terms kept as columns of a matrix; all others as postings
+_TELLING_WEIGHT = 10.0
 _MIN_EVIDENCE = 18.0  # of the G statistic; chance alone reaches it for one term in 45,000
 _MIN_RATIO = 10.0
 _STEM_LETTERS = (4, 5)
@@ -42,55 +48,131 @@ def _stem(word: str, letters: int) -> str:
 
 
 class ExampleIndex:
-    """Unit vectors of labelled examples as postings by term and block, with each block's largest weights."""
+    """Unit vectors of labelled examples in blocks.
+
+    Frequent terms are columns of a matrix, with each block's largest
+    weights; all other terms are postings, short enough to add up for every
+    example.
+    """
 
     def __init__(self, doc_ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1])].tolist(), doc_ids[i]))
+        held_by = np.bincount(np.concatenate([t for t, _ in vectors] or [np.empty(0, np.int64)]), minlength=n_terms)
+        main = [t[np.argsort(-w * held_by[t], kind="stable")[:8]].tolist() for t, w in vectors]
+        order = sorted(range(len(vectors)), key=lambda i: (main[i], doc_ids[i]))  # alike examples share blocks
         self.doc_ids = np.array([doc_ids[i] for i in order], np.int64)
         self.labels = np.array([labels[i] for i in order], np.int8)
-        blocks = -(-len(order) // _BLOCK)
-        row = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        row = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
         term = np.concatenate([vectors[i][0] for i in order] or [np.empty(0, np.int64)])
-        weight = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)])
-        by_term = np.lexsort((row, term))
+        weight = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)]).astype(np.float32)
+        frequent = np.argsort(-held_by, kind="stable")[:_FREQUENT]
+        self._column = np.full(n_terms, -1, np.int16)
+        self._column[frequent] = np.arange(len(frequent))
+        column = self._column[term]
+        self._matrix = np.zeros((-(-len(order) // _BLOCK), _BLOCK, len(frequent)), np.float32)
+        self._matrix[row[column >= 0] // _BLOCK, row[column >= 0] % _BLOCK, column[column >= 0]] = weight[column >= 0]
+        self._most = self._matrix.max(1)
+        row, term, weight = row[column < 0], term[column < 0], weight[column < 0]
+        by_term = np.argsort(term, kind="stable")
         self._row, self._weight = row[by_term], weight[by_term]
-        slot = term[by_term] * blocks + self._row // _BLOCK
-        self._from = np.searchsorted(slot, np.arange(n_terms * blocks + 1)).reshape(-1)
-        self._blocks = blocks
-        self._most = np.zeros(n_terms * blocks)
-        np.maximum.at(self._most, slot, self._weight)
-        self._most = self._most.reshape(n_terms, blocks)
+        self._from = np.r_[0, np.cumsum(np.bincount(term, minlength=n_terms))]
+        self._row_of = {d: i for i, d in enumerate(self.doc_ids.tolist())}
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(rows, cosines) of the ``k`` examples nearest to a unit vector, leaving out ``without`` and those at 0."""
-        bound = weights @ self._most[terms]
         rows, found = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(found) == k and bound[block] <= found[-1]):
-                break
-            first = block * _BLOCK
-            scores = np.zeros(min(_BLOCK, len(self.doc_ids) - first))
-            for term, weight in zip(terms, weights):
-                at = term * self._blocks + block
-                some = slice(self._from[at], self._from[at + 1])
-                scores[self._row[some] - first] += weight * self._weight[some]
-            if without is not None:
-                scores[self.doc_ids[first : first + _BLOCK] == without] = 0
-            near = np.flatnonzero(scores > 0)
-            rows, found = np.r_[rows, first + near], np.r_[found, scores[near]]
-            best = np.argsort(-found, kind="stable")[:k]
-            rows, found = rows[best], found[best]
-        return rows, found
-
-
-def _unit(terms: list[int], counts: list[int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms = np.array(terms, np.int64)
-    weights = (1 + np.log(np.array(counts, float))) * idf[terms]
-    return terms, weights / np.sqrt((weights**2).sum())
+        if not len(self.doc_ids) or not len(terms):
+            return rows, found
+        column = self._column[terms]
+        frequent = np.zeros(self._most.shape[1], np.float32)
+        frequent[column[column >= 0]] = weights[column >= 0]
+        rare, weights = terms[column < 0], weights[column < 0]
+        first, n = self._from[rare], self._from[rare + 1] - self._from[rare]
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        scores = np.bincount(self._row[at], self._weight[at] * np.repeat(weights, n), minlength=self._most.shape[0] * _BLOCK).astype(float)
+        if without in self._row_of:
+            scores[self._row_of[without]] = -np.inf
+        scores = scores.reshape(-1, _BLOCK)
+        bound = (scores.max(1) + self._most @ frequent) * (1 + 1e-5)  # single precision may round it down
+        exact = np.full(scores.shape, -np.inf)
+        best = np.argsort(-bound, kind="stable")[:4]
+        exact[best] = scores[best] + self._matrix[best] @ frequent
+        least = max(np.partition(exact, -k, axis=None)[-k], 0.0) if exact.size >= k else 0.0
+        left = np.flatnonzero((bound >= least) & (bound > 0))
+        if len(left) > len(bound) // 4:  # one product over all is faster than many small ones
+            exact = scores + (self._matrix.reshape(-1, len(frequent)) @ frequent).reshape(scores.shape)
+        else:
+            exact[left] = scores[left] + self._matrix[left] @ frequent
+        exact = exact.ravel()
+        rows = np.flatnonzero((exact >= least) & (exact > 0))
+        rows = rows[np.argsort(-exact[rows], kind="stable")[:k]]
+        return rows, exact[rows]
+
+
+def _counter(telling: list[str]) -> Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A function of a text: hashes and counts of its words, places and counts of its ``telling`` terms."""
+    place = {t: i for i, t in enumerate(telling)}
+    stems = [(n, {t[:n]: i for t, i in place.items() if len(t) == n + 1 and t[-1] == "*"}) for n in _STEM_LETTERS]
+
+    def count(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        words = Counter(_words(text))
+        hits: Counter[int] = Counter({place[w]: words[w] for w in words.keys() & place.keys()})
+        for n, stem in stems:
+            for w in words if stem else ():
+                if (i := stem.get(w[:n])) is not None:
+                    hits[i] += words[w]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        counts = np.fromiter(words.values(), np.int64, len(words))
+        return hashes, counts, np.fromiter(hits, np.int64, len(hits)), np.fromiter(hits.values(), np.int64, len(hits))
+
+    return count
+
+
+def _terms(counted: tuple[np.ndarray, ...], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(terms, counts, counts of words outside ``vocabulary``); telling terms follow the vocabulary's."""
+    hashes, counts, telling, hits = counted
+    at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
+    known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
+    return np.r_[at[known], telling + len(vocabulary)], np.r_[counts[known], hits], counts[~known]
+
+
+def _unit(terms: np.ndarray, counts: np.ndarray, others: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vector of a text. ``others`` are counts of words that no example holds; the last of ``idf`` is theirs."""
+    weights = (1 + np.log(counts)) * idf[terms]
+    return terms, weights / np.sqrt((weights**2).sum() + (((1 + np.log(others)) * idf[-1]) ** 2).sum())
+
+
+def _pack(terms: np.ndarray, counts: np.ndarray, others: np.ndarray) -> bytes:
+    return zlib.compress(np.r_[len(terms), terms, counts, others].astype(np.int32).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(zlib.decompress(packed), np.int32)
+    n = numbers[0]
+    return numbers[1 : n + 1], numbers[n + 1 : 2 * n + 1], numbers[2 * n + 1 :]
+
+
+def _document_counts(counted: DataFrame, n_terms: int) -> np.ndarray:
+    """In how many documents each term occurs, and last the number of documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_by = np.zeros(n_terms + 1, np.int64)
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                held_by[_unpack(packed)[0]] += 1
+            held_by[-1] += batch.num_rows
+        some = np.flatnonzero(held_by)
+        for first in range(0, len(some), 10_000):
+            part = some[first : first + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(held_by[part])], ["term", "n"])
+
+    counts = counted.select("packed").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(n_terms + 1, np.int64)
+    out[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return out
 
 
 def _examples(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """(doc_id, label, words) of the labelled sample, one for each group of copies."""
+    """(doc_id, label, text, words) of the labelled sample, one for each group of copies."""
     sample = None
     for label in (0, 1):
         some = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL)
@@ -101,11 +183,11 @@ def _examples(documents: DataFrame, known: DataFrame) -> DataFrame:
         runs = shingle_hashes(hashes, min(5, max(len(hashes), 1)))
         copy = int(runs.min().view(np.int64)) if len(runs) else 0
         words = set(_words(text))
-        return doc_id, label, copy, [*words, *{_stem(w, n) for n in _STEM_LETTERS for w in words if len(w) > n}]
+        return doc_id, label, text, copy, [*words, *{_stem(w, n) for n in _STEM_LETTERS for w in words if len(w) > n}]
 
     read = texts(documents).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")
-    found = map_rows(read, lambda: describe, "doc_id long, label int, copy long, words array<string>")
-    return found.groupBy("copy").agg(F.min_by(F.struct("doc_id", "label", "words"), "doc_id").alias("e")).select("e.*")
+    found = map_rows(read, lambda: describe, "doc_id long, label int, text string, copy long, words array<string>")
+    return found.groupBy("copy").agg(F.min_by(F.struct("doc_id", "label", "text", "words"), "doc_id").alias("e")).select("e.*")
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
@@ -130,60 +212,59 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Learns from labels (doc_id, toxic) outside the held-out fold. The
     examples are at most ``EXAMPLES_PER_LABEL`` documents of each label,
     those with the lowest hash of their doc_id, one for each group of
-    copies; document frequencies come from all documents. ``evidence`` lists
-    the nearest examples with their label and cosine; a document is never
-    its own evidence. Texts without a telling term, empty and null ones
-    included, have no neighbours and score the share of toxic texts among
-    such examples. Without labels, every text scores 0.
+    copies; document frequencies come from all documents. Words that no
+    example holds count towards a text's length as words of one document.
+    ``evidence`` lists the nearest examples with their label and cosine; a
+    document is never its own evidence. Texts that share no word with any
+    example, empty and null ones included, have no neighbours. Without
+    labels, every text scores 0.
     """
     known = cut_lineage(clear_labels(labels, "toxic").where(fold(_FOLDS) != _HELD_OUT))
     examples = cut_lineage(_examples(documents, known))
-    terms = _telling_terms(examples)
-
-    def make():
-        place = {t: i + 1 for i, t in enumerate(terms)}
-        stems = [(n, {t[:n]: i for t, i in place.items() if len(t) == n + 1 and t[-1] == "*"}.get) for n in _STEM_LETTERS]
-
-        def count(doc_id, text):
-            words = _words(text)
-            found = Counter(filter(None, map(place.get, words)))
-            for n, stem in stems:
-                found.update(filter(None, [stem(w[:n]) for w in words]))
-            hits = sorted(found.items())
-            return doc_id, [t - 1 for t, _ in hits], [n for _, n in hits]
-
-        return count
-
-    vectors = cut_lineage(map_rows(texts(documents), make, "doc_id long, terms array<int>, counts array<int>"))
-    telling = vectors.where(F.size("terms") > 0)
-    n_docs = vectors.count()
-    idf = np.ones(len(terms))
-    for r in telling.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[r.term] += np.log((1 + n_docs) / (1 + r["count"]))
-
-    rows = telling.join(examples.select("doc_id", "label"), "doc_id").dropDuplicates(["doc_id"]).collect()
-    index = ExampleIndex([r.doc_id for r in rows], [r.label for r in rows], [_unit(r.terms, r.counts, idf) for r in rows], len(terms))
-    shared = documents.sparkSession.sparkContext.broadcast((index, idf))
+    telling = _telling_terms(examples)
+
+    def make_counts():
+        counter = _counter(telling)
+        return lambda doc_id, label, text: (doc_id, label, *(part.view(np.int64) for part in counter(text)))
+
+    schema = "doc_id long, label int, words array<long>, counts array<long>, telling array<long>, hits array<long>"
+    found = map_rows(examples.select("doc_id", "label", "text"), make_counts, schema).dropDuplicates(["doc_id"]).toArrow()
+    parts = [[row.values.to_numpy() for row in found[c]] for c in ("words", "counts", "telling", "hits")]
+    parts[0] = [words.view(np.uint64) for words in parts[0]]
+    vocabulary = np.unique(np.concatenate(parts[0] or [np.empty(0, np.uint64)]))
+    n_terms = len(vocabulary) + len(telling)
+    context = documents.sparkSession.sparkContext
+    shared_terms = context.broadcast((telling, vocabulary))
+
+    def make_packed():
+        telling, vocabulary = shared_terms.value
+        counter = _counter(telling)
+        return lambda doc_id, text: (doc_id, _pack(*_terms(counter(text), vocabulary)))
+
+    counted = cut_lineage(map_rows(texts(documents), make_packed, "doc_id long, packed binary"))
+    held_by = _document_counts(counted, n_terms)
+    idf = 1 + np.log((1 + held_by[-1]) / (1 + np.r_[held_by[:-1], 1]))
+    idf[len(vocabulary) : -1] *= _TELLING_WEIGHT
+    vectors = [_unit(*_terms(counted, vocabulary), idf) for counted in zip(*parts)]
+    index = ExampleIndex(found["doc_id"].to_pylist(), found["label"].to_pylist(), vectors, n_terms)
+    shared = context.broadcast((index, idf))
 
     def search():
         index, idf = shared.value
 
-        def vote(doc_id, terms, counts):
-            near, cosine = index.nearest(*_unit(terms, counts, idf), NEIGHBOURS, doc_id)
-            toxic = index.labels[near] == 1
+        def vote(doc_id, packed):
+            near, cosine = index.nearest(*_unit(*_unpack(packed), idf), NEIGHBOURS, doc_id)
+            toxic, total = index.labels[near] == 1, (cosine**2).sum() or 1.0
             evidence = list(zip(index.doc_ids[near].tolist(), index.labels[near].tolist(), cosine.tolist()))
             return (
-                doc_id, float(cosine[toxic].sum()) / NEIGHBOURS, float(cosine[~toxic].sum()) / NEIGHBOURS,
+                doc_id, float((cosine[toxic] ** 2).sum() / total), float((cosine[~toxic] ** 2).sum() / total),
                 [{"doc_id": d, "label": y, "cosine": c} for d, y, c in evidence],
             )
 
         return vote
 
     schema = "doc_id long, toxic double, clean double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
-    none = vectors.where(F.size("terms") == 0).select(
-        "doc_id", F.lit(0.0).alias("toxic"), F.lit(0.0).alias("clean"), F.array().cast(schema.split("evidence ")[1]).alias("evidence")
-    )
-    votes = cut_lineage(map_rows(telling, search, schema).union(none))
+    votes = cut_lineage(map_rows(counted, search, schema))
 
     seen = votes.join(examples.select("doc_id", "label"), "doc_id").groupBy("toxic", "clean", "label").count().collect()
     chances = np.array([-30.0, 0.0, 0.0])

@@ -49,6 +49,17 @@ def test_toxicity_on_held_out_rows(corpus):
     assert all(e.doc_id != d for d, r in got.items() for e in r.evidence)
 
 
+def test_copies_of_examples_without_telling_words_have_evidence(spark):
+    """Made-up texts: no word occurs often enough to tell the labels apart, yet one text repeats a toxic example."""
+    rows = [(i, prose(5000 + i, 40)) for i in range(60)]
+    learnt = [d for d, _ in rows if zlib.crc32(str(d).encode()) % 5]
+    toxic = learnt[3]
+    labels = spark.createDataFrame([(d, 1, int(d in learnt[3:6])) for d in learnt], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(table(spark, [*rows, (900, dict(rows)[toxic])]), labels).collect()}
+    nearest = got[900].evidence[0]
+    assert (nearest.doc_id, nearest.label) == (toxic, 1) and abs(nearest.cosine - 1) < 1e-5
+
+
 def test_rules_keep_good_documents(corpus):
     documents, labels, truth = corpus
     got = {r.doc_id: r for r in rules.apply_rules(documents, labels).collect()}
