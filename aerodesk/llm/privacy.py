@@ -4,8 +4,8 @@ Patterns propose spans. Three labelers vote on each: the strict format of its
 kind, gazetteers of known endings and prefixes, and the words before it.
 Expectation-maximisation estimates how reliable each labeler is from how
 they agree, without any labelled text. Its verdicts train a classifier on
-the look of a span, which decides on the kinds that patterns alone cannot
-settle.
+the votes and the look of each span, which decides on the kinds that patterns
+alone cannot settle.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ _PERSONAL_WORDS = r"(?i)mail|contact|phone|mobile|\btel|\bcall|\bfax|card|visa|i
 _OTHER_WORDS = r"(?i)version|isbn|issn|order|invoice|serial|figure|chapter|section|part no|item|score"
 _VOTES = ("format", "known", "context")
 _LOOKS = ("kind", "length", "before", "after")
+_TRAITS = (*_VOTES, *_LOOKS)
 _HIT = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -162,29 +163,29 @@ def _agreed_chances(votes: np.ndarray, kinds: np.ndarray, n: np.ndarray) -> np.n
     return chance
 
 
-def learn_looks(proposed: DataFrame) -> list[str]:
-    """The looks (kind, length, sides) of spans that the trained classifier takes for personal data.
+def learn_traits(proposed: DataFrame) -> list[str]:
+    """The traits (votes, kind, length, sides) of spans that the trained classifier takes for personal data.
 
-    Reads the spans of all rows, as counts for each combination of votes and
-    looks. There are at most a few thousand combinations, whatever the size
-    of the corpus.
+    Reads the spans of all rows, as counts for each combination of traits.
+    There are at most a few thousand combinations, whatever the size of the
+    corpus.
     """
     spans = proposed.select(F.explode("spans").alias("span")).select("span.*")
-    rows = spans.groupBy(*_VOTES, *_LOOKS).count().orderBy(*_VOTES, *_LOOKS).collect()
+    rows = spans.groupBy(*_TRAITS).count().orderBy(*_TRAITS).collect()
     if not rows:
         return []
     n = np.array([r["count"] for r in rows], float)
     chance = _agreed_chances(np.array([[r[v] for v in _VOTES] for r in rows]), np.array([r.kind for r in rows]), n)
-    names = sorted({(look, r[look]) for r in rows for look in _LOOKS})
-    x = np.array([[1.0, *(r[look] == value for look, value in names)] for r in rows])
+    names = sorted({(trait, r[trait]) for r in rows for trait in _TRAITS})
+    x = np.array([[1.0, *(r[trait] == value for trait, value in names)] for r in rows])
     accepted = x @ fit_logistic(x, chance, n, penalty=1.0) > 0
-    return sorted({" ".join(r[look] for look in _LOOKS) for r, yes in zip(rows, accepted) if yes})
+    return sorted({" ".join(str(r[trait]) for trait in _TRAITS) for r, yes in zip(rows, accepted) if yes})
 
 
-def _settled(looks: list[str]) -> Column:
-    """The spans that stay: all of the base kinds, and others whose look is among ``looks``."""
-    look = lambda s: F.concat_ws(" ", *[s[name] for name in _LOOKS])
-    return F.filter("spans", lambda s: s["kind"].isin(*BASE) | look(s).isin(*looks))
+def _settled(traits: list[str]) -> Column:
+    """The spans that stay: all of the base kinds, and others whose traits are among ``traits``."""
+    of = lambda s: F.concat_ws(" ", *[s[name].cast("string") for name in _TRAITS])
+    return F.filter("spans", lambda s: s["kind"].isin(*BASE) | of(s).isin(*traits))
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     if the classifier accepts them.
     """
     proposed = cut_lineage(_propose(documents.select("doc_id", "text")).select("row.doc_id", "spans"))
-    return proposed.select("doc_id", _settled(learn_looks(proposed)).alias("spans"))
+    return proposed.select("doc_id", _settled(learn_traits(proposed)).alias("spans"))
 
 
 def redact_private_data(documents: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def redact_private_data(documents: DataFrame) -> DataFrame:
     All rows stay. Overlapping spans become one, named for the first.
     """
     proposed = _propose(documents)
-    settled = proposed.select("row", _settled(learn_looks(proposed)).alias("spans"))
+    settled = proposed.select("row", _settled(learn_traits(proposed)).alias("spans"))
     text = F.col("row.text")
 
     def step(done: Column, span: Column) -> Column:
