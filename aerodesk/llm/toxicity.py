@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from aerodesk.llm.labelled import clear_labels, fold
 from aerodesk.llm.logistic import fit_logistic
-from aerodesk.llm.text import map_rows, plain_words, shingle_hashes, texts, word_hashes
+from aerodesk.llm.text import map_rows, plain_words, texts
 from aerodesk.session import cut_lineage
 
 EXAMPLES_PER_LABEL = 10_000
@@ -172,22 +172,20 @@ def _document_counts(counted: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _examples(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """(doc_id, label, text, words) of the labelled sample, one for each group of copies."""
+    """(doc_id, label, text, words) of the labelled sample, one for each group of equal texts."""
     sample = None
     for label in (0, 1):
         some = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL)
         sample = some if sample is None else sample.union(some)
 
     def describe(doc_id, text, label):
-        hashes = word_hashes(plain_words(text))
-        runs = shingle_hashes(hashes, min(5, max(len(hashes), 1)))
-        copy = int(runs.min().view(np.int64)) if len(runs) else 0
+        copy = xxhash.xxh3_128_hexdigest(b" ".join(plain_words(text)))
         words = set(_words(text))
         return doc_id, label, text, copy, [*words, *{_stem(w, n) for n in _STEM_LETTERS for w in words if len(w) > n}]
 
     read = texts(documents).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")
-    found = map_rows(read, lambda: describe, "doc_id long, label int, text string, copy long, words array<string>")
-    return found.groupBy("copy").agg(F.min_by(F.struct("doc_id", "label", "text", "words"), "doc_id").alias("e")).select("e.*")
+    found = map_rows(read, lambda: describe, "doc_id long, label int, text string, copy string, words array<string>")
+    return found.groupBy("copy", "label").agg(F.min_by(F.struct("doc_id", "text", "words"), "doc_id").alias("e")).select("label", "e.*")
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
@@ -212,7 +210,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Learns from labels (doc_id, toxic) outside the held-out fold. The
     examples are at most ``EXAMPLES_PER_LABEL`` documents of each label,
     those with the lowest hash of their doc_id, one for each group of
-    copies; document frequencies come from all documents. Words that no
+    texts with the same words and label; document frequencies come from all documents. Words that no
     example holds count towards a text's length as words of one document.
     ``evidence`` lists the nearest examples with their label and cosine; a
     document is never its own evidence. Texts that share no word with any

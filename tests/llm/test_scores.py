@@ -60,6 +60,13 @@ def test_copies_of_examples_without_telling_words_have_evidence(spark):
     assert (nearest.doc_id, nearest.label) == (toxic, 1) and abs(nearest.cosine - 1) < 1e-5
 
 
+def test_examples_that_share_a_passage_all_stay(spark):
+    passage = prose(77, 200)
+    rows = [(i, f"{prose(7000 + i, 10)} {passage}") for i in range(20)] + [(20, f"{prose(7000, 10)} {passage}")]
+    known = spark.createDataFrame([(i, i % 2) for i in range(21)], "doc_id long, label int")
+    assert {r.doc_id for r in toxicity._examples(table(spark, rows), known).collect()} == set(range(20))
+
+
 def test_rules_keep_good_documents(corpus):
     documents, labels, truth = corpus
     got = {r.doc_id: r for r in rules.apply_rules(documents, labels).collect()}
