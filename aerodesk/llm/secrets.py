@@ -4,7 +4,7 @@ Known shapes (assigned passwords, access keys, hexadecimal keys) are found
 by pattern. Other keys look random: a window slides over every long run of
 key characters, and its Shannon entropy is kept up to date as one character
 enters and one leaves. Windows too varied for words or numbers make a span,
-unless an allow-list knows the string as harmless.
+unless an allow-list knows the string, or its part of a path, as harmless.
 """
 
 from __future__ import annotations
@@ -31,12 +31,14 @@ _LONG_HEX = re.compile("[0-9a-f]{16}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 24
+SHORTEST = WINDOW
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24}[A-Za-z0-9+/_=-]*")
+_PART = re.compile(r"[^/=]{24}[^/=]*")
 # Least entropy in bits of a window, by its characters: hexadecimal, letters and digits of one case, of both cases.
 _LIMITS = {"hex": 3.2, "one_case": 3.8, "mixed": 3.9}
 # Long strings that are no secrets: placeholders, identifiers in UUID form, paths and hyphenated names.
 ALLOWED = (
-    r".*(example|sample|placeholder|changeme|xxxx|your[-_]?(key|token|secret)).*",
+    r"[^/=]*(example|sample|placeholder|changeme|xxxx|your[-_]?(key|token|secret))[^/=]*=*",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"/?([A-Za-z_-]+/)+[A-Za-z_-]*",
     r"([A-Za-z]+|[0-9]+)([-_=]+([A-Za-z]+|[0-9]+))*[-_=]*",
@@ -98,14 +100,26 @@ def _place(span: Span) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
 
+def _without(start: int, end: int, holes: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of start to end outside ``holes``, if long enough for a key."""
+    for s, e in [*sorted(holes), (end, end)]:
+        if min(s, end) - start >= SHORTEST:
+            yield start, min(s, end)
+        start = max(start, e)
+
+
 def secret_spans(text: str, allowed: re.Pattern) -> list[Span]:
     """All spans of one text: the known shapes, and varied strings outside them that ``allowed`` does not match."""
-    found = base_spans(text)
-    covered = list(found)
+    known = base_spans(text)
+    found = list(known)
     for m in _CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, e, _ in covered):
-            continue
-        found += [(m.start() + s, m.start() + e, "entropy") for s, e in varied_spans(m[0])]
+        for start, end in _without(*m.span(), [(s, e) for s, e, _ in known if s < m.end() and m.start() < e]):
+            if allowed.fullmatch(text, start, end):
+                continue
+            harmless = [p.span() for p in _PART.finditer(text, start, end) if allowed.fullmatch(p[0])]
+            for first, last in _without(start, end, harmless):
+                spans = ((first + s, first + e) for s, e in varied_spans(text[first:last]))
+                found += [(s, e, "entropy") for s, e in spans if not allowed.fullmatch(text, s, e)]
     return sorted(found, key=_place)
 
 
