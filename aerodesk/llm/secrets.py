@@ -31,11 +31,16 @@ _LONG_HEX = re.compile("[0-9a-f]{16}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 24
-SHORTEST = WINDOW
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24}[A-Za-z0-9+/_=-]*")
-_PART = re.compile(r"[^/=]{24}[^/=]*")
-# Least entropy in bits of a window, by its characters: hexadecimal, letters and digits of one case, of both cases.
-_LIMITS = {"hex": 3.2, "one_case": 3.8, "mixed": 3.9}
+SHORTEST = 16
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16}[A-Za-z0-9+/_=-]*")
+_PART = re.compile(r"[^/=]{16}[^/=]*")
+# Least entropy in bits of a window, by its characters (hexadecimal, letters and digits of one case, of both cases)
+# and its length from 16 to 24. Below 24, about nineteen of twenty random strings reach it.
+_LIMITS = {
+    "hex": (2.85, 2.91, 2.97, 3.01, 3.04, 3.08, 3.12, 3.15, 3.2),
+    "one_case": (3.33, 3.34, 3.42, 3.47, 3.55, 3.59, 3.66, 3.68, 3.8),
+    "mixed": (3.5, 3.57, 3.64, 3.72, 3.78, 3.82, 3.88, 3.89, 3.9),
+}
 # Long strings that are no secrets: placeholders, identifiers in UUID form, paths and hyphenated names.
 ALLOWED = (
     r"[^/=]*(example|sample|placeholder|changeme|xxxx|your[-_]?(key|token|secret))[^/=]*=*",
@@ -52,27 +57,35 @@ def _limit(window: str) -> float:
     if not (has_digit and letters):
         return math.inf
     if all(c in "0123456789abcdef" for c in window) or all(c in "0123456789ABCDEF" for c in window):
-        return _LIMITS["hex"]
-    return _LIMITS["one_case"] if "".join(letters).islower() or "".join(letters).isupper() else _LIMITS["mixed"]
+        return _LIMITS["hex"][len(window) - SHORTEST]
+    one_case = "".join(letters).islower() or "".join(letters).isupper()
+    return _LIMITS["one_case" if one_case else "mixed"][len(window) - SHORTEST]
 
 
 def varied_spans(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of each joined stretch of windows in ``text`` whose entropy reaches the limit of its characters."""
-    # entropy of a window = log2(WINDOW) - sum(n * log2(n)) / WINDOW
-    part = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
+    """(start, end) of each joined stretch of windows in ``text`` whose entropy reaches the limit of its characters.
+
+    A text shorter than ``WINDOW`` is one window.
+    """
+    size = min(WINDOW, len(text))
+    if size < SHORTEST:
+        return
+    least = _LIMITS["hex"][size - SHORTEST]
+    # entropy of a window = log2(size) - sum(n * log2(n)) / size
+    part = [n * math.log2(n) if n else 0.0 for n in range(size + 1)]
     counts: dict[str, int] = {}
     total, start, end = 0.0, -1, -1
     for at, new in enumerate(text):
         n = counts.get(new, 0)
         counts[new], total = n + 1, total + part[n + 1] - part[n]
-        if at >= WINDOW:
-            old = text[at - WINDOW]
+        if at >= size:
+            old = text[at - size]
             n = counts[old]
             counts[old], total = n - 1, total + part[n - 1] - part[n]
-        if at < WINDOW - 1 or math.log2(WINDOW) - total / WINDOW < _LIMITS["hex"]:
+        if at < size - 1 or math.log2(size) - total / size < least:
             continue
-        first = at - WINDOW + 1
-        if math.log2(WINDOW) - total / WINDOW >= _limit(text[first : at + 1]):
+        first = at - size + 1
+        if math.log2(size) - total / size >= _limit(text[first : at + 1]):
             if end >= first:
                 end = at + 1
             else:
