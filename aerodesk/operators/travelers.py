@@ -267,12 +267,14 @@ FROM wallet_transactions
 """
 
 
+def ledger_sums(ledger: DataFrame) -> DataFrame:
+    """Signed sum of the ledger rows of every traveler who has some."""
+    return ledger.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum(_signed_amount()).alias("ledger_sum"))
+
+
 def reconcile_wallets(users: DataFrame, ledger: DataFrame) -> DataFrame:
     """Stored balance against the signed ledger sum of every traveler."""
-    sums = ledger.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.sum(_signed_amount()).alias("ledger_sum")
-    )
-    joined = users.select(F.col("id").alias("user_id"), "wallet_balance").join(sums, "user_id", "left")
+    joined = users.select(F.col("id").alias("user_id"), "wallet_balance").join(ledger_sums(ledger), "user_id", "left")
     ledger_sum = F.coalesce(F.col("ledger_sum"), F.lit(0)).cast("decimal(22,2)")
     return joined.select(
         "user_id", "wallet_balance", ledger_sum.alias("ledger_sum"),

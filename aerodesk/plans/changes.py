@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerodesk.operators import accounts, admission, booking_actions, request_log, schedule
+from aerodesk.operators import accounts, admission, booking_actions, repairs, request_log, schedule
 from aerodesk.session import new_folder
 from aerodesk.sources.tables import read_handled, read_requests, read_tables, read_version, write_version
 
@@ -83,6 +83,13 @@ def run_apply_booking_actions(spark: SparkSession, location: str) -> DataFrame:
                     ["request_id", "action", "verdict", "refund"])
 
 
+def run_repair_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Correct drifted seat counters and wallet balances; every stored total that was wrong."""
+    r = repairs.repair_totals(read_tables(spark, location))
+    folder = new_folder(spark, "repaired-totals")
+    write_version(spark, folder, {"flights": r.tables.flights, "users": r.tables.users, "changes": r.changes})
+    return read_version(spark, folder, "changes")
+
 
 def run_admit_bookings(spark: SparkSession, location: str) -> DataFrame:
     """Verdict, payment method and fare of every booking request; nothing is written."""

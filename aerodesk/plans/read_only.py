@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerodesk.operators import listings, reports, seats, travelers
+from aerodesk.operators import connections, listings, repairs, reports, seats, travelers
 from aerodesk.sources.tables import read_requests, read_table
 
 
@@ -151,3 +151,12 @@ def run_wallet_monthly_statement(spark: SparkSession, location: str) -> DataFram
 
 def run_flight_load_factor(spark: SparkSession, location: str) -> DataFrame:
     return seats.flight_load_factor(*_t(spark, location, "flights", "bookings"))
+
+
+def run_connecting_flights(spark: SparkSession, location: str) -> DataFrame:
+    flights, airports = _t(spark, location, "flights", "airports")
+    return connections.connecting_flights(flights, airports, read_requests(spark, location, "flight_searches"))
+
+
+def run_reconcile_payments(spark: SparkSession, location: str) -> DataFrame:
+    return repairs.reconcile_payments(*_t(spark, location, "bookings", "wallet_transactions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerodesk.operators import (
-    accounts, booking_actions, documents, listings, quality, reports, schedule, seats, travelers,
+    accounts, booking_actions, connections, documents, listings, quality, repairs, reports, schedule, seats, travelers,
 )
 from aerodesk.plans import changes, maintenance, read_only, streams
 from aerodesk.sources import loading
@@ -21,6 +21,9 @@ CASES = {
     "booking_lookup": (read_only.run_booking_lookup, listings.BOOKING_LOOKUP_SQL),
     "payment_worklist": (read_only.run_payment_worklist, listings.PAYMENT_WORKLIST_SQL),
     "match_searches": (read_only.run_match_searches, listings.MATCH_SEARCHES_SQL),
+    "connecting_flights": (read_only.run_connecting_flights, connections.CONNECTING_FLIGHTS_SQL),
+    "reconcile_payments": (read_only.run_reconcile_payments, repairs.RECONCILE_PAYMENTS_SQL),
+    "repair_totals": (changes.run_repair_totals, repairs.REPAIR_TOTALS_SQL),
     "quote_fares": (read_only.run_quote_fares, listings.QUOTE_FARES_SQL),
     "overview": (read_only.run_overview, reports.OVERVIEW_SQL),
     "daily_trend": (read_only.run_daily_trend, reports.DAILY_TREND_SQL),
