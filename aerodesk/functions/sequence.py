@@ -10,7 +10,7 @@ the slices together with a table holding one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,21 +58,23 @@ def with_sequence(df: DataFrame, order: Sequence[str | Column], name: str = "seq
     return out.drop("_mid", "_slice", "_local", "_offset")
 
 
-def running_sum(
+def _running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     value: str | Column,
     name: str,
+    total: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over the rows of the same key up to this row.
+    """Add ``name`` = ``total`` of ``value`` over the rows of the same key up to this row.
 
-    ``keys`` + ``order`` must be unique. Rows are range-partitioned on the
+    ``combine`` joins the totals of earlier and later rows. Rows are range-partitioned on the
     key and order together, so a hot key is spread over many slices. Inside
     a slice a window per (slice, key) adds up the rows; group sizes are
     bounded by the slice size. Only the first key of a slice can have rows in
     earlier slices, so a carry table with one row per slice, bounded by the
-    slice count and therefore safe to broadcast, completes the sums.
+    slice count and therefore safe to broadcast, completes the totals.
     """
     key_cols = _cols(keys)
     order_cols = _cols(order)
@@ -86,23 +88,36 @@ def running_sum(
     upto = Window.partitionBy("_slice", "_key").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = ranged.withColumn("_local", F.sum("_value").over(upto))
+    local = ranged.withColumn("_local", total("_value").over(upto))
 
-    totals = ranged.groupBy("_slice", "_key").agg(F.sum("_value").alias("_total"))
+    totals = ranged.groupBy("_slice", "_key").agg(total("_value").alias("_total"))
     firsts = totals.groupBy("_slice").agg(F.min("_key").alias("_first"))
     earlier = totals.alias("t").join(
         F.broadcast(firsts.alias("f")),
         (F.col("t._key") == F.col("f._first")) & (F.col("t._slice") < F.col("f._slice")),
     )
     carry = earlier.groupBy(F.col("f._slice").alias("_slice"), F.col("f._first").alias("_key")).agg(
-        F.sum("t._total").alias("_carry")
+        total("t._total").alias("_carry")
     )
     out = local.join(F.broadcast(carry), ["_slice", "_key"], "left").withColumn(
-        name, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))
+        name, combine(F.col("_local"), F.col("_carry"))
     )
     return out.drop("_key", "_value", "_slice", "_local", "_carry")
 
 
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str | Column, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows of the same key up to this row.
+
+    ``keys`` + ``order`` must be unique. No key is gathered in one task.
+    """
+    return _running(df, keys, order, value, name, F.sum, lambda later, earlier: later + F.coalesce(earlier, F.lit(0)))
+
+
+def running_min(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str | Column, name: str) -> DataFrame:
+    """Add ``name`` = smallest ``value`` of the same key up to this row; otherwise like :func:`running_sum`."""
+    return _running(df, keys, order, value, name, F.min, F.least)
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """1-based position of each row inside its key, following ``order``.
 

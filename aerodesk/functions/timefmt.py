@@ -45,3 +45,10 @@ def at_hour(day: Column, hour: Column, minute: Column | None = None) -> Column:
     return F.make_timestamp_ntz(
         F.year(day), F.month(day), F.dayofmonth(day), hour, minute if minute is not None else F.lit(0), F.lit(0)
     )
+
+
+def micros(x: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time, in any session time zone."""
+    c = _c(x)
+    seconds = F.unix_date(F.to_date(c)) * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds.cast("long") * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

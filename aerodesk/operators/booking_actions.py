@@ -87,7 +87,7 @@ def apply_booking_actions(tables: Tables, actions: DataFrame) -> ActionResult:
     refunds = decided.where(F.col("refund").isNotNull()).select(
         "request_id", "requested_at", "user_id", "refund", "booking_ref"
     )
-    ledger, users_after = _credit_refunds(tables, refunds)
+    ledger, users_after = credit_refunds(tables, refunds)
 
     # Final state of every booking touched.
     final = facts.select(
@@ -133,7 +133,7 @@ def apply_booking_actions(tables: Tables, actions: DataFrame) -> ActionResult:
     return ActionResult(verdicts, new_tables)
 
 
-def _credit_refunds(tables: Tables, refunds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def credit_refunds(tables: Tables, refunds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Append refund ledger rows in request order and credit the wallets."""
     opening = tables.users.select(F.col("id").alias("user_id"), F.col("wallet_balance").alias("_opening"))
     summed = running_sum(refunds.join(opening, "user_id"), ["user_id"], ["requested_at", "request_id"],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerodesk.operators import accounts, admission, booking_actions, repairs, request_log, schedule
+from aerodesk.operators import accounts, admission, booking_actions, rebooking, repairs, request_log, schedule
 from aerodesk.session import new_folder
 from aerodesk.sources.tables import read_handled, read_requests, read_tables, read_version, write_version
 
@@ -83,6 +83,17 @@ def run_apply_booking_actions(spark: SparkSession, location: str) -> DataFrame:
                     ["request_id", "action", "verdict", "refund"])
 
 
+def run_rebook_cancelled_flights(spark: SparkSession, location: str) -> DataFrame:
+    """Find other seats for the passengers of cancelled flights; the outcome for each booking."""
+    r = rebooking.rebook_cancelled_flights(read_tables(spark, location))
+    t = r.tables
+    folder = new_folder(spark, "rebookings")
+    write_version(spark, folder, {
+        "bookings": t.bookings, "flights": t.flights, "users": t.users, "wallet_transactions": t.wallet_transactions, "outcomes": r.outcomes,
+    })
+    return read_version(spark, folder, "outcomes")
+
+
 def run_repair_totals(spark: SparkSession, location: str) -> DataFrame:
     """Correct drifted seat counters and wallet balances; every stored total that was wrong."""
     r = repairs.repair_totals(read_tables(spark, location))

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from aerodesk.functions.sequence import rank_within, running_sum, with_sequence
+from aerodesk.functions.sequence import rank_within, running_min, running_sum, with_sequence
 
 
 def _rows(n=3000, seed=7):
@@ -38,6 +38,16 @@ def test_running_sum_per_key_with_a_hot_key(spark):
     assert got == expected
 
 
+def test_running_min_per_key_with_a_hot_key(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id long, k long, t long, v long").repartition(5)
+    got = {r.id: r.m for r in running_min(df, ["k"], ["t", "id"], "v", "m").collect()}
+    expected, lowest = {}, {}
+    for rid, k, t, v in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        expected[rid] = lowest[k] = min(v, lowest.get(k, v))
+    assert got == expected
+
+
 def test_rank_within_descending_order(spark):
     rows = _rows(800)
     df = spark.createDataFrame(rows, "id long, k long, t long, v long")
