@@ -230,20 +230,22 @@ def admit_bookings(tables: Tables, requests: DataFrame) -> Admission:
 # ---------------------------------------------------------------- posting
 
 
-def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame) -> DataFrame:
+def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame, highest_id: int = 0) -> DataFrame:
     """Consecutive ids after the largest booking id, and references derived from them.
 
     ``new_rows`` holds ``request_id`` and ``requested_at``; ids follow
-    (requested_at, request_id). A derived reference that already belongs to
-    a booking moves to the next value (mod 2^30) until it is free of
-    existing references and of the other new ones. References have a fixed
+    (requested_at, request_id) and stay above ``highest_id``, the highest ever
+    given. A derived reference that already belongs to a booking moves to the
+    next value (mod 2^30) that neither an existing booking nor any new row's
+    id gives, and that no other moved reference has. References have a fixed
     length, so there are ``REF_SPACE`` of them; the job fails at the start
     if they cannot suffice.
     """
-    top = bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = bookings.agg(F.greatest(F.max("id"), F.lit(highest_id)).alias("_top"))
     numbered = with_sequence(new_rows.crossJoin(top), ["requested_at", "request_id"], "id", start=F.col("_top") + 1)
     current = cut_lineage(numbered.select("request_id", "id", text.ref_value("id").alias("_v"), F.lit(True).alias("_moved")))
     existing = bookings.select(F.col("booking_ref").alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    own = current.select(text.ref_text("_v").alias("_ref"))
     used = bookings.agg(F.count("booking_ref")).first()[0]
     if used + current.count() > text.REF_SPACE:
         raise ValueError(f"{used} bookings leave too few of the {text.REF_SPACE} booking references for the new ones")
@@ -255,6 +257,8 @@ def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame) -> DataFrame:
         clashes = clash_old.unionByName(clash_new).distinct().withColumn("_bump", F.lit(1))
         if clashes.limit(1).count() == 0:
             return refs.select("request_id", "id", F.col("_ref").alias("booking_ref"))
+        if own is not None:
+            existing, own = existing.unionByName(own), None
         current = cut_lineage(
             current.join(clashes, "id", "left").select(
                 "request_id", "id",
@@ -281,7 +285,7 @@ def post_bookings(tables: Tables, decided: DataFrame) -> Posting:
     skew-safe running sum of each traveler's wallet fares in request order.
     """
     ok = decided.where(F.col("verdict") == "accepted")
-    refs = assign_booking_refs(tables.bookings, ok.select("request_id", "requested_at"))
+    refs = assign_booking_refs(tables.bookings, ok.select("request_id", "requested_at"), tables.highest_ids.get("bookings", 0))
     rows = ok.join(refs, "request_id")
     card = F.when(
         (F.col("method") == "card") & ~text.blank("card_last4"), text.last_four("card_last4")

@@ -318,7 +318,7 @@ def _seat_round(
 def _registry(initial, reqs, seats, short, tables) -> DataFrame:
     """Bookings actions can name: the existing ones named by an action and this round's accepted requests."""
     won = reqs.join(seats.where("seat_won"), "gseq").join(short, "gseq", "left_anti")
-    top = tables.bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = tables.bookings.agg(F.greatest(F.max("id"), F.lit(tables.highest_ids.get("bookings", 0))).alias("_top"))
     numbered = with_sequence(won.select("gseq", "flight_id", "user_id", "cabin", "seat_number", "method", "fare",
                                         "died").crossJoin(top), ["gseq"], "id", start=F.col("_top") + 1)
     new = numbered.select(
@@ -440,9 +440,18 @@ def _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, re
     return LogResult(verdicts, new_tables)
 
 
+def _highest_ids(tables: Tables, created_flights: DataFrame, created_bookings: DataFrame) -> dict[str, int]:
+    """The highest flight and booking id ever given, those of rows deleted by now included."""
+    found = {}
+    for name, created in (("flights", created_flights.select(F.col("new_id").alias("id"))), ("bookings", created_bookings.select("id"))):
+        every = tables.as_dict()[name].select("id").unionByName(created)
+        found[name] = every.agg(F.greatest(F.max("id"), F.lit(tables.highest_ids.get(name, 0)))).first()[0]
+    return found
+
+
 def _final_tables(tables, sched, signup, topups, decided, registry, resolved, wallet) -> Tables:
     accepted = decided.where(F.col("verdict") == "accepted")
-    refs = assign_booking_refs(tables.bookings, accepted.select("request_id", "requested_at"))
+    refs = assign_booking_refs(tables.bookings, accepted.select("request_id", "requested_at"), tables.highest_ids.get("bookings", 0))
     numbered = cut_lineage(accepted.join(refs, "request_id"))
     refs = numbered.select("id", "booking_ref")
     flights_now = sched.tables.flights
@@ -486,7 +495,10 @@ def _final_tables(tables, sched, signup, topups, decided, registry, resolved, wa
         for c in schemas.FLIGHTS.fieldNames()
     ])
     ledger, users = _final_wallets(tables, signup, topups, numbered, resolved, wallet, refs, registry)
-    return tables.replace(flights=flights, bookings=bookings, users=users, wallet_transactions=ledger)
+    return tables.replace(
+        flights=flights, bookings=bookings, users=users, wallet_transactions=ledger,
+        highest_ids=_highest_ids(tables, sched.decided, numbered),
+    )
 
 
 def _final_wallets(tables, signup, topups, numbered, resolved, wallet, refs, registry):

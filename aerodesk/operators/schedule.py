@@ -86,7 +86,7 @@ def apply_schedule(tables: Tables, requests: DataFrame) -> ScheduleResult:
     flights = tables.flights
     reqs = with_sequence(dedupe(requests), ["requested_at", "request_id"], "seq")
     reqs = cut_lineage(_static_checks(reqs, tables.airports))
-    top = flights.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).first()["_top"]
+    top = flights.agg(F.greatest(F.max("id"), F.lit(tables.highest_ids.get("flights", 0)))).first()[0]
     # Only flights the log targets by id, or whose number it asks for, can change a verdict;
     # every round works on those alone rather than on the whole schedule.
     targeted = reqs.select(F.col("flight_id").alias("id")).where(F.col("id").isNotNull())

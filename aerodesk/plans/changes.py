@@ -8,6 +8,8 @@ read back from that version.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,21 +139,25 @@ def run_book_seats(spark: SparkSession, location: str) -> DataFrame:
     })
 
 
-def apply_pending_requests(spark: SparkSession, state: str, logs: str) -> str:
+def apply_pending_requests(spark: SparkSession, state: str, logs: str, before: dt.datetime | None = None, months: bool = False) -> str:
     """Apply the requests in folder ``logs`` that the tables in folder ``state`` do not contain yet.
 
-    Writes the five tables and the list of handled requests as one version
-    and returns its folder, which serves as ``state`` of the next run. A
-    request is applied once, however often its log is given.
+    With ``before``, only requests made before that time are applied. Writes
+    the five tables, the list of handled requests and the highest ids given as
+    one version, split by month if ``months``, and returns its folder, which
+    serves as ``state`` of the next run. A request is applied once, however
+    often its log is given, and ids of deleted rows are never given again.
     """
     handled = read_handled(spark, state)
-    pending = {
-        name: read_requests(spark, logs, name).join(handled.where(F.col("log") == name), "request_id", "left_anti")
-        for name in request_log.LOGS
-    }
+    pending = {}
+    for name in request_log.LOGS:
+        requests = read_requests(spark, logs, name)
+        due = requests.where(F.col("requested_at") < F.lit(before)) if before else requests
+        pending[name] = due.join(handled.where(F.col("log") == name), "request_id", "left_anti")
     r = request_log.apply_request_log(read_tables(spark, state), pending)
-    folder = new_folder(spark, "request-log")
-    return write_version(spark, folder, {**r.tables.as_dict(), "handled": handled.unionByName(r.verdicts)})
+    highest = spark.createDataFrame(sorted(r.tables.highest_ids.items()), "table_name string, id long")
+    frames = {**r.tables.as_dict(), "handled": handled.unionByName(r.verdicts), "highest_ids": highest}
+    return write_version(spark, new_folder(spark, "request-log"), frames, months)
 
 
 def run_apply_request_log(spark: SparkSession, location: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from aerodesk.functions import text, timefmt
 from aerodesk.functions.sequence import with_sequence
 from aerodesk.sources import schemas
-from aerodesk.sources.tables import FORMAT_OPTIONS, Tables
+from aerodesk.sources.tables import FORMAT_OPTIONS, MONTH_COLUMN, Tables, by_month
 
 DEFAULT_SCHEDULE_DAY = dt.date(2026, 1, 1)
 DEFAULT_AIRLINE = "Halcyra Air"
@@ -199,29 +199,19 @@ def migrate_wallet(users: DataFrame, bookings: DataFrame) -> tuple[DataFrame, Da
 
 # ---------------------------------------------------------------- writes
 
-MONTH_COLUMN = {"flights": "departure_time", "bookings": "booked_at", "wallet_transactions": "created_at"}
-
-
 def write_tables(tables: Tables, folder: str, fmt: str = "parquet") -> None:
     """Write every table once to ``folder``; fact tables are split by month.
 
     Flights go by departure month, bookings by booking month and the
     ledger by creation month (``month`` = 'yyyy-MM', null for a null time);
-    airports and users are written whole. Rows are range-partitioned on
-    (month, time, id), so a busy month is spread over several tasks instead
-    of one, and files are sorted by time inside each month.
+    airports and users are written whole. Files are sorted by time inside
+    each month.
     """
     options = FORMAT_OPTIONS.get(fmt, {})
     for name, df in tables.as_dict().items():
         target = f"{folder.rstrip('/')}/{name}"
         if name in MONTH_COLUMN:
-            keyed = df.withColumn("month", F.date_format(MONTH_COLUMN[name], "yyyy-MM"))
-            slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            keyed.repartitionByRange(slices, "month", MONTH_COLUMN[name], "id").sortWithinPartitions(
-                "month", MONTH_COLUMN[name], "id"
-            ).write.mode(
-                "errorifexists"
-            ).options(**options).partitionBy("month").format(fmt).save(target)
+            by_month(df, name).write.mode("errorifexists").options(**options).partitionBy("month").format(fmt).save(target)
         else:
             df.write.mode("errorifexists").options(**options).format(fmt).save(target)
 

@@ -9,9 +9,10 @@ declared types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerodesk.sources import schemas
 
@@ -95,13 +96,18 @@ def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict, partit
 
 @dataclass(frozen=True)
 class Tables:
-    """One consistent version of the five state tables."""
+    """One consistent version of the five state tables.
+
+    ``highest_ids`` has the highest id ever given in a table whose rows can be
+    deleted, so that new rows never take the id of a deleted one.
+    """
 
     airports: DataFrame
     flights: DataFrame
     users: DataFrame
     bookings: DataFrame
     wallet_transactions: DataFrame
+    highest_ids: dict[str, int] = field(default_factory=dict)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -112,15 +118,17 @@ class Tables:
             "wallet_transactions": self.wallet_transactions,
         }
 
-    def replace(self, **changes: DataFrame) -> "Tables":
-        values = self.as_dict()
-        values.update(changes)
-        return Tables(**values)
+    def replace(self, **changes: DataFrame | dict[str, int]) -> "Tables":
+        return Tables(**{**self.as_dict(), "highest_ids": self.highest_ids, **changes})
 
 
 def read_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
     """Read the five state tables from one folder."""
-    return Tables(**{name: read_table(spark, location, name, fmt) for name in schemas.STATE_SCHEMAS})
+    highest = _read_if_stored(spark, location, "highest_ids", "table_name string, id long")
+    return Tables(
+        **{name: read_table(spark, location, name, fmt) for name in schemas.STATE_SCHEMAS},
+        highest_ids=dict(map(tuple, highest.collect())),
+    )
 
 
 def read_requests(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -128,29 +136,52 @@ def read_requests(spark: SparkSession, location: str, name: str, fmt: str = "par
     return read_table(spark, location, name, fmt)
 
 
+def _read_if_stored(spark: SparkSession, location: str, name: str, schema: str) -> DataFrame:
+    """A table that only versions written by a job have; empty elsewhere."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_path(location, name, "parquet"))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(path.toString())
+    return spark.createDataFrame([], schema)
+
+
 def read_handled(spark: SparkSession, location: str) -> DataFrame:
     """(log, request_id, verdict) of every request that the tables in ``location`` already contain.
 
     Empty for tables that no request log was applied to.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_path(location, "handled", "parquet"))
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.read.parquet(path.toString())
-    return spark.createDataFrame([], "log string, request_id long, verdict string")
+    return _read_if_stored(spark, location, "handled", "log string, request_id long, verdict string")
+
+
+MONTH_COLUMN = {"flights": "departure_time", "bookings": "booked_at", "wallet_transactions": "created_at"}
+
+
+def by_month(df: DataFrame, name: str) -> DataFrame:
+    """Rows of table ``name`` with their ``month``, dealt out and sorted for files split by it.
+
+    They are range-partitioned on (month, time, id), so a busy month is
+    spread over several tasks instead of one.
+    """
+    order = ["month", MONTH_COLUMN[name], "id"]
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("month", F.date_format(MONTH_COLUMN[name], "yyyy-MM"))
+    return keyed.repartitionByRange(slices, *order).sortWithinPartitions(*order)
 
 
 COMPLETE_MARKER = "_VERSION_COMPLETE"
 
 
-def write_version(spark: SparkSession, folder: str, frames: dict[str, DataFrame]) -> str:
+def write_version(spark: SparkSession, folder: str, frames: dict[str, DataFrame], months: bool = False) -> str:
     """Write several tables as one version: all tables first, then a completion marker.
 
+    With ``months``, flights, bookings and the ledger are split by month.
     Readers use :func:`read_version`, which refuses a folder without the
     marker, so a version that failed half way is never read.
     """
     base = folder.rstrip("/")
     for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
+        split = months and name in MONTH_COLUMN
+        writer = by_month(df, name).write.partitionBy("month") if split else df.write
+        writer.mode("errorifexists").parquet(f"{base}/{name}.parquet")
     spark.createDataFrame([(base,)], "version string").coalesce(1).write.mode("errorifexists").text(
         f"{base}/{COMPLETE_MARKER}"
     )
