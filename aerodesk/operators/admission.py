@@ -244,14 +244,14 @@ def assign_booking_refs(bookings: DataFrame, new_rows: DataFrame, highest_id: in
     top = bookings.agg(F.greatest(F.max("id"), F.lit(highest_id)).alias("_top"))
     numbered = with_sequence(new_rows.crossJoin(top), ["requested_at", "request_id"], "id", start=F.col("_top") + 1)
     current = cut_lineage(numbered.select("request_id", "id", text.ref_value("id").alias("_v"), F.lit(True).alias("_moved")))
-    existing = bookings.select(F.col("booking_ref").alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    existing = bookings.select(F.col("booking_ref").alias("_ref")).where(F.col("_ref").isNotNull())
     own = current.select(text.ref_text("_v").alias("_ref"))
     used = bookings.agg(F.count("booking_ref")).first()[0]
     if used + current.count() > text.REF_SPACE:
         raise ValueError(f"{used} bookings leave too few of the {text.REF_SPACE} booking references for the new ones")
     while True:
         refs = current.withColumn("_ref", text.ref_text("_v"))
-        clash_old = refs.where("_moved").join(existing, "_ref", "left_semi").select("id")
+        clash_old = refs.where("_moved").join(existing, "_ref").select("id")  # either side may be the small one
         rivals = refs.groupBy("_ref").agg(F.min("id").alias("_keeper"))
         clash_new = refs.join(rivals, "_ref").where(F.col("id") != F.col("_keeper")).select("id")
         clashes = clash_old.unionByName(clash_new).distinct().withColumn("_bump", F.lit(1))

@@ -162,8 +162,13 @@ def _fare_at(requests: DataFrame, fares: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the job
 
 
-def apply_request_log(tables: Tables, logs: dict[str, DataFrame]) -> LogResult:
-    """Apply all five logs in one serial order; one verdict per (log, request_id)."""
+def apply_request_log(tables: Tables, logs: dict[str, DataFrame], all_bookings: DataFrame | None = None) -> LogResult:
+    """Apply all five logs in one serial order; one verdict per (log, request_id).
+
+    ``tables`` may hold only the rows that the logs can touch, if
+    ``highest_ids`` names the highest ids of all; ``all_bookings`` then has
+    every booking's id and reference, so that new references stay unique.
+    """
     order = cut_lineage(global_order(logs))
 
     # Independent logs.
@@ -222,7 +227,7 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame]) -> LogResult:
             break
     wallet = cut_lineage(_all_wallets(events, contested))
     return _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, bookings_req, actions,
-                   seats, short, registry, resolved, wallet)
+                   seats, short, registry, resolved, wallet, all_bookings)
 
 
 def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> bool:
@@ -415,7 +420,7 @@ def _all_wallets(events: DataFrame, contested: DataFrame) -> DataFrame:
 
 
 def _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, reqs, actions, seats, short,
-            registry, resolved, wallet) -> LogResult:
+            registry, resolved, wallet, all_bookings) -> LogResult:
     short_flag = short.withColumn("_short", F.lit(True))
     decided = reqs.join(seats, "gseq", "left").join(short_flag, "gseq", "left")
     verdict = (
@@ -436,7 +441,7 @@ def _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, re
         .unionByName(sched.verdicts.select(F.lit("schedule_requests").alias("log"), "request_id", "verdict"))
         .unionByName(signup.verdicts.select(F.lit("signup_requests").alias("log"), "request_id", "verdict"))
     )
-    new_tables = _final_tables(tables, sched, signup, topups, decided, registry, resolved, wallet)
+    new_tables = _final_tables(tables, sched, signup, topups, decided, registry, resolved, wallet, all_bookings)
     return LogResult(verdicts, new_tables)
 
 
@@ -449,9 +454,9 @@ def _highest_ids(tables: Tables, created_flights: DataFrame, created_bookings: D
     return found
 
 
-def _final_tables(tables, sched, signup, topups, decided, registry, resolved, wallet) -> Tables:
+def _final_tables(tables, sched, signup, topups, decided, registry, resolved, wallet, all_bookings) -> Tables:
     accepted = decided.where(F.col("verdict") == "accepted")
-    refs = assign_booking_refs(tables.bookings, accepted.select("request_id", "requested_at"), tables.highest_ids.get("bookings", 0))
+    refs = assign_booking_refs(all_bookings or tables.bookings, accepted.select("request_id", "requested_at"), tables.highest_ids.get("bookings", 0))
     numbered = cut_lineage(accepted.join(refs, "request_id"))
     refs = numbered.select("id", "booking_ref")
     flights_now = sched.tables.flights
@@ -524,7 +529,8 @@ def _final_wallets(tables, signup, topups, numbered, resolved, wallet, refs, reg
         F.lit(None).cast("string").alias("card_last4"), F.col("requested_at").alias("created_at"),
     )
     rows = top_rows.unionByName(paid).unionByName(refunds)
-    ledger_top = tables.wallet_transactions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    highest = F.lit(tables.highest_ids.get("wallet_transactions", 0))
+    ledger_top = tables.wallet_transactions.agg(F.greatest(F.max("id"), highest).alias("_top"))
     appended = with_sequence(rows.crossJoin(ledger_top), ["gseq"], "id", start=F.col("_top") + 1).select(
         *schemas.WALLET_TRANSACTIONS.fieldNames())
     last = wallet.groupBy("user_id").agg(F.max_by(F.col("balance_after_cents"), F.col("gseq")).alias("_c"))

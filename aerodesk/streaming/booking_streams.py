@@ -4,8 +4,9 @@ Each stream is a keyed aggregation in update mode: every micro-batch emits
 the new totals of the keys it touched, and a ``foreachBatch`` sink writes
 them under the batch id. Replaying a batch after a failure overwrites the
 same batch folder, and the checkpoint keeps the aggregation state, so a
-restart neither loses nor double counts rows. Readers take the latest
-value per key across batches.
+restart neither loses nor double counts rows. Every so many batches the
+latest values are merged into a snapshot; readers take the latest value per
+key from the newest snapshot and the batches after it.
 
 No watermark is set: a late booking may change any old day or route, so
 state is kept per key (one row per day, route, or flight cabin), which is
@@ -14,6 +15,8 @@ bounded by the number of keys rather than by the number of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,24 +87,60 @@ def cabin_totals(bookings: DataFrame) -> DataFrame:
     )
 
 
-def start_updates(totals: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+SNAPSHOT_EVERY = 50
+_FIGURES = {"bookings", "revenue", "confirmed"}  # all other columns of the totals are keys
+
+
+def start_updates(
+    totals: DataFrame, out: str, checkpoint: str, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY,
+) -> StreamingQuery:
     """Run ``totals`` in update mode, writing each batch's changed keys under its batch id."""
+    keys = [c for c in totals.columns if c not in _FIGURES]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in totals.schema.fields)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            merged = latest(batch.sparkSession, out, keys, schema, upto=batch_id)
+            merged.write.mode("overwrite").parquet(f"{_snapshots(out)}/batch={batch_id}")
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def latest(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest value per key over all written batches.
+def _snapshots(out: str) -> str:
+    return f"{out.rstrip('/')}-snapshots"
+
+
+def _written(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batches in ``folder``: batch id -> path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(path(folder))] if fs.exists(path(folder)) else []
+    return {int(p.getName().split("=")[1]): p.toString() for p in found if p.getName().startswith("batch=")}
+
+
+def latest(spark: SparkSession, out: str, keys: list[str], schema: str, upto: int | None = None) -> DataFrame:
+    """Latest value per key over all written batches, or those up to one.
 
-    Batches are read with a fixed schema; the pick is a ``max_by`` on the
-    batch id, combined inside each task before the shuffle.
+    Reads the newest snapshot and the batches after it, with a fixed schema;
+    the pick is a ``max_by`` on the batch id, combined inside each task
+    before the shuffle.
     """
-    rows = spark.read.schema(f"{schema}, batch long").parquet(out)
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    last, parts = -2, []
+    for batch_id, folder in sorted(_written(spark, _snapshots(out)).items(), reverse=True):
+        # a snapshot may be half written, or later than asked for
+        if (upto is None or batch_id < upto) and fs.exists(fs_path(f"{folder}/_SUCCESS")):
+            last = batch_id
+            parts.append(spark.read.schema(schema).parquet(folder).withColumn("batch", F.lit(last).cast("long")))
+            break
+    folders = [p for batch_id, p in _written(spark, out).items() if batch_id > last and (upto is None or batch_id <= upto)]
+    if folders:
+        parts.append(spark.read.schema(f"{schema}, batch long").option("basePath", out).parquet(*folders))
+    rows = reduce(DataFrame.unionByName, parts)
     values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

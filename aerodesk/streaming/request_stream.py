@@ -2,23 +2,23 @@
 
 Top-ups, booking requests and booking actions arrive as files. One stream
 unions the three logs into envelopes (log, request_id, requested_at and the
-request as JSON). Each micro-batch is applied to the latest completed state
-version by the all-log engine, in exact (requested_at, request_id, log)
-order within the batch; a request that arrives in a later batch is applied
-when it arrives.
-
-The batch writes a new version folder named after its batch id with the
-five tables, its verdicts and per-day booking deltas, and marks it
-complete last. A replayed batch whose version is already complete is
-skipped, and requests already handled by an earlier version are dropped,
-so a restart after a failure neither loses nor applies anything twice.
-The tables themselves are the state: the job is keyed by flight and by
-traveler at once, which no single stateful operator could be.
+request as JSON). Each micro-batch is applied to the current state by the
+all-log engine, in exact (requested_at, request_id, log) order within the
+batch; a request that arrives in a later batch is applied when it arrives.
+
+A batch reads the flights, travelers and bookings its requests can touch and
+writes only the rows it changed, with its verdicts and per-day booking
+deltas, marked complete last. Every so many batches, the changes are merged
+into a snapshot of the whole tables, so reading the state never needs more
+than a snapshot and a few batches. A replayed batch that is already complete
+is skipped, and requests handled before are dropped, so a restart after a
+failure neither loses nor applies anything twice.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,103 +28,127 @@ from aerodesk.operators import request_log
 from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
 from aerodesk.sources.loading import without_card_data
-from aerodesk.sources.tables import COMPLETE_MARKER, Tables, read_tables, read_version, write_version
+from aerodesk.sources.tables import COMPLETE_MARKER, JSON_OPTIONS, Tables, read_tables, write_version
 from aerodesk.streaming.booking_streams import table_path
 
 STREAMED_LOGS = ["topup_requests", "booking_actions", "booking_requests"]
 DELTA_SCHEMA = "day date, bookings long, revenue decimal(20,2)"
 
 
+def envelope(requests: DataFrame, log: str) -> DataFrame:
+    """Requests of one log as (log, request_id, requested_at, body), without card data."""
+    if "card_last4" in requests.columns:
+        requests = without_card_data(requests)
+    body = F.to_json(F.struct(*requests.columns), JSON_OPTIONS)
+    return requests.select(F.lit(log).alias("log"), "request_id", "requested_at", body.alias("body"))
+
+
 def request_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """The three logs in ``folder`` as one stream of (log, request_id, requested_at, body)."""
-    parts = []
-    for log in STREAMED_LOGS:
-        stream = spark.readStream.schema(schemas.REQUEST_SCHEMAS[log]).parquet(table_path(folder, f"{log}.parquet"))
-        if "card_last4" in stream.columns:
-            stream = without_card_data(stream)
-        body = F.to_json(F.struct(*[c for c in stream.columns]))
-        parts.append(stream.select(F.lit(log).alias("log"), "request_id", "requested_at", body.alias("body")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The three logs in ``folder`` as one stream of envelopes."""
+    streams = {log: spark.readStream.schema(schemas.REQUEST_SCHEMAS[log]).parquet(table_path(folder, f"{log}.parquet")) for log in STREAMED_LOGS}
+    return reduce(DataFrame.unionByName, [envelope(stream, log) for log, stream in streams.items()])
 
 
 def _unpack(batch: DataFrame, log: str) -> DataFrame:
     declared = schemas.REQUEST_SCHEMAS[log]
-    rows = batch.where(F.col("log") == log).select(F.from_json("body", declared).alias("r"))
+    rows = batch.where(F.col("log") == log).select(F.from_json("body", declared, JSON_OPTIONS).alias("r"))
     return rows.select(*[F.col(f"r.{f.name}").alias(f.name) for f in declared.fields])
 
 
+CHANGING = ["flights", "users", "bookings", "wallet_transactions"]
+SNAPSHOT_EVERY = 20
+
+
 class RequestStateStore:
-    """Versions of the state tables under one root folder, one per applied batch."""
+    """The state tables under one root folder: snapshots, and the rows changed by each batch since."""
 
-    def __init__(self, spark: SparkSession, root: str, initial: str):
+    def __init__(self, spark: SparkSession, root: str, initial: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
+        self.snapshot_every = snapshot_every
 
-    def _attempt(self, batch_id: int) -> str:
-        """A fresh folder for one attempt at a batch; a failed attempt is never reused."""
-        return f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex}"
+    def _attempt(self, kind: str, batch_id: int) -> str:
+        """A fresh folder for one attempt; a failed attempt is never reused."""
+        return f"{self.root}/{kind}/{batch_id:012d}-{uuid.uuid4().hex}"
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(conf), jvm
-
-    def completed(self) -> dict[int, str]:
-        """Completed versions: batch id -> folder."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
+    def _stored(self, kind: str, after: int = -1, newest: bool = False) -> dict[int, str]:
+        """Completed batches or snapshots after one batch id, in order: batch id -> folder."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = path(f"{self.root}/{kind}")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return {}
+        folders = sorted((s.getPath().toString() for s in fs.listStatus(root)), reverse=True)
         done = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMPLETE_MARKER)):
-                done[int(name[1:13])] = status.getPath().toString()
+        for folder in folders:
+            batch_id = int(folder.rsplit("/", 1)[1][:12])
+            if batch_id <= after or (newest and done):
+                break
+            if fs.exists(path(folder, COMPLETE_MARKER)):
+                done[batch_id] = folder
         return dict(sorted(done.items()))
 
-    def tables(self, before: int | None = None) -> Tables:
-        versions = [p for v, p in self.completed().items() if before is None or v < before]
-        if not versions:
-            return read_tables(self.spark, self.initial)
-        path = versions[-1]
-        return Tables(**{n: read_version(self.spark, path, n) for n in schemas.STATE_SCHEMAS})
+    def completed(self) -> dict[int, str]:
+        """Every completed batch: batch id -> folder."""
+        return self._stored("batches")
+
+    def _current(self) -> tuple[int, str | None, dict[int, str]]:
+        """The newest snapshot (its last batch id and folder) and the completed batches after it."""
+        last, folder = next(iter(self._stored("snapshots", newest=True).items()), (-1, None))
+        return last, folder, self._stored("batches", after=last)
+
+    def _changed(self, folders: list[str], name: str) -> DataFrame:
+        return self.spark.read.parquet(*[f"{folder}/{name}.parquet" for folder in folders])
+
+    def tables(self) -> Tables:
+        """The state after all completed batches."""
+        _, snapshot, batches = self._current()
+        state = read_tables(self.spark, snapshot or self.initial)
+        if not batches:
+            return state
+        merged = {}
+        for name in CHANGING:
+            table = state.as_dict()[name]
+            rows = self._changed(list(batches.values()), name)
+            newest = rows.groupBy("id").agg(F.max_by(F.struct(*table.columns), "batch").alias("row")).select("row.*")
+            merged[name] = table.join(newest.select("id"), "id", "left_anti").unionByName(newest)
+        highest = self._changed([list(batches.values())[-1]], "highest_ids").collect()
+        return state.replace(**merged, highest_ids={r.table_name: r.id for r in highest})
+
+    def _since_start(self, name: str, schema: str) -> DataFrame:
+        """Rows of ``name`` from the snapshot and all later batches."""
+        _, snapshot, batches = self._current()
+        folders = [*([snapshot] if snapshot else []), *batches.values()]
+        return self._changed(folders, name) if folders else self.spark.createDataFrame([], schema)
 
     def verdicts(self) -> DataFrame:
-        versions = self.completed()
-        empty = self.spark.createDataFrame([], "log string, request_id long, verdict string, batch long")
-        out = empty
-        for v, path in versions.items():
-            out = out.unionByName(
-                read_version(self.spark, path, "verdicts").select(
-                    "log", "request_id", "verdict", F.lit(v).cast("long").alias("batch")
-                )
-            )
-        return out
+        return self._since_start("verdicts", "log string, request_id long, verdict string, batch long")
 
     def deltas(self) -> DataFrame:
-        out = self.spark.createDataFrame([], f"{DELTA_SCHEMA}, batch long")
-        for v, path in self.completed().items():
-            out = out.unionByName(
-                read_version(self.spark, path, "deltas").withColumn("batch", F.lit(v).cast("long"))
-            )
-        return out
+        return self._since_start("deltas", f"{DELTA_SCHEMA}, batch long")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.completed():
+        """Apply one batch of envelopes, unless that was done before, and store what it changed."""
+        last, _, batches = self._current()
+        if batch_id <= last or batch_id in batches:
             return
-        state = self.tables(before=batch_id)
-        handled = self.verdicts().select("log", "request_id")
-        fresh = cut_lineage(batch.join(handled, ["log", "request_id"], "left_anti"))
-        new_state, verdicts, deltas = apply_batch(state, fresh)
-        frames = dict(new_state.as_dict())
-        frames["verdicts"] = verdicts
-        frames["deltas"] = deltas
-        write_version(self.spark, self._attempt(batch_id), frames)
+        seen = self.verdicts().join(batch.select("log", "request_id"), ["log", "request_id"], "left_semi")
+        fresh = cut_lineage(batch.join(seen, ["log", "request_id"], "left_anti"))
+        changed, verdicts, deltas = apply_batch(self.tables(), fresh)
+        highest = self.spark.createDataFrame(sorted(changed.highest_ids.items()), "table_name string, id long")
+        rows = {**{name: changed.as_dict()[name] for name in CHANGING}, "verdicts": verdicts, "deltas": deltas}
+        frames = {name: df.withColumn("batch", F.lit(batch_id).cast("long")) for name, df in rows.items()}
+        write_version(self.spark, self._attempt("batches", batch_id), {**frames, "highest_ids": highest})
+        if len(batches) + 1 >= self.snapshot_every:
+            self._write_snapshot(batch_id)
+
+    def _write_snapshot(self, batch_id: int) -> None:
+        """Merge the last snapshot and the batches since into a new one."""
+        state = self.tables()
+        highest = self.spark.createDataFrame(sorted(state.highest_ids.items()), "table_name string, id long")
+        frames = {**state.as_dict(), "verdicts": self.verdicts(), "deltas": self.deltas(), "highest_ids": highest}
+        write_version(self.spark, self._attempt("snapshots", batch_id), frames)
 
 
 def _day_deltas(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
@@ -151,8 +175,28 @@ def _day_deltas(before: DataFrame, after: DataFrame, touched: DataFrame) -> Data
     )
 
 
+def _ids(*columns: DataFrame) -> DataFrame:
+    """Distinct non-null values of one-column tables, as ``id``."""
+    return reduce(DataFrame.union, columns).toDF("id").where("id is not null").distinct()
+
+
+def _touched(state: Tables, logs: dict[str, DataFrame]) -> Tables:
+    """The part of ``state`` that can decide or be changed by the requests: rows they name and seats held beside them."""
+    requests, actions, topups = logs["booking_requests"], logs["booking_actions"], logs["topup_requests"]
+    named = cut_lineage(state.bookings.join(_ids(actions.select("booking_id")), "id", "left_semi"))
+    flights = cut_lineage(state.flights.join(_ids(requests.select("flight_id"), named.select("flight_id")), "id", "left_semi"))
+    users = _ids(requests.select("user_id"), topups.select("user_id"), named.select("user_id"))
+    held = state.bookings.where("status = 'confirmed'").join(flights.select(F.col("id").alias("flight_id")), "flight_id", "left_semi")
+    beside = held.join(named.select("id"), "id", "left_anti").select(*named.columns)
+    highest = {name: state.highest_ids.get(name) or state.as_dict()[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for name in CHANGING}
+    return state.replace(
+        flights=flights, users=cut_lineage(state.users.join(users, "id", "left_semi")), bookings=cut_lineage(named.unionByName(beside)),
+        wallet_transactions=state.wallet_transactions.limit(0), highest_ids=highest,
+    )
+
+
 def apply_batch(state: Tables, batch: DataFrame) -> tuple[Tables, DataFrame, DataFrame]:
-    """Apply one batch of envelopes in exact request order; return new state, verdicts and day deltas.
+    """Apply one batch of envelopes in exact request order; return the changed rows, verdicts and day deltas.
 
     The batch goes through the all-log engine with no schedule or sign-up
     requests, so within a batch every request sees the effects of all
@@ -160,22 +204,17 @@ def apply_batch(state: Tables, batch: DataFrame) -> tuple[Tables, DataFrame, Dat
     """
     spark = batch.sparkSession
     logs = {name: _unpack(batch, name) for name in STREAMED_LOGS}
+    part = _touched(state, logs)
     logs["schedule_requests"] = spark.createDataFrame([], schemas.SCHEDULE_REQUESTS)
     logs["signup_requests"] = spark.createDataFrame([], schemas.SIGNUP_REQUESTS)
-    result = request_log.apply_request_log(state, logs)
-    new_state = _settle(result.tables)
-    top = state.bookings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    created = new_state.bookings.crossJoin(top).where(F.col("id") > F.col("_top")).select("id")
-    acted = logs["booking_actions"].select(F.col("booking_id").alias("id")).where(F.col("id").isNotNull())
-    touched = created.unionByName(acted).distinct()
-    deltas = _day_deltas(state.bookings, new_state.bookings, touched)
+    result = request_log.apply_request_log(part, logs, state.bookings.select("id", "booking_ref"))
+    before, after = part.as_dict(), result.tables.as_dict()
+    changed = {name: cut_lineage(after[name].subtract(before[name])) for name in CHANGING}
+    ledger = changed["wallet_transactions"].agg(F.greatest(F.max("id"), F.lit(part.highest_ids["wallet_transactions"]))).first()[0]
+    highest = {**part.highest_ids, **result.tables.highest_ids, "wallet_transactions": ledger}
+    deltas = _day_deltas(part.bookings, changed["bookings"], changed["bookings"].select("id"))
     verdicts = result.verdicts.where(F.col("log").isin(STREAMED_LOGS))
-    return new_state, verdicts, deltas
-
-
-def _settle(tables: Tables) -> Tables:
-    """Materialise the batch's tables so the version is written from short lineage."""
-    return Tables(**{name: cut_lineage(df) for name, df in tables.as_dict().items()})
+    return state.replace(**changed, highest_ids=highest), verdicts, deltas
 
 
 def start_request_stream(
