@@ -32,11 +32,15 @@ MAX_TERMS = 4096
 NEIGHBOURS = 15
 _FOLDS, _HELD_OUT = 5, 0
 _BLOCK = 64
-_FREQUENT = 256  # terms kept as columns of a matrix; all others as postings
+_FREQUENT = 512  # terms kept as columns of a matrix; all others as postings
+_FIRST_BLOCKS = 4  # searched first, to learn how near the neighbours are
+_TEXTS = 128  # searched at once
+_TIE = 1e-5
 _TELLING_WEIGHT = 10.0
 _MIN_EVIDENCE = 18.0  # of the G statistic; chance alone reaches it for one term in 45,000
 _MIN_RATIO = 10.0
 _STEM_LETTERS = (4, 5)
+_EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())]))
 
 
 def _words(text: str) -> list[str]:
@@ -56,56 +60,77 @@ class ExampleIndex:
     """
 
     def __init__(self, doc_ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        held_by = np.bincount(np.concatenate([t for t, _ in vectors] or [np.empty(0, np.int64)]), minlength=n_terms)
+        held_by = np.zeros(n_terms, np.int32)
+        for terms, _ in vectors:
+            held_by[terms] += 1
         main = [t[np.argsort(-w * held_by[t], kind="stable")[:8]].tolist() for t, w in vectors]
         order = sorted(range(len(vectors)), key=lambda i: (main[i], doc_ids[i]))  # alike examples share blocks
         self.doc_ids = np.array([doc_ids[i] for i in order], np.int64)
         self.labels = np.array([labels[i] for i in order], np.int8)
-        row = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
-        term = np.concatenate([vectors[i][0] for i in order] or [np.empty(0, np.int64)])
-        weight = np.concatenate([vectors[i][1] for i in order] or [np.empty(0)]).astype(np.float32)
         frequent = np.argsort(-held_by, kind="stable")[:_FREQUENT]
         self._column = np.full(n_terms, -1, np.int16)
         self._column[frequent] = np.arange(len(frequent))
-        column = self._column[term]
         self._matrix = np.zeros((-(-len(order) // _BLOCK), _BLOCK, len(frequent)), np.float32)
-        self._matrix[row[column >= 0] // _BLOCK, row[column >= 0] % _BLOCK, column[column >= 0]] = weight[column >= 0]
+        self._from = np.r_[0, np.cumsum(np.where(self._column < 0, held_by, 0), dtype=np.int64)]
+        self._row, self._weight = np.empty(self._from[-1], np.int32), np.empty(self._from[-1], np.float32)
+        free = self._from[:-1].copy()
+        for row, i in enumerate(order):
+            terms, weights = vectors[i]
+            column = self._column[terms]
+            self._matrix[row // _BLOCK, row % _BLOCK, column[column >= 0]] = weights[column >= 0]
+            at = free[terms[column < 0]]
+            self._row[at], self._weight[at] = row, weights[column < 0]
+            free[terms[column < 0]] += 1
         self._most = self._matrix.max(1)
-        row, term, weight = row[column < 0], term[column < 0], weight[column < 0]
-        by_term = np.argsort(term, kind="stable")
-        self._row, self._weight = row[by_term], weight[by_term]
-        self._from = np.r_[0, np.cumsum(np.bincount(term, minlength=n_terms))]
         self._row_of = {d: i for i, d in enumerate(self.doc_ids.tolist())}
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(rows, cosines) of the ``k`` examples nearest to a unit vector, leaving out ``without`` and those at 0."""
-        rows, found = np.empty(0, np.int64), np.empty(0)
-        if not len(self.doc_ids) or not len(terms):
-            return rows, found
-        column = self._column[terms]
-        frequent = np.zeros(self._most.shape[1], np.float32)
-        frequent[column[column >= 0]] = weights[column >= 0]
-        rare, weights = terms[column < 0], weights[column < 0]
-        first, n = self._from[rare], self._from[rare + 1] - self._from[rare]
-        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        scores = np.bincount(self._row[at], self._weight[at] * np.repeat(weights, n), minlength=self._most.shape[0] * _BLOCK).astype(float)
-        if without in self._row_of:
-            scores[self._row_of[without]] = -np.inf
-        scores = scores.reshape(-1, _BLOCK)
-        bound = (scores.max(1) + self._most @ frequent) * (1 + 1e-5)  # single precision may round it down
-        exact = np.full(scores.shape, -np.inf)
-        best = np.argsort(-bound, kind="stable")[:4]
-        exact[best] = scores[best] + self._matrix[best] @ frequent
-        least = max(np.partition(exact, -k, axis=None)[-k], 0.0) if exact.size >= k else 0.0
-        left = np.flatnonzero((bound >= least) & (bound > 0))
-        if len(left) > len(bound) // 4:  # one product over all is faster than many small ones
-            exact = scores + (self._matrix.reshape(-1, len(frequent)) @ frequent).reshape(scores.shape)
-        else:
-            exact[left] = scores[left] + self._matrix[left] @ frequent
-        exact = exact.ravel()
-        rows = np.flatnonzero((exact >= least) & (exact > 0))
-        rows = rows[np.argsort(-exact[rows], kind="stable")[:k]]
-        return rows, exact[rows]
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int, own: list[int | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each unit vector, (rows, cosines) of the ``k`` nearest examples with a cosine above 0.
+
+        An example is left out for the text that has its doc_id in ``own``.
+        Examples that are equally near to five digits are taken by doc_id. All texts that need a
+        block are multiplied with it at once.
+        """
+        blocks, _, columns = self._matrix.shape
+        if not blocks:
+            return [(np.empty(0, np.int64), np.empty(0)) for _ in texts]
+        frequent = np.zeros((len(texts), columns), np.float32)
+        scores = np.zeros((len(texts), blocks * _BLOCK), np.float32)
+        for i, (terms, weights) in enumerate(texts):
+            column = self._column[terms]
+            frequent[i, column[column >= 0]] = weights[column >= 0]
+            rare, weights = terms[column < 0], weights[column < 0]
+            spans = list(map(slice, self._from[rare].tolist(), self._from[rare + 1].tolist()))
+            if spans:
+                rows = np.concatenate([self._row[span] for span in spans])
+                shares = np.concatenate([self._weight[span] for span in spans]) * np.repeat(weights, [span.stop - span.start for span in spans])
+                scores[i] = np.bincount(rows, shares, minlength=scores.shape[1])
+            if own[i] in self._row_of:
+                scores[i, self._row_of[own[i]]] = -np.inf
+        scores = scores.reshape(len(texts), blocks, _BLOCK)
+        bound = (scores.max(2) + frequent @ self._most.T) * (1 + 1e-5)  # single precision may round it down
+        exact = np.full(scores.shape, -np.inf, np.float32)
+
+        def multiply(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(0)):
+                who = np.flatnonzero(wanted[:, block])
+                exact[who, block] = scores[who, block] + frequent[who] @ self._matrix[block].T
+
+        first = np.argsort(-bound, 1)[:, :_FIRST_BLOCKS]
+        best = np.zeros(bound.shape, bool)
+        np.put_along_axis(best, first, True, 1)
+        multiply(best)
+        near = np.take_along_axis(exact, first[:, :, None], 1).reshape(len(texts), -1)
+        least = np.zeros(len(texts), np.float32)
+        if near.shape[1] >= k:
+            least = np.maximum(np.partition(near, -k, axis=1)[:, -k] - _TIE, 0)
+        multiply(~best & (bound >= least[:, None]) & (bound > 0))
+        found = []
+        for cosines, low in zip(exact.reshape(len(texts), -1), least):
+            rows = np.flatnonzero((cosines >= low) & (cosines > 0))
+            rows = rows[np.lexsort((self.doc_ids[rows], -np.round(cosines[rows] / _TIE)))[:k]]
+            found.append((rows, cosines[rows].astype(float)))
+        return found
 
 
 def _counter(telling: list[str]) -> Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -213,7 +238,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts with the same words and label; document frequencies come from all documents. Words that no
     example holds count towards a text's length as words of one document.
     ``evidence`` lists the nearest examples with their label and cosine; a
-    document is never its own evidence. Texts that share no word with any
+    document is never its own evidence, and equally near examples are taken
+    by doc_id. Texts that share no word with any
     example, empty and null ones included, have no neighbours. Without
     labels, every text scores 0.
     """
@@ -221,15 +247,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     examples = cut_lineage(_examples(documents, known))
     telling = _telling_terms(examples)
 
-    def make_counts():
-        counter = _counter(telling)
-        return lambda doc_id, label, text: (doc_id, label, *(part.view(np.int64) for part in counter(text)))
+    def hashes(doc_id, text):
+        return (np.fromiter(map(xxhash.xxh3_64_intdigest, set(_words(text))), np.uint64).view(np.int64).tolist(),)
 
-    schema = "doc_id long, label int, words array<long>, counts array<long>, telling array<long>, hits array<long>"
-    found = map_rows(examples.select("doc_id", "label", "text"), make_counts, schema).dropDuplicates(["doc_id"]).toArrow()
-    parts = [[row.values.to_numpy() for row in found[c]] for c in ("words", "counts", "telling", "hits")]
-    parts[0] = [words.view(np.uint64) for words in parts[0]]
-    vocabulary = np.unique(np.concatenate(parts[0] or [np.empty(0, np.uint64)]))
+    # the examples' words, as bounded as the examples are
+    words = map_rows(examples.select("doc_id", "text"), lambda: hashes, "words array<long>").select(F.explode("words").alias("word")).distinct()
+    vocabulary = np.sort(words.toArrow()["word"].to_numpy().view(np.uint64))
     n_terms = len(vocabulary) + len(telling)
     context = documents.sparkSession.sparkContext
     shared_terms = context.broadcast((telling, vocabulary))
@@ -243,26 +266,33 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     held_by = _document_counts(counted, n_terms)
     idf = 1 + np.log((1 + held_by[-1]) / (1 + np.r_[held_by[:-1], 1]))
     idf[len(vocabulary) : -1] *= _TELLING_WEIGHT
-    vectors = [_unit(*_terms(counted, vocabulary), idf) for counted in zip(*parts)]
+    found = counted.join(examples.select("doc_id", "label"), "doc_id").dropDuplicates(["doc_id"]).toArrow()
+    vectors = []
+    for packed in found["packed"]:
+        terms, weights = _unit(*_unpack(packed.as_py()), idf)
+        vectors.append((terms.copy(), weights.astype(np.float32)))
     index = ExampleIndex(found["doc_id"].to_pylist(), found["label"].to_pylist(), vectors, n_terms)
+    del found, vectors
     shared = context.broadcast((index, idf))
+    del index
 
-    def search():
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, idf = shared.value
-
-        def vote(doc_id, packed):
-            near, cosine = index.nearest(*_unit(*_unpack(packed), idf), NEIGHBOURS, doc_id)
-            toxic, total = index.labels[near] == 1, (cosine**2).sum() or 1.0
-            evidence = list(zip(index.doc_ids[near].tolist(), index.labels[near].tolist(), cosine.tolist()))
-            return (
-                doc_id, float((cosine[toxic] ** 2).sum() / total), float((cosine[~toxic] ** 2).sum() / total),
-                [{"doc_id": d, "label": y, "cosine": c} for d, y, c in evidence],
-            )
-
-        return vote
+        for batch in batches:
+            for first in range(0, len(batch), _TEXTS):
+                doc_ids, packed = (c.to_pylist() for c in batch.slice(first, _TEXTS).columns)
+                near = index.nearest([_unit(*_unpack(p), idf) for p in packed], NEIGHBOURS, doc_ids)
+                votes = [(index.labels[rows] == 1, cosines**2, (cosines**2).sum() or 1.0) for rows, cosines in near]
+                evidence = [
+                    [{"doc_id": d, "label": y, "cosine": c} for d, y, c in zip(index.doc_ids[rows].tolist(), index.labels[rows].tolist(), cosines.tolist())]
+                    for rows, cosines in near]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(doc_ids, pa.int64()), pa.array([float(v[toxic].sum() / total) for toxic, v, total in votes]),
+                    pa.array([float(v[~toxic].sum() / total) for toxic, v, total in votes]), pa.array(evidence, _EVIDENCE),
+                ], ["doc_id", "toxic", "clean", "evidence"])
 
     schema = "doc_id long, toxic double, clean double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
-    votes = cut_lineage(map_rows(counted, search, schema))
+    votes = cut_lineage(counted.mapInArrow(search, schema))
 
     seen = votes.join(examples.select("doc_id", "label"), "doc_id").groupBy("toxic", "clean", "label").count().collect()
     chances = np.array([-30.0, 0.0, 0.0])

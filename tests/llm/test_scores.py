@@ -101,14 +101,43 @@ def test_bound_is_the_exact_binomial_one(n, limit, chance):
     assert (k < 0 or tail(k) <= chance) and tail(k + 1) > chance
 
 
-def test_block_max_search_equals_brute_force():
+@pytest.mark.parametrize("terms, share", [(40, 0.1), (3000, 0.01)])
+def test_block_max_search_equals_brute_force(terms, share):
+    """With all terms frequent, and with most terms held as postings."""
     rng = np.random.default_rng(7)
-    dense = rng.random((700, 40)) * (rng.random((700, 40)) < 0.1)
+    dense = rng.random((700, terms)) * (rng.random((700, terms)) < share)
     dense = dense[dense.any(1)]
+    dense[500:520] = dense[500]  # ties, which go by doc_id
     dense /= np.linalg.norm(dense, axis=1)[:, None]
-    vectors = [(np.flatnonzero(v), v[v > 0]) for v in dense]
-    index = toxicity.ExampleIndex(list(range(len(dense))), [0] * len(dense), vectors, 40)
-    for i in range(0, len(dense), 7):
-        rows, cosines = index.nearest(*vectors[i], 15, i)
+    vectors = [(np.flatnonzero(v), v[v > 0].astype(np.float32)) for v in dense]
+    ids = rng.permutation(len(dense))
+    index = toxicity.ExampleIndex(ids.tolist(), [0] * len(dense), vectors, terms)
+    asked = [*range(0, len(dense), 7), 500]
+    for i, (rows, cosines) in zip(asked, index.nearest([vectors[i] for i in asked], 15, ids[asked].tolist())):
         want = np.sort(np.delete(dense @ dense[i], i))[::-1][:15]
-        assert np.allclose(cosines, want[want > 0]) and i not in index.doc_ids[rows]
+        assert np.allclose(cosines, want[want > 0], atol=1e-5) and ids[i] not in index.doc_ids[rows]
+    copies = sorted(ids[500:520].tolist())
+    copies.remove(ids[500])
+    assert index.doc_ids[rows].tolist() == copies[:15]
+
+
+def test_scores_rest_on_plain_cosine(spark):
+    """Cosines of the evidence equal those of TF-IDF vectors worked out with dictionaries."""
+    rng = random.Random(8)
+    words = prose(4, 300).lower().replace(".", "").split()
+    texts = {i: " ".join(rng.choice(words) for _ in range(rng.randrange(5, 60))) for i in range(80)}
+    learnt = [d for d in texts if zlib.crc32(str(d).encode()) % 5]
+    labels = spark.createDataFrame([(d, 1, int(d % 9 == 0)) for d in learnt], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.evidence for r in toxicity.score_toxicity(table(spark, list(texts.items())), labels).collect()}
+    held_by = {w: sum(w in t.split() for t in texts.values()) for w in words}
+    known = {w for d in learnt for w in texts[d].split()}
+
+    def vector(text):
+        weights = {w: (1 + math.log(text.split().count(w))) * (1 + math.log(81 / (1 + (held_by[w] if w in known else 1)))) for w in set(text.split())}
+        length = math.sqrt(sum(v * v for v in weights.values()))
+        return {w: v / length for w, v in weights.items()}
+
+    vectors = {d: vector(t) for d, t in texts.items()}
+    for d in texts:
+        cosines = sorted((sum(v * vectors[e].get(w, 0) for w, v in vectors[d].items()) for e in learnt if e != d), reverse=True)
+        assert np.allclose([e.cosine for e in got[d]], cosines[:15], atol=1e-5)
