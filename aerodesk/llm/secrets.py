@@ -42,11 +42,12 @@ _LIMITS = {
     "mixed": (3.5, 3.57, 3.64, 3.72, 3.78, 3.82, 3.88, 3.89, 3.9),
 }
 # Long strings that are no secrets: placeholders, identifiers in UUID form, paths and hyphenated names.
+# Possessive quantifiers (*+) never give characters back, so each pattern reads a string once.
 ALLOWED = (
-    r"[^/=]*(example|sample|placeholder|changeme|xxxx|your[-_]?(key|token|secret))[^/=]*=*",
+    r"(?=[^/=]*?(?:example|sample|placeholder|changeme|xxxx|your[-_]?(?:key|token|secret)))[^/=]*+=*+",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"/?([A-Za-z_-]+/)+[A-Za-z_-]*",
-    r"([A-Za-z]+|[0-9]+)([-_=]+([A-Za-z]+|[0-9]+))*[-_=]*",
+    r"/?(?:[A-Za-z_-]++/)++[A-Za-z_-]*+",
+    r"(?:[A-Za-z]++|[0-9]++)(?:[-_=]++(?:[A-Za-z]++|[0-9]++))*+[-_=]*+",
 )
 
 
@@ -113,9 +114,20 @@ def _place(span: Span) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
 
+def _joined(spans: list[Span]) -> list[tuple[int, int]]:
+    """The stretches that ``spans``, ordered by start, cover together."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in spans:
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _without(start: int, end: int, holes: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """What is left of start to end outside ``holes``, if long enough for a key."""
-    for s, e in [*sorted(holes), (end, end)]:
+    """What is left of start to end outside ``holes``, which are in order, if long enough for a key."""
+    for s, e in [*holes, (end, end)]:
         if min(s, end) - start >= SHORTEST:
             yield start, min(s, end)
         start = max(start, e)
@@ -123,10 +135,16 @@ def _without(start: int, end: int, holes: list[tuple[int, int]]) -> Iterator[tup
 
 def secret_spans(text: str, allowed: re.Pattern) -> list[Span]:
     """All spans of one text: the known shapes, and varied strings outside them that ``allowed`` does not match."""
-    known = base_spans(text)
-    found = list(known)
+    found = base_spans(text)
+    known = _joined(found)
+    first_known = 0
     for m in _CANDIDATE.finditer(text):
-        for start, end in _without(*m.span(), [(s, e) for s, e, _ in known if s < m.end() and m.start() < e]):
+        while first_known < len(known) and known[first_known][1] <= m.start():
+            first_known += 1
+        last_known = first_known
+        while last_known < len(known) and known[last_known][0] < m.end():
+            last_known += 1
+        for start, end in _without(*m.span(), known[first_known:last_known]):
             if allowed.fullmatch(text, start, end):
                 continue
             harmless = [p.span() for p in _PART.finditer(text, start, end) if allowed.fullmatch(p[0])]
