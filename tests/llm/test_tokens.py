@@ -25,7 +25,6 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def ids_of(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text, end: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
@@ -33,6 +32,8 @@ def test_encoder_equals_the_tokenizer(vocabulary, ids_of):
     rng = random.Random(2)
     parts = ["word", "Über", "naïve's", "it's", "don't.", "x1y2", "42", "...", "!?", "<|endoftext|>", "\n", "\t", "  ", "　", "\xa0", "é,", "中文。", "😀", "a\x1cb", "ª", "ǅ"]
     texts = ["".join(rng.choice(parts) + rng.choice(["", " ", " ", " ", "  "]) for _ in range(30)) for _ in range(400)]
+    special = "<|endoftext|>"
+    texts += [special, f"{special}start", f"in{special}side", f"in {special} side", f"end {special}", f"{special}{special} {special}", f"word {special}. ", f" {special}  x"]
     for _ in range(2):  # the second time, pieces come from memory
         assert [x + b"\0\0\0\0" for x in encoder(vocabulary).encode(texts)] == [ids_of(t, 0) for t in texts]
 
