@@ -183,3 +183,24 @@ def top_up_wallets(users: DataFrame, ledger: DataFrame, topups: DataFrame) -> To
         ]
     )
     return TopupResult(verdicts, new_users, ledger.unionByName(new_rows))
+
+
+# ---------------------------------------------------------------- running short
+
+
+def from_first_shortfall(events: DataFrame, order: str) -> DataFrame:
+    """Add ``late`` and ``left`` to wallet events: whether a traveler may have run short by then, and what was left at that point.
+
+    ``events`` has user_id, ``order``, opening, cents (the amount an event asks
+    for, null for credits) and change (what it adds to the balance if it goes
+    through). As long as everything asked for so far is covered, all of it was
+    granted, so the balance is a plain running sum, also given as
+    ``balance_after``. Only events from the first shortfall on depend on each
+    other one by one; a traveler with a large share of all events is not
+    gathered in one task before that.
+    """
+    summed = running_sum(events, ["user_id"], [order], "change", "_moved").withColumn("balance_after", F.col("opening") + F.col("_moved"))
+    before = F.col("balance_after") - F.col("change")
+    first = summed.where(before < F.col("cents")).groupBy("user_id").agg(F.min(F.struct(order, before.alias("left"))).alias("_first"))
+    late = F.coalesce(F.col(order) >= F.col(f"_first.{order}"), F.lit(False))
+    return summed.join(first, "user_id", "left").select(*events.columns, "balance_after", late.alias("late"), F.col("_first.left").alias("left"))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from aerodesk.functions import text
 from aerodesk.functions.folds import ordered_fold
 from aerodesk.functions.sequence import running_sum, with_sequence
+from aerodesk.operators.accounts import from_first_shortfall
 from aerodesk.operators.seats import cabin_of
 from aerodesk.session import cut_lineage
 from aerodesk.sources import schemas
@@ -179,12 +180,16 @@ def _funds(outcomes: DataFrame) -> DataFrame:
         F.sum("fare_cents").alias("_asked"), F.first("balance_cents").alias("_bal")
     )
     tight = payers.join(demand.where(F.col("_asked") > F.col("_bal")).select("user_id"), "user_id", "left_semi")
-    # Balances only fall during admission, so a fare above the opening balance is never
-    # covered; such requests are short without entering the fold and never debit.
+    # Balances only fall during admission, so a fare above the opening balance, or above what is
+    # left at the first shortfall, is never covered; such requests are short without entering the fold.
     hopeless = tight.where(F.col("fare_cents") > F.col("balance_cents")).select("seq")
-    folded = ordered_fold(tight.where(F.col("fare_cents") <= F.col("balance_cents")), "user_id", ["seq"],
-                          _wallet_start, _wallet_step, "seq long")
-    return hopeless.unionByName(folded)
+    hopeful = tight.where(F.col("fare_cents") <= F.col("balance_cents"))
+    change = F.when(F.col("debits"), -F.col("fare_cents")).otherwise(F.lit(0))
+    late = cut_lineage(from_first_shortfall(
+        hopeful.select("*", F.col("balance_cents").alias("opening"), F.col("fare_cents").alias("cents"), change.alias("change")), "seq"
+    ).where("late").select("seq", "user_id", "fare_cents", "debits", F.col("left").alias("balance_cents")))
+    folded = ordered_fold(late.where("fare_cents <= balance_cents"), "user_id", ["seq"], _wallet_start, _wallet_step, "seq long")
+    return hopeless.unionByName(late.where("fare_cents > balance_cents").select("seq")).unionByName(folded)
 
 
 @dataclass(frozen=True)

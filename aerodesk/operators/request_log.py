@@ -396,24 +396,36 @@ def _wallet_events(reqs, seats, topups, resolved, users_born) -> DataFrame:
         users_born.select("user_id", _cents(F.col("opening")).alias("opening")), "user_id")
 
 
+def _change() -> Column:
+    """What a wallet event adds to the balance if it goes through."""
+    return F.when(F.col("kind") == 1, F.col("cents")).when(F.col("debits"), -F.col("cents")).otherwise(F.lit(0))
+
+
 def _contested_wallets(events: DataFrame) -> DataFrame:
     """Outcome of every event of travelers whose opening balance may not cover all they ask for.
 
-    Only these depend on the order of events one by one.
+    Only their events from the first possible shortfall on depend on the
+    order of events one by one.
     """
     asked = events.groupBy("user_id").agg(
         F.sum(F.when(F.col("kind") == 0, F.col("cents"))).alias("_asked"), F.first("opening").alias("_opening"))
     tight = events.join(asked.where(F.col("_asked") > F.col("_opening")).select("user_id"), "user_id", "left_semi")
-    folded = ordered_fold(tight, "user_id", ["gseq"], _wallet_start, _wallet_step,
+    ready = tight.select(
+        "user_id", "gseq", "kind", "opening", "debits", F.col("cents").alias("amount"),
+        F.when(F.col("kind") == 0, F.col("cents")).alias("cents"), _change().alias("change"))
+    told = cut_lineage(accounts.from_first_shortfall(ready, "gseq"))
+    late = told.where("late").select("user_id", "gseq", "kind", "debits", F.col("amount").alias("cents"), F.col("left").alias("opening"))
+    folded = ordered_fold(late, "user_id", ["gseq"], _wallet_start, _wallet_step,
                           "gseq long, funds_ok boolean, balance_after_cents long")
-    return folded.join(tight.select("gseq", "kind", "user_id"), "gseq")
+    early = told.where("not late").select(
+        "gseq", F.lit(True).alias("funds_ok"), F.col("balance_after").alias("balance_after_cents"), "kind", "user_id")
+    return early.unionByName(folded.join(late.select("gseq", "kind", "user_id"), "gseq"))
 
 
 def _all_wallets(events: DataFrame, contested: DataFrame) -> DataFrame:
     """``contested`` and the events of all other travelers, whose balances are plain running sums."""
     covered = events.join(contested.select("user_id").distinct(), "user_id", "left_anti")
-    change = F.when(F.col("kind") == 1, F.col("cents")).when(F.col("debits"), -F.col("cents")).otherwise(F.lit(0))
-    summed = running_sum(covered, ["user_id"], ["gseq"], change, "_moved")
+    summed = running_sum(covered, ["user_id"], ["gseq"], _change(), "_moved")
     return contested.unionByName(summed.select(
         "gseq", F.lit(True).alias("funds_ok"), (F.col("opening") + F.col("_moved")).alias("balance_after_cents"),
         "kind", "user_id"))
