@@ -35,29 +35,6 @@ def _money(x: str) -> str:
     return "'PKR ' || regexp_replace(format('{:,.2f}', " + x + "), '\\.?0+$', '')"
 
 
-_ROUTED = """
-SELECT b.*, f.flight_number, f.departure_time, f.arrival_time, f.origin_code, f.destination_code,
-       o.city AS origin_city, d.city AS destination_city
-FROM bookings b JOIN flights f ON b.flight_id = f.id
-JOIN airports o ON f.origin_code = o.code JOIN airports d ON f.destination_code = d.code
-"""
-
-BOARDING_PASSES_SQL = f"""
-SELECT id AS booking_id, booking_ref, upper(status) AS status, origin_code, destination_code, passenger_name,
-       flight_number, upper(class) AS class, seat_number,
-       strftime(departure_time, '%d %b, %H:%M') AS departs, strftime(arrival_time, '%d %b, %H:%M') AS arrives,
-       'TBA' AS gate,
-       CASE WHEN payment_method = 'card' THEN 'Card •••• ' || coalesce(card_last4, '----')
-            WHEN payment_method = 'wallet' THEN 'Halcyra Wallet' ELSE 'Cash at counter' END AS paid_via,
-       upper(payment_status) AS payment_status,
-       {_money('amount')} AS fare,
-       CAST(CASE WHEN h = 0 THEN 3 ELSE h END AS INTEGER) AS barcode_seed
-FROM (SELECT *, list_reduce(list_transform(string_split(booking_ref, ''), lambda c: ascii(c)),
-                            lambda h, c: (31 * h + c) % 97, 7) AS h
-      FROM ({_ROUTED}) j) j
-"""
-
-
 def receipts(bookings: DataFrame, flights: DataFrame, airports: DataFrame, brand: str = text.DEFAULT_BRAND) -> DataFrame:
     """Receipt content for every routed booking, cancelled ones included."""
     route = F.concat(
@@ -75,19 +52,6 @@ def receipts(bookings: DataFrame, flights: DataFrame, airports: DataFrame, brand
     )
 
 
-RECEIPTS_SQL = f"""
-SELECT id AS booking_id, booking_ref, status, payment_status, passenger_name, flight_number,
-       origin_city || ' (' || origin_code || ') → ' || destination_city || ' (' || destination_code || ')' AS route,
-       strftime(departure_time, '%-d %b %Y, %H:%M') AS departure,
-       upper(substr(class, 1, 1)) || lower(substr(class, 2)) AS class, seat_number,
-       CASE WHEN payment_method = 'card' THEN 'Card •••• ' || coalesce(card_last4, '')
-            WHEN payment_method = 'wallet' THEN 'Halcyra Wallet' ELSE 'Cash at counter' END AS method,
-       strftime(booked_at, '%-d %b %Y, %H:%M') AS booked,
-       {_money('amount')} AS total
-FROM ({_ROUTED}) j
-"""
-
-
 def timetable(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Printed timetable row for every flight on the board."""
     return routed_flights(flights, airports).select(

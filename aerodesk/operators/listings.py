@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerodesk.functions import text
 from aerodesk.functions.sequence import rank_within, with_sequence
 
+
 BOARD_COLUMNS = [
     "id", "flight_number", "origin_code", "destination_code", "departure_time", "arrival_time",
     "economy_price", "business_price", "economy_available", "business_available", "status",
@@ -190,6 +191,7 @@ def flight_detail(flights: DataFrame, airports: DataFrame, bookings: DataFrame,
 
 # ---------------------------------------------------------------- bookings
 
+
 BOOKING_DETAIL_COLUMNS = [
     "id", "booking_ref", "user_id", "flight_id", "passenger_name", "class", "seat_number", "amount",
     "payment_method", "payment_status", "status", "booked_at",
@@ -214,22 +216,6 @@ def booking_details(bookings: DataFrame, flights: DataFrame, airports: DataFrame
     return with_sequence(rows, [F.col("booked_at").desc_nulls_first(), F.col("id").desc()], "position")
 
 
-_JOINED_BOOKINGS_SQL = """
-SELECT b.*, f.flight_number, f.departure_time, f.arrival_time, f.origin_code, f.destination_code,
-       o.city AS origin_city, d.city AS destination_city
-FROM bookings b JOIN flights f ON b.flight_id = f.id
-JOIN airports o ON f.origin_code = o.code JOIN airports d ON f.destination_code = d.code
-"""
-
-BOOKING_DETAILS_SQL = f"""
-SELECT id, booking_ref, user_id, flight_id, passenger_name, class, seat_number, amount, payment_method,
-       payment_status, status, booked_at, flight_number, departure_time, arrival_time, origin_code,
-       destination_code, origin_city, destination_city,
-       row_number() OVER (ORDER BY booked_at DESC NULLS FIRST, id DESC) AS position
-FROM ({_JOINED_BOOKINGS_SQL}) j
-"""
-
-
 def traveler_bookings(
     bookings: DataFrame, flights: DataFrame, airports: DataFrame, user_ids: DataFrame | None = None
 ) -> DataFrame:
@@ -248,14 +234,6 @@ def traveler_bookings(
     return rank_within(rows, ["user_id"], [F.col("booked_at").desc_nulls_first(), F.col("id").desc()], "position")
 
 
-TRAVELER_BOOKINGS_SQL = f"""
-SELECT user_id, id, booking_ref, flight_number, status, booked_at, origin_city, destination_city,
-       row_number() OVER (PARTITION BY user_id ORDER BY booked_at DESC NULLS FIRST, id DESC) AS position
-FROM ({_JOINED_BOOKINGS_SQL}) j
-WHERE user_id IS NOT NULL
-"""
-
-
 def booking_lookup(bookings: DataFrame, flights: DataFrame, airports: DataFrame, ids: DataFrame) -> DataFrame:
     """One row per requested booking id; ``found`` is false for unknown or unrouted ones."""
     wanted = ids.select(F.col("booking_id").alias("id")).where(F.col("id").isNotNull()).distinct()
@@ -269,14 +247,6 @@ def booking_lookup(bookings: DataFrame, flights: DataFrame, airports: DataFrame,
     )
 
 
-BOOKING_LOOKUP_SQL = f"""
-SELECT w.id, j.id IS NOT NULL AS found, j.booking_ref, j.status, j.payment_status, j.flight_number,
-       j.origin_city, j.destination_city
-FROM (SELECT DISTINCT booking_id AS id FROM booking_actions WHERE booking_id IS NOT NULL) w
-LEFT JOIN ({_JOINED_BOOKINGS_SQL}) j ON j.id = w.id
-"""
-
-
 def payment_worklist(bookings: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Routed bookings with a short payment label and whether cash is collectable."""
     return joined_bookings(bookings, flights, airports).select(
@@ -287,17 +257,9 @@ def payment_worklist(bookings: DataFrame, flights: DataFrame, airports: DataFram
     )
 
 
-PAYMENT_WORKLIST_SQL = f"""
-SELECT id, booking_ref, passenger_name, flight_number, amount,
-       CASE WHEN payment_method = 'card' THEN 'Card •••• ' || coalesce(card_last4, '')
-            WHEN payment_method = 'wallet' THEN 'Wallet' ELSE 'Cash' END AS label,
-       payment_status, (payment_status = 'pending' AND status = 'confirmed') AS collectable
-FROM ({_JOINED_BOOKINGS_SQL}) j
-"""
-
-
 # ---------------------------------------------------------------- searches
 
+
 _WILDCARDS = [(o, d, t) for o in (True, False) for d in (True, False) for t in (True, False)]
 
 

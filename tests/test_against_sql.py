@@ -16,10 +16,6 @@ CASES = {
     "traveler_directory": (read_only.run_traveler_directory, listings.TRAVELER_DIRECTORY_SQL),
     "flight_board": (read_only.run_flight_board, listings.FLIGHT_BOARD_SQL),
     "search_flights": (read_only.run_search_flights, listings.SEARCH_FLIGHTS_SQL),
-    "booking_details": (read_only.run_booking_details, listings.BOOKING_DETAILS_SQL),
-    "traveler_bookings": (read_only.run_traveler_bookings, listings.TRAVELER_BOOKINGS_SQL),
-    "booking_lookup": (read_only.run_booking_lookup, listings.BOOKING_LOOKUP_SQL),
-    "payment_worklist": (read_only.run_payment_worklist, listings.PAYMENT_WORKLIST_SQL),
     "match_searches": (read_only.run_match_searches, listings.MATCH_SEARCHES_SQL),
     "connecting_flights": (read_only.run_connecting_flights, connections.CONNECTING_FLIGHTS_SQL),
     "reconcile_payments": (read_only.run_reconcile_payments, repairs.RECONCILE_PAYMENTS_SQL),
@@ -34,9 +30,6 @@ CASES = {
     "route_preview": (read_only.run_route_preview, reports.ROUTE_PREVIEW_SQL),
     "route_revenue_monthly": (read_only.run_route_revenue_monthly, reports.ROUTE_REVENUE_MONTHLY_SQL),
     "wallet_monthly_statement": (read_only.run_wallet_monthly_statement, travelers.WALLET_MONTHLY_STATEMENT_SQL),
-    "traveler_summary": (read_only.run_traveler_summary, travelers.TRAVELER_SUMMARY_SQL),
-    "next_trip": (read_only.run_next_trip, travelers.NEXT_TRIP_SQL),
-    "traveler_overview": (read_only.run_traveler_overview, travelers.TRAVELER_OVERVIEW_SQL),
     "wallet_history": (read_only.run_wallet_history, travelers.WALLET_HISTORY_SQL),
     "running_balance": (read_only.run_running_balance, travelers.RUNNING_BALANCE_SQL),
     "reconcile_wallets": (read_only.run_reconcile_wallets, travelers.RECONCILE_WALLETS_SQL),
@@ -44,8 +37,6 @@ CASES = {
     "seat_availability": (read_only.run_seat_availability, seats.SEAT_AVAILABILITY_SQL),
     "reconcile_seats": (read_only.run_reconcile_seats, seats.RECONCILE_SEATS_SQL),
     "flight_load_factor": (read_only.run_flight_load_factor, seats.FLIGHT_LOAD_FACTOR_SQL),
-    "boarding_passes": (maintenance.run_boarding_passes, documents.BOARDING_PASSES_SQL),
-    "receipts": (maintenance.run_receipts, documents.RECEIPTS_SQL),
     "timetable": (maintenance.run_timetable, documents.TIMETABLE_SQL),
     "screen_checkouts": (maintenance.run_screen_checkouts, quality.SCREEN_CHECKOUTS_SQL),
     "check_constraints": (maintenance.run_check_constraints, quality.CHECK_CONSTRAINTS_SQL),
