@@ -15,6 +15,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ _FOLDS, _HELD_OUT = 5, 0
 _BLOCK = 64
 _FREQUENT = 512  # terms kept as columns of a matrix; all others as postings
 _FIRST_BLOCKS = 4  # searched first, to learn how near the neighbours are
-_TEXTS = 128  # searched at once
+_TEXTS = 256  # searched at once
 _TIE = 1e-5
+_REMEMBERED = 1 << 20  # words
 _TELLING_WEIGHT = 10.0
 _MIN_EVIDENCE = 18.0  # of the G statistic; chance alone reaches it for one term in 45,000
 _MIN_RATIO = 10.0
@@ -124,7 +126,11 @@ class ExampleIndex:
         least = np.zeros(len(texts), np.float32)
         if near.shape[1] >= k:
             least = np.maximum(np.partition(near, -k, axis=1)[:, -k] - _TIE, 0)
-        multiply(~best & (bound >= least[:, None]) & (bound > 0))
+        wanted = ~best & (bound >= least[:, None]) & (bound > 0)
+        if wanted.mean() > 0.3:  # one product over all is faster than many small ones
+            exact = scores + (frequent @ self._matrix.reshape(-1, columns).T).reshape(scores.shape)
+        else:
+            multiply(wanted)
         found = []
         for cosines, low in zip(exact.reshape(len(texts), -1), least):
             rows = np.flatnonzero((cosines >= low) & (cosines > 0))
@@ -133,33 +139,48 @@ class ExampleIndex:
         return found
 
 
-def _counter(telling: list[str]) -> Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """A function of a text: hashes and counts of its words, places and counts of its ``telling`` terms."""
-    place = {t: i for i, t in enumerate(telling)}
-    stems = [(n, {t[:n]: i for t, i in place.items() if len(t) == n + 1 and t[-1] == "*"}) for n in _STEM_LETTERS]
+def _counter(vocabulary: np.ndarray, telling: list[str]) -> Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function of a text: its terms, their counts, and the counts of words outside ``vocabulary``.
 
-    def count(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        words = Counter(_words(text))
-        hits: Counter[int] = Counter({place[w]: words[w] for w in words.keys() & place.keys()})
-        for n, stem in stems:
-            for w in words if stem else ():
-                if (i := stem.get(w[:n])) is not None:
-                    hits[i] += words[w]
+    ``vocabulary`` holds sorted word hashes; terms are places in it, and after
+    them those in ``telling``. Places are remembered for up to about a
+    million words.
+    """
+    told = {t: len(vocabulary) + i for i, t in enumerate(telling)}
+    places: dict[str, int] = {}
+    tells: dict[str, list[int]] = {}  # only words with telling terms
+
+    def learn(words: list[str]) -> None:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        counts = np.fromiter(words.values(), np.int64, len(words))
-        return hashes, counts, np.fromiter(hits, np.int64, len(hits)), np.fromiter(hits.values(), np.int64, len(hits))
+        at = np.searchsorted(vocabulary, hashes)
+        at[at == len(vocabulary)] = 0
+        known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(words), bool)
+        places.update(zip(words, np.where(known, at, -1).tolist()))
+        for word in words if told else ():
+            terms = [told[t] for t in (word, *[word[:n] + "*" for n in _STEM_LETTERS if len(word) > n]) if t in told]
+            if terms:
+                tells[word] = terms
+
+    def count(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = Counter(_words(text))
+        if len(places) > _REMEMBERED:
+            places.clear()
+            tells.clear()
+        if new := [*filterfalse(places.__contains__, words)]:
+            learn(new)
+        hits: Counter[int] = Counter()
+        for word in filter(tells.__contains__, words):
+            for term in tells[word]:
+                hits[term] += words[word]
+        at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+        n = np.fromiter(words.values(), np.int64, len(words))
+        known = at >= 0
+        terms = np.concatenate([at[known], np.fromiter(hits, np.int64, len(hits))])
+        return terms, np.concatenate([n[known], np.fromiter(hits.values(), np.int64, len(hits))]), n[~known]
 
     return count
 
 
-def _terms(counted: tuple[np.ndarray, ...], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(terms, counts, counts of words outside ``vocabulary``); telling terms follow the vocabulary's."""
-    hashes, counts, telling, hits = counted
-    at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-    known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-    return np.r_[at[known], telling + len(vocabulary)], np.r_[counts[known], hits], counts[~known]
-
-
 def _unit(terms: np.ndarray, counts: np.ndarray, others: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The unit vector of a text. ``others`` are counts of words that no example holds; the last of ``idf`` is theirs."""
     weights = (1 + np.log(counts)) * idf[terms]
@@ -167,13 +188,16 @@ def _unit(terms: np.ndarray, counts: np.ndarray, others: np.ndarray, idf: np.nda
 
 
 def _pack(terms: np.ndarray, counts: np.ndarray, others: np.ndarray) -> bytes:
-    return zlib.compress(np.r_[len(terms), terms, counts, others].astype(np.int32).tobytes(), 1)
+    """All three in a few bytes a term: terms in order as differences, and equal bytes of all numbers side by side."""
+    order = np.argsort(terms)
+    numbers = np.concatenate([[len(terms)], np.diff(terms[order], prepend=0), counts[order], others]).astype("<i4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    numbers = np.frombuffer(zlib.decompress(packed), np.int32)
+    numbers = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
     n = numbers[0]
-    return numbers[1 : n + 1], numbers[n + 1 : 2 * n + 1], numbers[2 * n + 1 :]
+    return np.cumsum(numbers[1 : n + 1]), numbers[n + 1 : 2 * n + 1], numbers[2 * n + 1 :]
 
 
 def _document_counts(counted: DataFrame, n_terms: int) -> np.ndarray:
@@ -259,14 +283,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def make_packed():
         telling, vocabulary = shared_terms.value
-        counter = _counter(telling)
-        return lambda doc_id, text: (doc_id, _pack(*_terms(counter(text), vocabulary)))
+        count = _counter(vocabulary, telling)
+        return lambda doc_id, text: (doc_id, _pack(*count(text)))
 
     counted = cut_lineage(map_rows(texts(documents), make_packed, "doc_id long, packed binary"))
     held_by = _document_counts(counted, n_terms)
     idf = 1 + np.log((1 + held_by[-1]) / (1 + np.r_[held_by[:-1], 1]))
     idf[len(vocabulary) : -1] *= _TELLING_WEIGHT
-    found = counted.join(examples.select("doc_id", "label"), "doc_id").dropDuplicates(["doc_id"]).toArrow()
+    labelled = F.broadcast(examples.select("doc_id", "label"))  # as bounded as the sample
+    found = counted.join(labelled, "doc_id").dropDuplicates(["doc_id"]).toArrow()
     vectors = []
     for packed in found["packed"]:
         terms, weights = _unit(*_unpack(packed.as_py()), idf)
@@ -294,7 +319,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     schema = "doc_id long, toxic double, clean double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
     votes = cut_lineage(counted.mapInArrow(search, schema))
 
-    seen = votes.join(examples.select("doc_id", "label"), "doc_id").groupBy("toxic", "clean", "label").count().collect()
+    seen = votes.join(labelled, "doc_id").groupBy("toxic", "clean", "label").count().collect()
     chances = np.array([-30.0, 0.0, 0.0])
     if seen:
         held = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
