@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerodesk.operators import accounts, admission, booking_actions, rebooking, repairs, request_log, schedule
+from aerodesk.operators import accounts, admission, booking_actions, rebooking, repairs, request_log, reseating, schedule, versions
 from aerodesk.session import new_folder
 from aerodesk.sources.tables import read_handled, read_requests, read_tables, read_version, write_version
 
@@ -96,6 +96,15 @@ def run_rebook_cancelled_flights(spark: SparkSession, location: str) -> DataFram
     return read_version(spark, folder, "outcomes")
 
 
+def run_reseat_passengers(spark: SparkSession, location: str) -> DataFrame:
+    """Give every passenger of a coming flight a seat of their own; each booking that changed or has none."""
+    t = read_tables(spark, location)
+    r = reseating.reseat_passengers(t.flights, t.bookings)
+    folder = new_folder(spark, "reseated")
+    write_version(spark, folder, {"bookings": r.bookings, "changes": r.changes})
+    return read_version(spark, folder, "changes")
+
+
 def run_repair_totals(spark: SparkSession, location: str) -> DataFrame:
     """Correct drifted seat counters and wallet balances; every stored total that was wrong."""
     r = repairs.repair_totals(read_tables(spark, location))
@@ -163,3 +172,9 @@ def apply_pending_requests(spark: SparkSession, state: str, logs: str, before: d
 def run_apply_request_log(spark: SparkSession, location: str) -> DataFrame:
     """Apply all five logs in one serial order; the verdict of every request handled so far."""
     return read_version(spark, apply_pending_requests(spark, location, location), "handled")
+
+
+def run_compare_versions(spark: SparkSession, location: str) -> DataFrame:
+    """What the nightly run over the logs in ``location`` changes in its tables."""
+    new = apply_pending_requests(spark, location, location)
+    return versions.compare_versions(read_tables(spark, location), read_tables(spark, new))
