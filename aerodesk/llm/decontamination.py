@@ -5,8 +5,10 @@ so the search is by containment: the share of the item's word shingles that
 the document holds. Items are partitioned by size. In each partition an
 item's MinHash sketch holds its lowest shingle hashes, one more than an item
 of that size can lack at the threshold; so a document that holds enough of
-the item always shares a value with the sketch, and no match is lost. Shared
-sketch values give candidates, which are verified by exact containment.
+the item always shares a value with the sketch, and no match is lost.
+Shingles that fewer items hold come first, which keeps a phrase that many
+items share from pairing its documents with all of them. Shared sketch
+values give candidates, which are verified by exact containment.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ MIN_CONTAINMENT = 0.8
 _FILTER_BITS = 1 << 24
 
 
-def _shingles(text: str, size: int) -> np.ndarray:
-    return np.unique(shingle_hashes(word_hashes(plain_words(text)), size)).view(np.int64)
+def _shingles(text: str | None, size: int) -> tuple[int, np.ndarray]:
+    """The shingle length of an item, ``size`` or all its words if it has fewer, and its shingles."""
+    hashes = word_hashes(plain_words(text))
+    size = min(size, len(hashes))
+    return size, np.unique(shingle_hashes(hashes, size)).view(np.int64) if size else np.empty(0, np.int64)
 
 
 def _filter_bits(items: DataFrame) -> np.ndarray:
@@ -42,23 +47,27 @@ def _filter_bits(items: DataFrame) -> np.ndarray:
 
 
 def contained_items(
-    documents: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = MIN_CONTAINMENT
+    documents: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = MIN_CONTAINMENT, min_words: int = 1
 ) -> DataFrame:
     """(doc_id, item_id, containment) for each document that holds at least ``threshold`` of an item's shingles.
 
-    Words are compared without ASCII case and punctuation. Items with fewer
-    than ``shingle_words`` words, null ones included, are too short to tell
-    from ordinary language and match nothing. Rows that share an id count as
+    Words are compared without ASCII case and punctuation. An item with fewer
+    than ``shingle_words`` words is one shingle: a document holds it if all
+    its words stand there in a row. Items with fewer than ``min_words`` words,
+    and always those without any, match nothing. Rows that share an id count as
     one document or item made of all their texts. Rows without an id are
     passed over, as no result could name them.
     """
     sized = map_rows(
         benchmark.where("item_id is not null").select("item_id", "text"),
-        lambda: lambda item_id, text: (item_id, _shingles(text, shingle_words)),
-        "item_id long, shingles array<long>",
-    )
+        lambda: lambda item_id, text: (item_id, *_shingles(text, shingle_words)),
+        "item_id long, words int, shingles array<long>",
+    ).where(F.col("words") >= min(min_words, shingle_words))
+    single = cut_lineage(sized.select("item_id", "words", F.explode("shingles").alias("h")).distinct())
+    lengths = sorted(r.words for r in single.select("words").distinct().collect())  # at most ``shingle_words`` of them
+    held_by = single.groupBy("h").agg(F.count("*").alias("items"))
     items = cut_lineage(
-        sized.select("item_id", F.explode("shingles").alias("h")).groupBy("item_id").agg(F.sort_array(F.collect_set("h")).alias("shingles"))
+        single.join(held_by, "h").groupBy("item_id").agg(F.sort_array(F.collect_set(F.struct("items", "h")))["h"].alias("shingles"))
     )
     bits = documents.sparkSession.sparkContext.broadcast(np.packbits(_filter_bits(items)))
 
@@ -66,7 +75,8 @@ def contained_items(
         known = np.unpackbits(bits.value).view(bool)
 
         def shared(doc_id, text):
-            h = shingle_hashes(word_hashes(plain_words(text)), shingle_words)
+            words = word_hashes(plain_words(text))
+            h = np.concatenate([np.empty(0, np.uint64), *[shingle_hashes(words, n) for n in lengths]])
             hits = h[known[(h & np.uint64(_FILTER_BITS - 1)).astype(np.int64)]]
             return doc_id, np.unique(hits).view(np.int64) if len(hits) else None
 
@@ -99,6 +109,10 @@ def run_contained_items(spark: SparkSession, location: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text holds no benchmark item; rows without an id stay."""
-    found = contained_items(documents, benchmark).select("doc_id").distinct()
+    """The rows of ``documents`` whose text holds no benchmark item; rows without an id stay.
+
+    Items with fewer than ``SHINGLE_WORDS`` words do not count here, as
+    ordinary language holds them too.
+    """
+    found = contained_items(documents, benchmark, min_words=SHINGLE_WORDS).select("doc_id").distinct()
     return documents.join(found, "doc_id", "left_anti").select(documents.columns)

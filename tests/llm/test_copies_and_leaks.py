@@ -105,3 +105,19 @@ def test_odd_rows_hold_no_leak(odd, odd_rows, empty, benchmark):
     assert decontamination.drop_contaminated(odd, frame).count() == len(odd_rows)
     assert decontamination.contained_items(empty, frame).count() == 0
     assert decontamination.contained_items(odd, frame.limit(0)).count() == 0
+
+
+def test_short_items_are_found_by_all_their_words(spark):
+    items = spark.createDataFrame([(1, "Blue whale."), (2, "whale"), (3, "one two three four"), (4, ""), (5, "..."), (6, None)], "item_id long, text string")
+    docs = table(spark, [(1, "a blue, WHALE sings"), (2, "whale blue"), (3, "one two three five four"), (4, "zero one two three four"), (5, None), (6, "whale")])
+    found = decontamination.contained_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (4, 3, 1.0), (6, 2, 1.0)]
+    assert decontamination.drop_contaminated(docs, items).count() == 6  # too short to tell from ordinary language
+
+
+def test_items_that_share_a_phrase(spark):
+    phrase = "choose the best answer to the question below"
+    items = [(i, f"{phrase} {prose(900 + i, 20)}") for i in range(30)]
+    docs = [(i, f"{prose(i, 50)} {items[i][1] if i < 5 else phrase} {prose(i + 50, 50)}") for i in range(20)]
+    found = decontamination.contained_items(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(5)]
