@@ -15,7 +15,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +31,12 @@ EXAMPLES_PER_LABEL = 10_000
 MAX_TERMS = 4096
 NEIGHBOURS = 15
 _FOLDS, _HELD_OUT = 5, 0
-_BLOCK = 64
+_BLOCK = 128
 _FREQUENT = 512  # terms kept as columns of a matrix; all others as postings
 _FIRST_BLOCKS = 4  # searched first, to learn how near the neighbours are
 _TEXTS = 256  # searched at once
 _TIE = 1e-5
+_LEAST = np.finfo(np.float32).tiny  # the least cosine above 0
 _REMEMBERED = 1 << 20  # words
 _TELLING_WEIGHT = 10.0
 _MIN_EVIDENCE = 18.0  # of the G statistic; chance alone reaches it for one term in 45,000
@@ -74,15 +74,16 @@ class ExampleIndex:
         self._column[frequent] = np.arange(len(frequent))
         self._matrix = np.zeros((-(-len(order) // _BLOCK), _BLOCK, len(frequent)), np.float32)
         self._from = np.r_[0, np.cumsum(np.where(self._column < 0, held_by, 0), dtype=np.int64)]
-        self._row, self._weight = np.empty(self._from[-1], np.int32), np.empty(self._from[-1], np.float32)
+        postings = np.empty(self._from[-1], [("row", np.int32), ("weight", np.float32)])
         free = self._from[:-1].copy()
         for row, i in enumerate(order):
             terms, weights = vectors[i]
             column = self._column[terms]
             self._matrix[row // _BLOCK, row % _BLOCK, column[column >= 0]] = weights[column >= 0]
             at = free[terms[column < 0]]
-            self._row[at], self._weight[at] = row, weights[column < 0]
+            postings["row"][at], postings["weight"][at] = row, weights[column < 0]
             free[terms[column < 0]] += 1
+        self._postings = postings.view(np.int64)  # a row and its weight side by side, read as one number
         self._most = self._matrix.max(1)
         self._row_of = {d: i for i, d in enumerate(self.doc_ids.tolist())}
 
@@ -102,38 +103,36 @@ class ExampleIndex:
             column = self._column[terms]
             frequent[i, column[column >= 0]] = weights[column >= 0]
             rare, weights = terms[column < 0], weights[column < 0]
-            spans = list(map(slice, self._from[rare].tolist(), self._from[rare + 1].tolist()))
-            if spans:
-                rows = np.concatenate([self._row[span] for span in spans])
-                shares = np.concatenate([self._weight[span] for span in spans]) * np.repeat(weights, [span.stop - span.start for span in spans])
-                scores[i] = np.bincount(rows, shares, minlength=scores.shape[1])
+            if len(rare):
+                first, end = self._from[rare], self._from[rare + 1]
+                found = np.concatenate([self._postings[a:b] for a, b in zip(first.tolist(), end.tolist())]).view(np.int32)
+                shares = found[1::2].view(np.float32) * np.repeat(weights, end - first)
+                scores[i] = np.bincount(found[::2], shares, minlength=scores.shape[1])
             if own[i] in self._row_of:
                 scores[i, self._row_of[own[i]]] = -np.inf
         scores = scores.reshape(len(texts), blocks, _BLOCK)
         bound = (scores.max(2) + frequent @ self._most.T) * (1 + 1e-5)  # single precision may round it down
-        exact = np.full(scores.shape, -np.inf, np.float32)
+        done = np.zeros(bound.shape, bool)
 
         def multiply(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(0)):
                 who = np.flatnonzero(wanted[:, block])
-                exact[who, block] = scores[who, block] + frequent[who] @ self._matrix[block].T
+                scores[who, block] += frequent[who] @ self._matrix[block].T
+            done[wanted] = True
 
-        first = np.argsort(-bound, 1)[:, :_FIRST_BLOCKS]
+        first = np.argpartition(-bound, min(_FIRST_BLOCKS, blocks) - 1, 1)[:, :_FIRST_BLOCKS]
         best = np.zeros(bound.shape, bool)
         np.put_along_axis(best, first, True, 1)
         multiply(best)
-        near = np.take_along_axis(exact, first[:, :, None], 1).reshape(len(texts), -1)
+        near = np.take_along_axis(scores, first[:, :, None], 1).reshape(len(texts), -1)
         least = np.zeros(len(texts), np.float32)
         if near.shape[1] >= k:
             least = np.maximum(np.partition(near, -k, axis=1)[:, -k] - _TIE, 0)
-        wanted = ~best & (bound >= least[:, None]) & (bound > 0)
-        if wanted.mean() > 0.3:  # one product over all is faster than many small ones
-            exact = scores + (frequent @ self._matrix.reshape(-1, columns).T).reshape(scores.shape)
-        else:
-            multiply(wanted)
+        multiply(~best & (bound >= least[:, None]) & (bound > 0))
+        scores[~done] = -np.inf
         found = []
-        for cosines, low in zip(exact.reshape(len(texts), -1), least):
-            rows = np.flatnonzero((cosines >= low) & (cosines > 0))
+        for cosines, low in zip(scores.reshape(len(texts), -1), least):
+            rows = np.flatnonzero(cosines >= max(low, _LEAST))
             rows = rows[np.lexsort((self.doc_ids[rows], -np.round(cosines[rows] / _TIE)))[:k]]
             found.append((rows, cosines[rows].astype(float)))
         return found
@@ -166,10 +165,10 @@ def _counter(vocabulary: np.ndarray, telling: list[str]) -> Callable[[str], tupl
         if len(places) > _REMEMBERED:
             places.clear()
             tells.clear()
-        if new := [*filterfalse(places.__contains__, words)]:
+        if new := [*(words.keys() - places.keys())]:
             learn(new)
         hits: Counter[int] = Counter()
-        for word in filter(tells.__contains__, words):
+        for word in words.keys() & tells.keys():
             for term in tells[word]:
                 hits[term] += words[word]
         at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
