@@ -55,14 +55,27 @@ _OTHER_WORDS = r"(?i)version|isbn|issn|order|invoice|serial|figure|chapter|secti
 _VOTES = ("format", "known", "context")
 _LOOKS = ("kind", "length", "before", "after")
 _TRAITS = (*_VOTES, *_LOOKS)
+_RUN = 64
+_BLOCK = 1000
 _HIT = "array<struct<start: int, end: int, value: string>>"
 
 
+def _runs(items: Column) -> Column:
+    """``items`` cut into arrays of at most ``_RUN``, at least one."""
+    starts = lambda all_: F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(_RUN))
+    return F.flatten(F.transform(F.array(items), lambda all_: F.transform(starts(all_), lambda i: F.slice(all_, i, F.lit(_RUN)))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """(start, end, value) of each match in ``text``: what lies between matches gives their places."""
+    """(start, end, value) of each match in ``text``: what lies between matches gives their places.
+
+    Places are added up in runs of ``_RUN`` matches and then over the runs, so
+    that a text with many matches does not copy a long array for each.
+    """
     pieces = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))
     )
+    runs = _runs(F.filter(pieces, lambda p: p["value"].isNotNull()))
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + piece["gap"]
@@ -70,8 +83,21 @@ def _matches(text: Column, pattern: str) -> Column:
         hit = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["hits"], F.array(hit)).alias("hits"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_HIT).alias("hits"))
-    return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), first, step, lambda done: done["hits"])
+    def move(done: Column, run: Column) -> Column:
+        moved = F.transform(
+            run["hits"], lambda h: F.struct((h["start"] + done["at"]).alias("start"), (h["end"] + done["at"]).alias("end"), h["value"].alias("value"))
+        )
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["hits"], F.array(moved)).alias("hits"))
+
+    first = lambda of: F.struct(F.lit(0).alias("at"), F.array().cast(of).alias("hits"))
+    return F.aggregate(F.transform(runs, lambda run: F.aggregate(run, first(_HIT), step)), first(f"array<{_HIT}>"), move, lambda done: F.flatten(done["hits"]))
+
+
+def _part(blocks: Column, start: Column, length: Column) -> Column:
+    """At most ``_BLOCK`` characters of a text from ``start`` (0: the first), read from its ``blocks`` alone."""
+    block = F.floor(start / _BLOCK).cast("int")
+    near = F.concat(F.coalesce(F.get(blocks, block), F.lit("")), F.coalesce(F.get(blocks, block + 1), F.lit("")))
+    return F.substring(near, start % _BLOCK + 1, length)
 
 
 def _is_valid(kind: str, value: Column) -> Column:
@@ -88,12 +114,12 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
-def _described(text: Column, kind: str, hits: Column) -> Column:
+def _described(blocks: Column, kind: str, hits: Column) -> Column:
     """Add each labeler's vote (1, -1 or 0 for none) and the look of the span."""
 
     def describe(hit: Column) -> Column:
         value = hit["value"]
-        words = F.substring(text, F.greatest(hit["start"] - 39, F.lit(1)), F.least(hit["start"], F.lit(40)))
+        words = _part(blocks, F.greatest(hit["start"] - 40, F.lit(0)), F.least(hit["start"], F.lit(40)))
         strict = value.rlike(_STRICT[kind]) if kind in _STRICT else F.lit(True)
         known = value.rlike(_KNOWN[kind])
         side = lambda at: F.when(at.rlike(r"^\s?$"), "space").when(at.rlike("^[A-Za-z0-9]$"), "word").otherwise("mark")
@@ -102,8 +128,8 @@ def _described(text: Column, kind: str, hits: Column) -> Column:
             _vote(strict, ~strict).alias("format"), _vote(known, ~known).alias("known"),
             _vote(words.rlike(_PERSONAL_WORDS), words.rlike(_OTHER_WORDS)).alias("context"),
             F.least(F.floor(F.length(value) / 4), F.lit(8)).cast("string").alias("length"),
-            side(F.when(hit["start"] > 0, F.substring(text, hit["start"], F.lit(1))).otherwise("")).alias("before"),
-            side(F.substring(text, hit["end"] + 1, F.lit(1))).alias("after"),
+            side(F.when(hit["start"] > 0, _part(blocks, hit["start"] - 1, F.lit(1))).otherwise("")).alias("before"),
+            side(_part(blocks, hit["end"], F.lit(1))).alias("after"),
         )
 
     return F.transform(hits, describe)
@@ -126,9 +152,14 @@ def _propose(documents: DataFrame) -> DataFrame:
     """
     text = F.when(F.col("row.text").rlike("[0-9@]|[\\[(]at[\\])]"), F.col("row.text"))
     rows = documents.select(F.struct("*").alias("row")).withColumn("text", text)
-    base = rows.withColumn("base", F.concat(*[_described(F.col("text"), kind, _valid_matches(F.col("text"), kind)) for kind in BASE]))
-    more = base.withColumn("more", F.concat(*[_described(F.col("text"), kind, _matches(F.col("text"), p)) for kind, p in PROPOSED.items()]))
-    apart = F.filter("more", lambda span: ~F.exists("base", lambda other: _overlap(span, other)))
+    rows = rows.withColumn("blocks", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0)))
+    base = rows.withColumn("base", F.concat(*[_described(F.col("blocks"), kind, _valid_matches(F.col("text"), kind)) for kind in BASE]))
+    more = base.withColumn("more", F.concat(*[_described(F.col("blocks"), kind, _matches(F.col("text"), p)) for kind, p in PROPOSED.items()]))
+    # neighbours share a run, so most runs are passed over as a whole
+    reach = lambda run: F.struct(F.array_min(run["start"]).alias("start"), F.array_max(run["end"]).alias("end"), run.alias("spans"))
+    more = more.withColumn("runs", F.when(F.size("more") > 0, F.transform(_runs(F.col("base")), reach)))
+    among = lambda span, run: _overlap(span, run) & F.exists(run["spans"], lambda other: _overlap(span, other))
+    apart = F.filter("more", lambda span: ~F.exists("runs", lambda run: F.coalesce(among(span, run), F.lit(False))))
     order = F.array(*map(F.lit, [*BASE, *PROPOSED]))
 
     def earlier(a: Column, b: Column) -> Column:
