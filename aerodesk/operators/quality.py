@@ -41,14 +41,19 @@ def _row_checks(name: str) -> list[Column]:
 
 
 def annotate(tables: Tables) -> dict[str, DataFrame]:
-    """Each state table with a ``_problems`` array listing the rules its row breaks."""
+    """Each state table with a ``_problems`` array listing the rules its row breaks.
+
+    The rules on single rows are settled before the joins, so a reader of
+    ``_problems`` alone moves only keys and the few problems found.
+    """
     frames = tables.as_dict()
     out = {}
     for name, df in frames.items():
         pk = schemas.PRIMARY_KEYS[name]
         key = F.col(pk).cast("string")
-        checks = _row_checks(name)
-        annotated = df
+        broken = lambda checks: F.filter(F.array(*[ch.cast(_PROBLEM) for ch in checks]), lambda p: p.isNotNull())
+        checks = []
+        annotated = df.select("*", broken(_row_checks(name)).alias("_problems"))
         for c in [pk] + schemas.UNIQUE_COLUMNS.get(name, []):
             dups = (
                 df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
@@ -64,8 +69,7 @@ def annotate(tables: Tables) -> dict[str, DataFrame]:
             checks.append(
                 F.when(F.col(c).isNotNull() & F.col(f"_ref_{c}").isNull(), _problem(key, c, "missing_reference", "error"))
             )
-        problems = F.filter(F.array(*[ch.cast(_PROBLEM) for ch in checks]), lambda p: p.isNotNull())
-        out[name] = annotated.select(*df.columns, problems.alias("_problems"))
+        out[name] = annotated.select(*df.columns, F.concat("_problems", broken(checks)).alias("_problems"))
     return out
 
 

@@ -74,7 +74,7 @@ def run_load_tables(spark: SparkSession, location: str) -> DataFrame:
     for name, df in tables.as_dict().items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     copies = read_tables(spark, folder)
-    annotated = {name: cut_lineage(df) for name, df in quality.annotate(copies).items()}
+    annotated = {name: cut_lineage(df.select("_problems")) for name, df in quality.annotate(copies).items()}
     quality.violations_of(annotated).write.mode("errorifexists").parquet(f"{folder}/violations")
     return quality.error_counts_of(annotated)
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from aerodesk.operators import quality
+from aerodesk.plans import maintenance
 from aerodesk.sources import schemas
 from aerodesk.sources.tables import Tables
 
@@ -57,6 +61,20 @@ def test_error_rows_count_each_row_once(spark):
     }
 
 
+def test_loading_keeps_no_intermediate_copy_of_the_rows(spark, tmp_path):
+    for name, df in _faulty(spark).as_dict().items():
+        if name == "bookings":  # 5 MB of made-up names
+            digits = F.transform(F.sequence(F.lit(1), F.lit(150)), lambda i: F.sha2(F.concat_ws("-", "copy", i), 256))
+            df = df.crossJoin(spark.range(500).toDF("copy")).withColumn("passenger_name", F.array_join(digits, "")).select(*df.columns)
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {*kept.rglob("part-*")}
+    got = {r.table_name: (r.row_count, r.error_rows) for r in maintenance.run_load_tables(spark, str(tmp_path)).collect()}
+    assert got["bookings"] == (500, 500) and got["users"] == (2, 2)
+    fresh = {*kept.rglob("part-*")} - before
+    assert fresh and sum(f.stat().st_size for f in fresh) < 1_000_000
+
+
 def test_checkout_rules(spark):
     when = dt.datetime(2026, 1, 1)
     # Card numbers and names are made up for the test.
