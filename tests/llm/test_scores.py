@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 
 import numpy as np
@@ -60,6 +61,16 @@ def test_copies_of_examples_without_telling_words_have_evidence(spark):
     assert (nearest.doc_id, nearest.label) == (toxic, 1) and abs(nearest.cosine - 1) < 1e-5
 
 
+def test_counting_a_short_text_does_not_reread_remembered_words():
+    count = toxicity._counter(np.arange(10, dtype=np.uint64), [])
+    begun = time.process_time()
+    count(" ".join(f"w{i}" for i in range(400_000)))
+    learnt = time.process_time()
+    for i in range(1000):
+        count(f"w{i} new{i}")
+    assert time.process_time() - learnt < learnt - begun
+
+
 def test_examples_that_share_a_passage_all_stay(spark):
     passage = prose(77, 200)
     rows = [(i, f"{prose(7000 + i, 10)} {passage}") for i in range(20)] + [(20, f"{prose(7000, 10)} {passage}")]
