@@ -7,6 +7,7 @@ skew-safe running sums instead of a loop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -109,31 +110,53 @@ class TopupResult:
     ledger: DataFrame
 
 
-def readable_amount(raw: Column) -> tuple[Column, Column, Column, Column]:
-    """(readable, positive, over_limit, value) for a typed amount.
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
 
-    A readable amount is an optionally signed decimal number with optional
-    exponent and surrounding white space; commas, other digits and words
-    are not. Sign, limit and rounding are decided on the typed digits, so
-    any number of them is exact. ``value`` is rounded half up to cents, and
-    null where it is over the limit.
-    """
+
+def _typed_number(raw: Column) -> Column:
     part = lambda i: F.regexp_extract(raw, _NUMBER, i)
-    typed = F.concat(part(2), part(3))
+    return F.struct(
+        raw.rlike(_NUMBER).alias("readable"), part(1).alias("sign"), part(2).alias("whole"), part(3).alias("decimals"), part(4).alias("power"))
+
+
+def _digits_and_point(n: Column) -> Column:
+    typed = F.concat(n["whole"], n["decimals"])
     digits = F.regexp_replace(typed, "^0+", "")
-    far = F.when(part(4).startswith("-"), -(1 << 30)).otherwise(1 << 30)  # an exponent too long for an integer
-    exponent = F.when(part(4) == "", 0).otherwise(F.coalesce(part(4).try_cast("int"), far)).cast("long")
+    far = F.when(n["power"].startswith("-"), -(1 << 30)).otherwise(1 << 30)  # an exponent too long for an integer
+    exponent = F.when(n["power"] == "", 0).otherwise(F.coalesce(n["power"].try_cast("int"), far)).cast("long")
     # the number is 0.digits times ten to the power of ``point``
-    point = F.length(part(2)) + exponent - (F.length(typed) - F.length(digits))
+    point = F.length(n["whole"]) + exponent - (F.length(typed) - F.length(digits))
+    return F.struct(n["readable"].alias("readable"), n["sign"].alias("sign"), digits.alias("digits"), point.alias("point"))
+
+
+def _checked_amount(n: Column) -> Column:
+    digits, point = n["digits"], n["point"]
     limit_point = len(str(TOPUP_LIMIT))
-    readable = F.coalesce(raw.rlike(_NUMBER), F.lit(False))
-    positive = readable & (digits != "") & (part(1) != "-")
+    readable = F.coalesce(n["readable"], F.lit(False))
+    positive = readable & (digits != "") & (n["sign"] != "-")
     over = (point > limit_point) | ((point == limit_point) & (F.regexp_replace(digits, "0+$", "") != "1"))
     kept = F.greatest(F.least(point, F.lit(limit_point)) + 2, F.lit(0)).cast("int")  # digits down to cents
     cents = F.concat(F.lit("0"), F.rpad(F.substring(digits, F.lit(1), kept), kept, "0")).cast("long")
     half = (point >= -2) & (F.substring(digits, kept + 1, F.lit(1)) >= "5")
     value = (cents + half.cast("long")).cast("decimal(12,0)") * F.lit("0.01").cast("decimal(3,2)")
-    return readable, F.coalesce(positive, F.lit(False)), F.coalesce(over, F.lit(False)), F.when(~over, value)
+    return F.struct(
+        readable.alias("readable"), F.coalesce(positive, F.lit(False)).alias("positive"), F.coalesce(over, F.lit(False)).alias("over"),
+        F.when(~over, value).alias("value"))
+
+
+def readable_amount(raw: Column) -> tuple[Column, Column, Column, Column]:
+    """(readable, positive, over_limit, value) for a typed amount.
+
+    A readable amount is an optionally signed decimal number with optional
+    exponent and surrounding white space; commas, other digits and words
+    are not. Sign, limit and rounding are decided on the typed digits, so
+    any number of them is exact. ``value`` is rounded half up to cents, and
+    null where it is over the limit.
+    """
+    amount = _once(_once(_typed_number(raw), _digits_and_point), _checked_amount)
+    return amount["readable"], amount["positive"], amount["over"], amount["value"]
 
 
 def top_up_wallets(users: DataFrame, ledger: DataFrame, topups: DataFrame) -> TopupResult:

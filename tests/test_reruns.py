@@ -80,3 +80,9 @@ def test_amounts_are_read_exactly(spark):
     _, positive, over, value = readable_amount(F.col("a"))
     rows = spark.createDataFrame([(a,) for a in typed], "a string").select("a", positive, over, value.cast("string")).collect()
     assert {r[0]: tuple(r)[1:] for r in rows} == typed
+
+
+def test_a_typed_amount_is_taken_apart_once(spark, capsys):
+    *_, value = readable_amount(F.col("a"))
+    spark.range(1).select(F.col("id").cast("string").alias("a")).select(value.alias("value")).explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 4  # sign, whole part, decimals and exponent
