@@ -35,6 +35,7 @@ def test_busy_hub_matches_all_pairs(spark):
     result = connecting_flights(table, airports, log)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "SortAggregate(key=[origin_code" not in plan  # matches are reduced in hash tables, not sorted
 
     good = [f for f in flights if f[6] != "cancelled" and f[2] and f[2] != f[3]]
     hour = dt.timedelta(hours=1)
