@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerodesk.operators import accounts, admission, booking_actions, rebooking, repairs, request_log, reseating, schedule, versions
-from aerodesk.session import new_folder
+from aerodesk.session import measured_steps, new_folder
 from aerodesk.sources.tables import read_handled, read_requests, read_tables, read_version, write_version
 
 
@@ -115,7 +115,8 @@ def run_repair_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def run_admit_bookings(spark: SparkSession, location: str) -> DataFrame:
     """Verdict, payment method and fare of every booking request; nothing is written."""
-    return admission.admit_bookings(read_tables(spark, location), read_requests(spark, location, "booking_requests")).verdicts
+    with measured_steps(spark):
+        return admission.admit_bookings(read_tables(spark, location), read_requests(spark, location, "booking_requests")).verdicts.checkpoint()
 
 
 def _book(spark: SparkSession, location: str) -> tuple[admission.Admission, admission.Posting]:
