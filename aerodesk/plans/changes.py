@@ -127,13 +127,14 @@ def _book(spark: SparkSession, location: str) -> tuple[admission.Admission, admi
 
 def run_post_bookings(spark: SparkSession, location: str) -> DataFrame:
     """Post accepted requests as bookings and write all changed tables under one new folder."""
-    _, posting = _book(spark, location)
-    t = posting.tables
     folder = new_folder(spark, "post-bookings")
-    write_version(spark, folder, {
-        "bookings": t.bookings, "flights": t.flights, "users": t.users,
-        "wallet_transactions": t.wallet_transactions, "new_bookings": posting.bookings,
-    })
+    with measured_steps(spark):
+        _, posting = _book(spark, location)
+        t = posting.tables
+        write_version(spark, folder, {
+            "bookings": t.bookings, "flights": t.flights, "users": t.users,
+            "wallet_transactions": t.wallet_transactions, "new_bookings": posting.bookings,
+        })
     return read_version(spark, folder, "new_bookings")
 
 
