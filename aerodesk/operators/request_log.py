@@ -12,8 +12,9 @@ seat and may refund; new bookings get ids in handling order and actions may
 name them. These are solved as a fixed point, like booking admission:
 
 * a per-flight fold walks the flight's booking requests and accepted
-  cancellations in order, keeping the cabin counters and how many confirmed
-  bookings hold each seat label;
+  cancellations in order, keeping what they change in the cabin counters and
+  in how many confirmed bookings hold each seat label; later rounds walk only
+  flights on which funds or cancellations came out differently;
 * a per-traveler fold walks top-ups, refunds and the wallet bookings that
   got a seat, keeping the balance; travelers whose balance covers all they
   ask for need no fold;
@@ -27,6 +28,7 @@ until nothing changes reaches the serial result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -65,34 +67,35 @@ def global_order(logs: dict[str, DataFrame]) -> DataFrame:
 
 
 def _in_order(order: DataFrame, log: str, df: DataFrame) -> DataFrame:
-    return dedupe(df).join(order.where(F.col("log") == log).drop("log"), "request_id")
+    return df.join(order.where(F.col("log") == log).select("request_id", "gseq"), "request_id")
 
 
 # ---------------------------------------------------------------- folds
 
 
 def _flight_start(row) -> dict:
-    return {"counters": {"business": int(row.base_b), "economy": int(row.base_e)}, "held": {}, "won": set()}
+    return {"freed": {"business": 0, "economy": 0}, "held": {}, "won": set()}
 
 
 def _flight_step(state: dict, row) -> tuple | None:
-    """One flight event: kind 2 seeds a held label, 0 is a booking request, 1 an accepted cancellation."""
-    held = state["held"]
-    if row.kind == 2:
-        held[row.pre_label] = int(row.pre_count)
-        return None
+    """One flight event: kind 0 is a booking request, 1 an accepted cancellation.
+
+    A request brings its cabin's seats left and its label's holders from before
+    the log; the state has only what the log changed.
+    """
+    held, freed = state["held"], state["freed"]
     if row.kind == 0:
-        sold = state["counters"][row.cabin] <= 0
-        taken = held.get(row.seat_number, 0) > 0
+        sold = row.seats_left + freed[row.cabin] <= 0
+        taken = row.holders + held.get(row.seat_number, 0) > 0
         take = (not sold) and (not taken) and bool(row.candidate)
         if take:
-            state["counters"][row.cabin] -= 1
+            freed[row.cabin] -= 1
             held[row.seat_number] = held.get(row.seat_number, 0) + 1
             state["won"].add(int(row.gseq))
-        return (int(row.gseq), sold, taken, take)
+        return (int(row.gseq), int(row.flight_id), sold, taken, take)
     target = row.target_gseq
     if pd.isna(target) or int(target) in state["won"]:
-        state["counters"][row.cabin] += 1
+        freed[row.cabin] += 1
         held[row.seat_number] = held.get(row.seat_number, 0) - 1
     return None
 
@@ -116,7 +119,7 @@ def _wallet_step(state: dict, row) -> tuple:
 
 
 def _flight_timeline(tables: Tables, sched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per flight id: life span on the sequence and base counters; fare changes over the sequence."""
+    """Per flight id: life span on the sequence, first fares and base counters; fares over the sequence of flights that were edited."""
     ok = sched.where(F.col("verdict") == "accepted")
     origin = tables.flights.select(
         F.col("id").alias("flight_id"), F.lit(0).cast("long").alias("gseq"), "economy_price", "business_price",
@@ -127,15 +130,18 @@ def _flight_timeline(tables: Tables, sched: DataFrame) -> tuple[DataFrame, DataF
     )
     updated = ok.where(F.col("action") == "update").select(
         "flight_id", "gseq", "economy_price", "business_price", "flight_number")
-    fares = origin.unionByName(created).unionByName(updated)
+    edited = updated.select("flight_id").distinct()
+    fares = origin.unionByName(created).join(edited, "flight_id", "left_semi").unionByName(updated)
     born = tables.flights.select(
         F.col("id").alias("flight_id"), F.lit(0).cast("long").alias("born"),
         F.col("economy_available").alias("base_e"), F.col("business_available").alias("base_b"),
+        "economy_price", "business_price", "flight_number",
     ).unionByName(
         ok.where(F.col("action") == "create").select(
             F.col("new_id").alias("flight_id"), F.col("gseq").alias("born"),
             schedule.seats_or_default("economy_seats", schemas.DEFAULT_ECONOMY_SEATS).alias("base_e"),
             schedule.seats_or_default("business_seats", schemas.DEFAULT_BUSINESS_SEATS).alias("base_b"),
+            "economy_price", "business_price", "flight_number",
         )
     )
     died = ok.where(F.col("action") == "delete").groupBy("flight_id").agg(F.min("gseq").alias("died"))
@@ -144,10 +150,11 @@ def _flight_timeline(tables: Tables, sched: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _fare_at(requests: DataFrame, fares: DataFrame) -> DataFrame:
-    """Each booking request's cabin fares as they stand at its moment (an as-of lookup)."""
-    marks = requests.where(F.col("flight_id").isNotNull()).select("flight_id", "gseq", F.lit(None).cast(schemas.MONEY_FARE).alias("economy_price"),
-                            F.lit(None).cast(schemas.MONEY_FARE).alias("business_price"),
-                            F.lit(None).cast("string").alias("flight_number"), F.lit(1).alias("_q"))
+    """Cabin fares as they stand at each booking request on a flight in ``fares`` (an as-of lookup)."""
+    edited = requests.join(fares.select("flight_id").distinct(), "flight_id", "left_semi")
+    marks = edited.select("flight_id", "gseq", F.lit(None).cast(schemas.MONEY_FARE).alias("economy_price"),
+                          F.lit(None).cast(schemas.MONEY_FARE).alias("business_price"),
+                          F.lit(None).cast("string").alias("flight_number"), F.lit(1).alias("_q"))
     changes = fares.where(F.col("flight_id").isNotNull()).withColumn("_q", F.lit(0))
     upto = Window.partitionBy("flight_id").orderBy("gseq", "_q").rowsBetween(Window.unboundedPreceding, 0)
     both = marks.unionByName(changes).select(
@@ -167,8 +174,9 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], all_bookings:
 
     ``tables`` may hold only the rows that the logs can touch, if
     ``highest_ids`` names the highest ids of all; ``all_bookings`` then has
-    every booking's id and reference, so that new references stay unique.
+    every booking, for the seats they hold and the references in use.
     """
+    logs = {name: cut_lineage(dedupe(without_card_data(df) if "card_last4" in df.columns else df)) for name, df in logs.items()}
     order = cut_lineage(global_order(logs))
 
     # Independent logs.
@@ -194,51 +202,49 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], all_bookings:
     bookings_req = _booking_requests(logs["booking_requests"], order, life, fares, users_born)
     actions = cut_lineage(_in_order(order, "booking_actions", logs["booking_actions"]).select(
         "request_id", "gseq", "requested_at", "action", "booking_id"))
-    # Only existing bookings named by an action, and seat labels held on flights the
-    # booking requests or those bookings use, can change a verdict; both are
-    # computed once so the rounds never rescan the bookings table.
-    named = actions.select(F.col("booking_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    # Only existing bookings named by an action, and holders of the seats asked for,
+    # can change a verdict; both are looked up once so the rounds never rescan the
+    # bookings table.
+    named = cut_lineage(actions.select(F.col("booking_id").alias("id")).where(F.col("id").isNotNull()).distinct())
     initial = cut_lineage(_initial_bookings(tables, life, users_born).join(named, "id", "left_semi"))
-    busy = bookings_req.select("flight_id").unionByName(initial.select("flight_id")).where(
-        F.col("flight_id").isNotNull()).distinct()
-    pre_held = cut_lineage(
-        tables.bookings.where(F.col("status") == "confirmed").join(busy, "flight_id", "left_semi")
-        .groupBy("flight_id", "seat_number").agg(F.count(F.lit(1)).alias("pre_count"))
-    )
+    asks = cut_lineage(_seat_asks(bookings_req, all_bookings or tables.bookings))
+    top = tables.bookings.agg(F.greatest(F.max("id"), F.lit(tables.highest_ids.get("bookings", 0)))).first()[0]
 
     # Start from the likely answer: every request has funds, and cancellations
     # resolve against the bookings that exist before the log.
-    short = cut_lineage(bookings_req.where(F.lit(False)).select("gseq"))
-    seeded = _resolve_actions(actions, initial, users_born)
-    cancels = cut_lineage(seeded.where(F.col("cancel_ok")).select(
-        "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
+    short = asks.where(F.lit(False)).select("gseq", "flight_id")
+    cancels = cut_lineage(_cancels(_resolve_actions(actions, initial, users_born)))
+    seats = cut_lineage(_seat_round(asks, short, cancels))
     while True:
-        seats = cut_lineage(_seat_round(bookings_req, short, cancels, initial, pre_held, life))
-        registry = _registry(initial, bookings_req, seats, short, tables)
+        registry = cut_lineage(_registry(initial, bookings_req, seats, short, named, top))
         resolved = cut_lineage(_resolve_actions(actions, registry, users_born))
         events = cut_lineage(_wallet_events(bookings_req, seats, topups, resolved, users_born))
         contested = cut_lineage(_contested_wallets(events))
-        fresh_short = cut_lineage(contested.where(~F.col("funds_ok") & (F.col("kind") == 0)).select("gseq"))
-        fresh_cancels = cut_lineage(resolved.where(F.col("cancel_ok")).select(
-            "gseq", "booking_id", "target_gseq", "cabin", "seat_number"))
-        settled = _same(fresh_short, short, ["gseq"]) and _same(fresh_cancels, cancels, ["gseq", "booking_id"])
-        short, cancels = fresh_short, fresh_cancels
-        if settled:
+        lacking = contested.where(~F.col("funds_ok") & (F.col("kind") == 0)).select("gseq")
+        fresh_short = cut_lineage(asks.select("gseq", "flight_id").join(lacking, "gseq", "left_semi"))
+        fresh_cancels = cut_lineage(_cancels(resolved))
+        moved = cut_lineage(_flights_that_differ((short, fresh_short), (cancels, fresh_cancels)))
+        if moved.isEmpty():
             break
+        short, cancels = fresh_short, fresh_cancels
+        again = _seat_round(*[df.join(moved, "flight_id", "left_semi") for df in (asks, short, cancels)])
+        seats = cut_lineage(seats.join(moved, "flight_id", "left_anti").unionByName(again))
     wallet = cut_lineage(_all_wallets(events, contested))
     return _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, bookings_req, actions,
-                   seats, short, registry, resolved, wallet, all_bookings)
+                   seats.drop("flight_id"), short.select("gseq"), registry, resolved, wallet, all_bookings)
 
 
-def _same(a: DataFrame, b: DataFrame, keys: list[str]) -> bool:
-    """True when two key sets are equal, checked in one job."""
-    left = a.select(*keys).join(b.select(*keys), keys, "left_anti")
-    right = b.select(*keys).join(a.select(*keys), keys, "left_anti")
-    return left.unionByName(right).limit(1).count() == 0
+def _flights_that_differ(*pairs: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Flights for which the two tables of a pair have different rows; only their seats need another fold."""
+    found = []
+    for old, new in pairs:
+        sides = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+        found.append(sides.groupBy(*old.columns).agg(F.sum("_side").alias("_n")).where("_n <> 0").select("flight_id"))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def _topups(raw: DataFrame, order: DataFrame, users_born: DataFrame) -> DataFrame:
-    reqs = _in_order(order, "topup_requests", without_card_data(raw))
+    reqs = _in_order(order, "topup_requests", raw)
     readable, positive, over, value = accounts.readable_amount(F.col("amount"))
     born = users_born.select("user_id", "user_born")
     checked = reqs.join(born, "user_id", "left")
@@ -253,7 +259,7 @@ def _topups(raw: DataFrame, order: DataFrame, users_born: DataFrame) -> DataFram
 
 
 def _booking_requests(raw, order, life, fares, users_born) -> DataFrame:
-    reqs = _in_order(order, "booking_requests", without_card_data(raw))
+    reqs = _in_order(order, "booking_requests", raw)
     cabin = cabin_of("class")
     at = _fare_at(reqs, fares)
     born = users_born.select("user_id", "user_born")
@@ -272,11 +278,11 @@ def _booking_requests(raw, order, life, fares, users_born) -> DataFrame:
     return cut_lineage(joined.select(
         *reqs.columns, cabin.alias("cabin"),
         F.when(F.col("payment_method").isin(METHODS), F.col("payment_method")).otherwise("cash").alias("method"),
-        F.when(cabin == "business", F.col("_b")).otherwise(F.col("_e")).alias("fare"),
+        F.when(cabin == "business", F.coalesce("_b", "business_price")).otherwise(F.coalesce("_e", "economy_price")).alias("fare"),
         missing.alias("_missing"), F.coalesce(invalid, F.lit(False)).alias("_invalid"),
         F.coalesce(flight_ok, F.lit(False)).alias("_flight_ok"),
         F.coalesce(F.col("user_born") < F.col("gseq"), F.lit(False)).alias("_user_ok"),
-        "base_e", "base_b", "died", "_number",
+        "base_e", "base_b", "died", F.coalesce("_number", "flight_number").alias("_number"),
     ))
 
 
@@ -288,45 +294,38 @@ def _initial_bookings(tables: Tables, life: DataFrame, users_born: DataFrame) ->
     )
 
 
-def _seat_round(
-    reqs: DataFrame, short: DataFrame, cancels: DataFrame, initial: DataFrame, pre_held: DataFrame, life: DataFrame
-) -> DataFrame:
-    candidate = (~F.col("_missing") & F.col("_flight_ok") & F.col("_user_ok") & ~F.col("_invalid")).alias("candidate")
-    short_flag = short.withColumn("_short", F.lit(True))
-    asks = reqs.where(~F.col("_missing") & F.col("_flight_ok")).join(short_flag, "gseq", "left").select(
-        "flight_id", "gseq", F.lit(0).alias("kind"), "cabin", "seat_number",
-        (candidate & F.col("_short").isNull()).alias("candidate"),
-        F.lit(None).cast("long").alias("target_gseq"),
+def _seat_asks(reqs: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Booking requests that reach the seat check, with the seats left in their cabin and the holders of their seat before the log."""
+    asks = reqs.where(~F.col("_missing") & F.col("_flight_ok")).select(
+        "gseq", "flight_id", "cabin", "seat_number", (F.col("_user_ok") & ~F.col("_invalid")).alias("candidate"),
+        F.when(F.col("cabin") == "business", F.col("base_b")).otherwise(F.col("base_e")).alias("seats_left"),
     )
-    freed = cancels.join(
-        initial.select(F.col("id").alias("booking_id"), "flight_id"), "booking_id", "left"
-    ).join(
-        reqs.select(F.col("gseq").alias("target_gseq"), F.col("flight_id").alias("_new_flight")), "target_gseq", "left"
-    ).select(
-        F.coalesce("flight_id", "_new_flight").alias("flight_id"), "gseq", F.lit(1).alias("kind"), "cabin",
-        "seat_number", F.lit(False).alias("candidate"), "target_gseq",
-    ).where(F.col("flight_id").isNotNull())
-    pre = pre_held.select("flight_id", F.lit(0).cast("long").alias("gseq"), F.lit(2).alias("kind"),
-                      F.lit("economy").alias("cabin"), F.col("seat_number").alias("pre_label"), "pre_count")
-    events = asks.unionByName(freed).withColumn("pre_label", F.lit(None).cast("string")).withColumn(
-        "pre_count", F.lit(0).cast("long")
-    ).unionByName(
-        pre.withColumn("seat_number", F.lit(None).cast("string")).withColumn("candidate", F.lit(False))
-        .withColumn("target_gseq", F.lit(None).cast("long"))
-    )
-    bases = life.select("flight_id", "base_e", "base_b")
-    with_base = events.join(bases, "flight_id")
-    return ordered_fold(with_base, "flight_id", ["gseq", "kind"], _flight_start, _flight_step,
-                        "gseq long, sold_out boolean, seat_taken boolean, seat_won boolean")
-
-
-def _registry(initial, reqs, seats, short, tables) -> DataFrame:
-    """Bookings actions can name: the existing ones named by an action and this round's accepted requests."""
-    won = reqs.join(seats.where("seat_won"), "gseq").join(short, "gseq", "left_anti")
-    top = tables.bookings.agg(F.greatest(F.max("id"), F.lit(tables.highest_ids.get("bookings", 0))).alias("_top"))
-    numbered = with_sequence(won.select("gseq", "flight_id", "user_id", "cabin", "seat_number", "method", "fare",
-                                        "died").crossJoin(top), ["gseq"], "id", start=F.col("_top") + 1)
-    new = numbered.select(
+    holders = bookings.where("status = 'confirmed'").groupBy("flight_id", "seat_number").agg(F.count(F.lit(1)).alias("holders"))
+    return asks.join(holders, ["flight_id", "seat_number"], "left").fillna(0, ["holders"])
+
+
+def _cancels(resolved: DataFrame) -> DataFrame:
+    """Cancellations that free a seat."""
+    return resolved.where(F.col("cancel_ok") & F.col("flight_id").isNotNull()).select(
+        "gseq", "flight_id", "target_gseq", "cabin", "seat_number")
+
+
+def _seat_round(asks: DataFrame, short: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Who gets a seat, if the requests in ``short`` lack funds and ``cancels`` free seats."""
+    lacking = short.select("gseq", F.lit(True).alias("_short"))
+    events = asks.join(lacking, "gseq", "left").select(
+        "flight_id", "gseq", F.lit(0).alias("kind"), "cabin", "seat_number", "seats_left", "holders",
+        (F.col("candidate") & F.col("_short").isNull()).alias("candidate"), F.lit(None).cast("long").alias("target_gseq"),
+    ).unionByName(cancels.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    return ordered_fold(events, "flight_id", ["gseq"], _flight_start, _flight_step,
+                        "gseq long, flight_id long, sold_out boolean, seat_taken boolean, seat_won boolean")
+
+
+def _registry(initial: DataFrame, reqs: DataFrame, seats: DataFrame, short: DataFrame, named: DataFrame, top: int) -> DataFrame:
+    """Bookings named by an action: existing ones and this round's accepted requests."""
+    won = seats.where("seat_won").join(short, "gseq", "left_anti").select("gseq")
+    numbered = with_sequence(won, ["gseq"], "id", start=top + 1).join(named, "id", "left_semi")
+    new = reqs.join(numbered, "gseq").select(
         "id", "flight_id", "user_id", "cabin", "seat_number", F.lit("confirmed").alias("status"),
         F.when(F.col("method") == "cash", "pending").otherwise("paid").alias("payment_status"),
         F.col("method").alias("payment_method"), F.col("fare").alias("amount"),
@@ -339,7 +338,7 @@ def _registry(initial, reqs, seats, short, tables) -> DataFrame:
 def _resolve_actions(actions: DataFrame, registry: DataFrame, users_born: DataFrame) -> DataFrame:
     reg = registry.select(
         F.col("id").alias("booking_id"), "status", "payment_status", "payment_method", "amount", "user_id",
-        "cabin", "seat_number", "created", "died", "target_gseq",
+        "flight_id", "cabin", "seat_number", "created", "died", "target_gseq",
     )
     joined = actions.join(reg, "booking_id", "left")
     exists = F.col("created").isNotNull() & (F.col("created") < F.col("gseq")) & (
@@ -367,8 +366,8 @@ def _resolve_actions(actions: DataFrame, registry: DataFrame, users_born: DataFr
         .otherwise("already_cancelled")
     )
     return out.select(
-        "request_id", "gseq", "requested_at", "action", "booking_id", "user_id", "cabin", "seat_number", "target_gseq",
-        F.coalesce(cancel_ok, F.lit(False)).alias("cancel_ok"), refund.alias("refund"), verdict.alias("verdict"),
+        "request_id", "gseq", "requested_at", "action", "booking_id", "user_id", "flight_id", "cabin", "seat_number",
+        "target_gseq", F.coalesce(cancel_ok, F.lit(False)).alias("cancel_ok"), refund.alias("refund"), verdict.alias("verdict"),
     )
 
 
@@ -484,22 +483,18 @@ def _final_tables(tables, sched, signup, topups, decided, registry, resolved, wa
         F.lit("confirmed").alias("status"), F.col("requested_at").alias("booked_at"),
     )
     ok = resolved.where(F.col("verdict") == "accepted")
-    cancelled = ok.where(F.col("action") == "cancel").select("booking_id").distinct().withColumn("_c", F.lit(True))
-    marked = ok.where(F.col("action") == "mark_paid").select("booking_id").distinct().withColumn("_m", F.lit(True))
-    every = sched.tables.bookings.unionByName(new_bookings)
-    touched = every.join(cancelled.withColumnRenamed("booking_id", "id"), "id", "left").join(
-        marked.withColumnRenamed("booking_id", "id"), "id", "left")
+    changes = ok.groupBy(F.col("booking_id").alias("id")).agg(
+        F.bool_or(F.col("action") == "cancel").alias("_c"), F.bool_or(F.col("action") == "mark_paid").alias("_m"))
+    touched = sched.tables.bookings.unionByName(new_bookings).join(changes, "id", "left")
     bookings = touched.select(*[
-        F.when(F.col("_c").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")).alias("status")
+        F.when(F.col("_c"), F.lit("cancelled")).otherwise(F.col("status")).alias("status")
         if c == "status" else
-        F.when(F.col("_m").isNotNull(), F.lit("paid")).otherwise(F.col("payment_status")).alias("payment_status")
+        F.when(F.col("_m"), F.lit("paid")).otherwise(F.col("payment_status")).alias("payment_status")
         if c == "payment_status" else F.col(c)
         for c in schemas.BOOKINGS.fieldNames()
     ])
     booked = accepted.groupBy("flight_id", "cabin").agg(F.count(F.lit(1)).alias("_n"))
-    freed = ok.where(F.col("action") == "cancel").join(
-        registry.select(F.col("id").alias("booking_id"), "flight_id"), "booking_id"
-    ).groupBy("flight_id", "cabin").agg(F.count(F.lit(1)).alias("_f"))
+    freed = ok.where(F.col("action") == "cancel").groupBy("flight_id", "cabin").agg(F.count(F.lit(1)).alias("_f"))
     delta = booked.join(freed, ["flight_id", "cabin"], "full").select(
         "flight_id", "cabin", (F.coalesce("_f", F.lit(0)) - F.coalesce("_n", F.lit(0))).alias("_d"))
     per_flight = delta.groupBy(F.col("flight_id").alias("id")).agg(

@@ -26,6 +26,9 @@ OPENING_DESCRIPTION = "Welcome bonus — starting wallet balance"
 REQUEST_LOGS = ["booking_requests", "topup_requests", "booking_actions", "schedule_requests", "signup_requests"]
 
 
+CARD_FORM = ["card_name", "card_number", "card_expiry", "card_cvv"]
+
+
 def without_card_data(requests: DataFrame) -> DataFrame:
     """Requests without the card form's fields, and with at most four digits of a typed card number.
 
@@ -33,7 +36,7 @@ def without_card_data(requests: DataFrame) -> DataFrame:
     codes must not reach it.
     """
     last = F.when(~text.blank("card_last4"), text.last_four("card_last4"))
-    return requests.drop("card_name", "card_number", "card_expiry", "card_cvv").withColumn("card_last4", last)
+    return requests.drop(*CARD_FORM).withColumn("card_last4", last)
 
 
 def dedupe(requests: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Top-ups, booking requests and booking actions arrive as files. One stream
 unions the three logs into envelopes (log, request_id, requested_at and the
-request as JSON). Each micro-batch is applied to the current state by the
+request in its log's column). Each micro-batch is applied to the current state by the
 all-log engine, in exact (requested_at, request_id, log) order within the
 batch; a request that arrives in a later batch is applied when it arrives.
 
@@ -22,25 +22,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerodesk.operators import request_log
-from aerodesk.session import cut_lineage
+from aerodesk.session import cut_lineage, measured_steps
 from aerodesk.sources import schemas
-from aerodesk.sources.loading import without_card_data
-from aerodesk.sources.tables import COMPLETE_MARKER, JSON_OPTIONS, Tables, read_tables, write_version
+from aerodesk.sources.loading import CARD_FORM, without_card_data
+from aerodesk.sources.tables import COMPLETE_MARKER, Tables, read_tables, write_version
 from aerodesk.streaming.booking_streams import table_path
 
 STREAMED_LOGS = ["topup_requests", "booking_actions", "booking_requests"]
 DELTA_SCHEMA = "day date, bookings long, revenue decimal(20,2)"
 
 
+def _fields(log: str) -> list[T.StructField]:
+    return [f for f in schemas.REQUEST_SCHEMAS[log].fields if f.name not in CARD_FORM]
+
+
 def envelope(requests: DataFrame, log: str) -> DataFrame:
-    """Requests of one log as (log, request_id, requested_at, body), without card data."""
+    """Requests of one log as (log, request_id, requested_at) and a column for each log, of which theirs has the request, without card data."""
     if "card_last4" in requests.columns:
         requests = without_card_data(requests)
-    body = F.to_json(F.struct(*requests.columns), JSON_OPTIONS)
-    return requests.select(F.lit(log).alias("log"), "request_id", "requested_at", body.alias("body"))
+    bodies = [
+        (F.struct(*requests.columns) if name == log else F.lit(None).cast(T.StructType(_fields(name)))).alias(name) for name in STREAMED_LOGS
+    ]
+    return requests.select(F.lit(log).alias("log"), "request_id", "requested_at", *bodies)
 
 
 def request_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +57,7 @@ def request_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _unpack(batch: DataFrame, log: str) -> DataFrame:
-    declared = schemas.REQUEST_SCHEMAS[log]
-    rows = batch.where(F.col("log") == log).select(F.from_json("body", declared, JSON_OPTIONS).alias("r"))
-    return rows.select(*[F.col(f"r.{f.name}").alias(f.name) for f in declared.fields])
+    return batch.where(F.col("log") == log).select(f"{log}.*")
 
 
 CHANGING = ["flights", "users", "bookings", "wallet_transactions"]
@@ -133,13 +138,16 @@ class RequestStateStore:
         last, _, batches = self._current()
         if batch_id <= last or batch_id in batches:
             return
-        seen = self.verdicts().join(batch.select("log", "request_id"), ["log", "request_id"], "left_semi")
-        fresh = cut_lineage(batch.join(seen, ["log", "request_id"], "left_anti"))
-        changed, verdicts, deltas = apply_batch(self.tables(), fresh)
-        highest = self.spark.createDataFrame(sorted(changed.highest_ids.items()), "table_name string, id long")
-        rows = {**{name: changed.as_dict()[name] for name in CHANGING}, "verdicts": verdicts, "deltas": deltas}
-        frames = {name: df.withColumn("batch", F.lit(batch_id).cast("long")) for name, df in rows.items()}
-        write_version(self.spark, self._attempt("batches", batch_id), {**frames, "highest_ids": highest})
+        with measured_steps(self.spark):
+            fresh = cut_lineage(batch)
+            if last >= 0 or batches:
+                seen = self.verdicts().join(fresh.select("log", "request_id"), ["log", "request_id"], "left_semi")
+                fresh = cut_lineage(fresh.join(seen, ["log", "request_id"], "left_anti"))
+            changed, verdicts, deltas = apply_batch(self.tables(), fresh)
+            highest = self.spark.createDataFrame(sorted(changed.highest_ids.items()), "table_name string, id long")
+            rows = {**{name: changed.as_dict()[name] for name in CHANGING}, "verdicts": verdicts, "deltas": deltas}
+            frames = {name: df.withColumn("batch", F.lit(batch_id).cast("long")) for name, df in rows.items()}
+            write_version(self.spark, self._attempt("batches", batch_id), {**frames, "highest_ids": highest})
         if len(batches) + 1 >= self.snapshot_every:
             self._write_snapshot(batch_id)
 
@@ -181,20 +189,25 @@ def _ids(*columns: DataFrame) -> DataFrame:
 
 
 def _touched(state: Tables, logs: dict[str, DataFrame]) -> Tables:
-    """The part of ``state`` that can decide or be changed by the requests: rows they name and seats held beside them."""
+    """The rows of ``state`` that the requests name, and so can change."""
     requests, actions, topups = logs["booking_requests"], logs["booking_actions"], logs["topup_requests"]
     named = cut_lineage(state.bookings.join(_ids(actions.select("booking_id")), "id", "left_semi"))
-    flights = cut_lineage(state.flights.join(_ids(requests.select("flight_id"), named.select("flight_id")), "id", "left_semi"))
+    flights = _ids(requests.select("flight_id"), named.select("flight_id"))
     users = _ids(requests.select("user_id"), topups.select("user_id"), named.select("user_id"))
-    held = state.bookings.where("status = 'confirmed'").join(flights.select(F.col("id").alias("flight_id")), "flight_id", "left_semi")
-    beside = held.join(named.select("id"), "id", "left_anti").select(*named.columns)
     highest = {name: state.highest_ids.get(name) or state.as_dict()[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for name in CHANGING}
     return state.replace(
-        flights=flights, users=cut_lineage(state.users.join(users, "id", "left_semi")), bookings=cut_lineage(named.unionByName(beside)),
-        wallet_transactions=state.wallet_transactions.limit(0), highest_ids=highest,
+        flights=cut_lineage(state.flights.join(flights, "id", "left_semi")), users=cut_lineage(state.users.join(users, "id", "left_semi")),
+        bookings=named, wallet_transactions=state.wallet_transactions.limit(0), highest_ids=highest,
     )
 
 
+def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` whose id is new or has other values in ``before``."""
+    was = before.select("id", F.struct(*after.columns).alias("_was"))
+    now = F.struct(*[F.col(c) for c in after.columns])
+    return after.join(was, "id", "left").where(~now.eqNullSafe(F.col("_was"))).select(*after.columns)
+
+
 def apply_batch(state: Tables, batch: DataFrame) -> tuple[Tables, DataFrame, DataFrame]:
     """Apply one batch of envelopes in exact request order; return the changed rows, verdicts and day deltas.
 
@@ -207,9 +220,9 @@ def apply_batch(state: Tables, batch: DataFrame) -> tuple[Tables, DataFrame, Dat
     part = _touched(state, logs)
     logs["schedule_requests"] = spark.createDataFrame([], schemas.SCHEDULE_REQUESTS)
     logs["signup_requests"] = spark.createDataFrame([], schemas.SIGNUP_REQUESTS)
-    result = request_log.apply_request_log(part, logs, state.bookings.select("id", "booking_ref"))
+    result = request_log.apply_request_log(part, logs, state.bookings)
     before, after = part.as_dict(), result.tables.as_dict()
-    changed = {name: cut_lineage(after[name].subtract(before[name])) for name in CHANGING}
+    changed = {name: cut_lineage(_changed_rows(before[name], after[name])) for name in CHANGING}
     ledger = changed["wallet_transactions"].agg(F.greatest(F.max("id"), F.lit(part.highest_ids["wallet_transactions"]))).first()[0]
     highest = {**part.highest_ids, **result.tables.highest_ids, "wallet_transactions": ledger}
     deltas = _day_deltas(part.bookings, changed["bookings"], changed["bookings"].select("id"))

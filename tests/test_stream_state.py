@@ -6,13 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerodesk.operators.request_log import apply_request_log
 from aerodesk.session import cut_lineage, new_folder
 from aerodesk.sources import schemas
-from aerodesk.sources.tables import read_requests, read_table, read_tables, write_version
+from aerodesk.sources.tables import Tables, read_requests, read_table, read_tables, write_version
 from aerodesk.streaming import booking_streams as bs
-from aerodesk.streaming.request_stream import CHANGING, STREAMED_LOGS, RequestStateStore, envelope
+from aerodesk.streaming.request_stream import CHANGING, STREAMED_LOGS, RequestStateStore, _touched, envelope
 
 
 def _rows(df) -> list:
@@ -48,6 +49,19 @@ def test_batches_write_only_changes_and_add_up(spark, sf_small):
         assert written <= requests < state.as_dict()[name].count(), name
 
 
+def test_a_batch_carries_only_bookings_that_it_names(spark):
+    """Bookings that merely sit on a requested flight are many and never change."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.ALL_SCHEMAS.items()}
+    booking = {f.name: None for f in schemas.BOOKINGS.fields}
+    rows = [booking | {"id": i, "flight_id": 7, "seat_number": f"{i}A", "status": "confirmed"} for i in range(1, 6)]
+    state = Tables(**{name: empty[name] for name in schemas.STATE_SCHEMAS}).replace(
+        bookings=spark.createDataFrame([tuple(r.values()) for r in rows], T.StructType([T.StructField(f.name, f.dataType) for f in schemas.BOOKINGS.fields])))
+    logs = {name: empty[name] for name in STREAMED_LOGS}
+    logs["booking_requests"] = spark.createDataFrame([(1, 7)], "request_id long, flight_id long").withColumn("user_id", F.lit(1).cast("long"))
+    logs["booking_actions"] = spark.createDataFrame([(2, 3)], "request_id long, booking_id long")
+    assert [r.id for r in _touched(state, logs).bookings.collect()] == [3]
+
+
 def test_views_read_snapshots_and_later_batches(spark, sf_small):
     bookings = read_table(spark, sf_small, "bookings")
     folder = new_folder(spark, "stream-views")
