@@ -30,7 +30,8 @@ def _compare(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(~before[f.name].eqNullSafe(after[f.name]), value("changed", f.name, _as_text(before[f.name], f.dataType), _as_text(after[f.name], f.dataType)))
         for f in fields]), lambda c: c.isNotNull())
     found = F.when(before.isNull(), F.array(value("added"))).when(after.isNull(), F.array(value("removed"))).otherwise(changed)
-    return both.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.explode(found).alias("c")).select(
+    differing = both.where(~before.eqNullSafe(after))  # most rows are equal; their values need not be laid out
+    return differing.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.explode(found).alias("c")).select(
         "table_name", "row_key", "c.*")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,9 @@ def test_versions(spark, sf_small):
     swap = {"added": "removed", "removed": "added", "changed": "changed"}
     assert {tuple(r) for r in compare_versions(new, old).collect()} == {(t, k, swap[c], n, b, a) for t, k, c, n, a, b in want}
     assert compare_versions(old, old).count() == 0
+
+
+def test_equal_rows_are_dropped_before_their_values_are_laid_out(spark, sf_small):
+    tables = read_tables(spark, sf_small)
+    plan = compare_versions(tables, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"NOT \(row#\d+ <=> row#\d+\)", plan)) == plan.count("Generate") == 5
