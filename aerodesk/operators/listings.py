@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aerodesk.functions import text
 from aerodesk.functions.sequence import rank_within, with_sequence
+from aerodesk.operators.seats import cabin_map
 
 
 BOARD_COLUMNS = [
@@ -144,48 +145,25 @@ WHERE f.status <> 'cancelled'
 """
 
 
-def flight_detail(flights: DataFrame, airports: DataFrame, bookings: DataFrame, ids: DataFrame, seat_map: DataFrame) -> DataFrame:
+def flight_detail(flights: DataFrame, airports: DataFrame, bookings: DataFrame, ids: DataFrame) -> DataFrame:
     """Board row, seat map per cabin and confirmed seat labels of requested flights.
 
-    ``ids`` holds a ``flight_id`` column; ``seat_map`` is the seat map of
-    the flights. Arrays are built per flight, so their size is that
-    flight's seat count or booking count.
+    ``ids`` holds a ``flight_id`` column. Seat maps are laid out last, from the
+    seat counts in each flight's row, so no seat is shuffled or sorted;
+    ``taken`` is as long as the flight has confirmed bookings.
     """
     wanted = ids.select(F.col("flight_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    board = routed_flights(flights.join(wanted, "id", "left_semi"), airports).select(
-        "id", "flight_number", "origin_city", "destination_city", "departure_time"
-    )
-    maps = (
-        seat_map.join(wanted.withColumnRenamed("id", "flight_id"), "flight_id", "left_semi")
-        .groupBy("flight_id")
-        .agg(
-            F.array_sort(F.collect_list(F.when(F.col("cabin") == "business", F.struct("seat_index", "seat_number"))))
-            .alias("_b"),
-            F.array_sort(F.collect_list(F.when(F.col("cabin") == "economy", F.struct("seat_index", "seat_number"))))
-            .alias("_e"),
-        )
-        .select(
-            F.col("flight_id").alias("id"),
-            F.transform("_b", lambda s: s["seat_number"]).alias("business_map"),
-            F.transform("_e", lambda s: s["seat_number"]).alias("economy_map"),
-        )
-    )
+    board = routed_flights(flights.join(wanted, "id", "left_semi"), airports)
     taken = (
         bookings.where(F.col("status") == "confirmed")
         .join(wanted.withColumnRenamed("id", "flight_id"), "flight_id", "left_semi")
         .groupBy(F.col("flight_id").alias("id"))
         .agg(F.array_sort(F.collect_list("seat_number")).alias("taken"))
     )
-    empty = F.array().cast("array<string>")
-    return (
-        board.join(maps, "id", "left")
-        .join(taken, "id", "left")
-        .select(
-            "id", "flight_number", "origin_city", "destination_city", "departure_time",
-            F.coalesce("business_map", empty).alias("business_map"),
-            F.coalesce("economy_map", empty).alias("economy_map"),
-            F.coalesce("taken", empty).alias("taken"),
-        )
+    return board.join(taken, "id", "left").select(
+        "id", "flight_number", "origin_city", "destination_city", "departure_time",
+        cabin_map("business").alias("business_map"), cabin_map("economy").alias("economy_map"),
+        F.coalesce("taken", F.array().cast("array<string>")).alias("taken"),
     )
 
 

@@ -26,20 +26,34 @@ def business_rows(business_seats: Column) -> Column:
     return F.ceil(F.greatest(business_seats, F.lit(0)) / F.lit(4)).cast("int")
 
 
+def _indexes(cabin: str) -> Column:
+    """0, 1, ... for the seats of a flight's cabin."""
+    n = F.col(f"{cabin}_seats")
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _first_row(cabin: str) -> Column:
+    return F.lit(1) if cabin == "business" else business_rows(F.col("business_seats")) + 1
+
+
+def _row_and_label(cabin: str, first_row: Column, index: Column) -> tuple[Column, Column]:
+    letters = BUSINESS_LETTERS if cabin == "business" else ECONOMY_LETTERS
+    row = (first_row + F.floor(index / len(letters))).cast("int")
+    letter = F.substring(F.lit(letters), (index % len(letters) + 1).cast("int"), 1)
+    return row, F.concat(row.cast("string"), letter)
+
+
+def cabin_map(cabin: str) -> Column:
+    """The cabin's labels of :func:`seat_map` in seat order, from the seat counts in a flight's row."""
+    return F.transform(_indexes(cabin), lambda i: _row_and_label(cabin, _first_row(cabin), i)[1])
+
+
 def _cabin_seats(flights: DataFrame, cabin: str) -> DataFrame:
-    if cabin == "business":
-        n, across, letters = F.col("business_seats"), 4, BUSINESS_LETTERS
-        first_row = F.lit(1)
-    else:
-        n, across, letters = F.col("economy_seats"), 6, ECONOMY_LETTERS
-        first_row = business_rows(F.col("business_seats")) + 1
-    idx = F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")))
-    seats = flights.select(F.col("id").alias("flight_id"), first_row.alias("_first"), idx.alias("seat_index"))
-    row = (F.col("_first") + F.floor(F.col("seat_index") / across)).cast("int")
-    letter = F.substring(F.lit(letters), (F.col("seat_index") % across + 1).cast("int"), 1)
+    seats = flights.select(F.col("id").alias("flight_id"), _first_row(cabin).alias("_first"), F.explode(_indexes(cabin)).alias("seat_index"))
+    row, label = _row_and_label(cabin, F.col("_first"), F.col("seat_index"))
     return seats.select(
         "flight_id", F.lit(cabin).alias("cabin"), F.col("seat_index").cast("int").alias("seat_index"),
-        row.alias("seat_row"), F.concat(row.cast("string"), letter).alias("seat_number"),
+        row.alias("seat_row"), label.alias("seat_number"),
     )
 
 

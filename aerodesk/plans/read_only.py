@@ -37,7 +37,7 @@ def run_search_flights(spark: SparkSession, location: str) -> DataFrame:
 def run_flight_detail(spark: SparkSession, location: str) -> DataFrame:
     flights, airports, bookings = _t(spark, location, "flights", "airports", "bookings")
     ids = read_requests(spark, location, "booking_requests")
-    return listings.flight_detail(flights, airports, bookings, ids, seats.seat_map(flights))
+    return listings.flight_detail(flights, airports, bookings, ids)
 
 
 def run_booking_details(spark: SparkSession, location: str) -> DataFrame:

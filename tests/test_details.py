@@ -42,6 +42,11 @@ def test_flight_pages(spark, folder):
         assert len({*page.business_map, *page.economy_map}) == sum(map(len, maps))
 
 
+def test_flight_pages_shuffle_no_seats(spark, sf_small):
+    plan = read_only.run_flight_detail(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan  # a row for each seat would be sorted by flight
+
+
 def test_documents_are_written_for_every_listed_booking(spark, folder):
     out = new_folder(spark, "issued")
     before = spark.conf.get(OUTPUT_DIR_CONF)
