@@ -13,8 +13,7 @@ name them. These are solved as a fixed point, like booking admission:
 
 * a per-flight fold walks the flight's booking requests and accepted
   cancellations in order, keeping what they change in the cabin counters and
-  in how many confirmed bookings hold each seat label; later rounds walk only
-  flights on which funds or cancellations came out differently;
+  in how many confirmed bookings hold each seat label;
 * a per-traveler fold walks top-ups, refunds and the wallet bookings that
   got a seat, keeping the balance; travelers whose balance covers all they
   ask for need no fold;
@@ -227,15 +226,14 @@ def apply_request_log(tables: Tables, logs: dict[str, DataFrame], all_bookings:
         if moved.isEmpty():
             break
         short, cancels = fresh_short, fresh_cancels
-        again = _seat_round(*[df.join(moved, "flight_id", "left_semi") for df in (asks, short, cancels)])
-        seats = cut_lineage(seats.join(moved, "flight_id", "left_anti").unionByName(again))
+        seats = cut_lineage(_seat_round(asks, short, cancels))
     wallet = cut_lineage(_all_wallets(events, contested))
     return _finish(tables, order, sched, sched_decided, signup, signup_rows, topups, bookings_req, actions,
                    seats.drop("flight_id"), short.select("gseq"), registry, resolved, wallet, all_bookings)
 
 
 def _flights_that_differ(*pairs: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Flights for which the two tables of a pair have different rows; only their seats need another fold."""
+    """Flights for which the two tables of a pair have different rows."""
     found = []
     for old, new in pairs:
         sides = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
